@@ -106,8 +106,8 @@ def ingest_int_pairs(messages: DataFrame, content_type: str = "text/csv") -> Dat
     lines = messages.filter(F.col("content_type") == content_type).select(
         "event_id", "received_at", F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "text")
     )
-    a = F.try_cast(F.regexp_extract("text", _INT_PAIR, 1), "int")
-    b = F.try_cast(F.regexp_extract("text", _INT_PAIR, 2), "int")
+    a = F.regexp_extract("text", _INT_PAIR, 1).try_cast("int")
+    b = F.regexp_extract("text", _INT_PAIR, 2).try_cast("int")
     ok = F.col("text").rlike(_INT_PAIR) & a.isNotNull() & b.isNotNull()
     return lines.select(
         "event_id",
@@ -226,7 +226,7 @@ def outbox_relay(outbox: DataFrame, event_type: str = "OrderSubmitted") -> DataF
         F.col("event_id").alias("message_id"),
         F.col("aggregate_id").alias("order_id"),
         F.get_json_object(p, "$.customerId").alias("customer_id"),
-        F.try_cast(F.get_json_object(p, "$.total.amount"), "decimal(18,2)").alias("total_amount"),
+        F.get_json_object(p, "$.total.amount").try_cast("decimal(18,2)").alias("total_amount"),
         F.get_json_object(p, "$.total.currency").alias("currency"),
         "occurred_at",
     )
