@@ -261,3 +261,54 @@ def inbox_to_outbox_reconcile(outbox: DataFrame, messages: DataFrame, event_type
         .otherwise(F.lit("unsent"))
     )
     return j.select("event_id", status.alias("status"), F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"))
+
+
+def clean_profile_names(profiles: DataFrame) -> DataFrame:
+    """Upper-cased names with Unicode white space trimmed; blank or null names are rejected."""
+    from keelson.functions.text import blank_to_null
+
+    clean = F.upper(blank_to_null("name"))
+    return profiles.filter(F.col("reason").isNull()).select(
+        "event_id", "received_at", clean.alias("clean_name"), clean.isNotNull().alias("ok"))
+
+
+def merge_profile_tags(profiles: DataFrame, sep: str = ";") -> DataFrame:
+    """Each customer's tag lists concatenated in arrival order (received_at, event_id)."""
+    accepted = profiles.filter(F.col("reason").isNull() & F.col("customer_id").isNotNull())
+    merged = accepted.groupBy("customer_id").agg(
+        F.array_sort(F.collect_list(F.struct("received_at", "event_id", "tags"))).alias("_p"))
+    tags = F.flatten(F.transform("_p", lambda x: x["tags"]))
+    return merged.select("customer_id", tags.alias("tags")).withColumn("tags_text", F.array_join("tags", sep))
+
+
+SUBMITTED = "OrderSubmitted"
+RESERVED = "InventoryReserved"
+FAILED = "InventoryReservationFailed"
+
+
+def saga_status(messages: DataFrame, timeout_minutes: int = 60) -> DataFrame:
+    """Pair each order's first submission with its earliest inventory outcome within the timeout.
+
+    completed (reserved), compensate (failed; wins ties) or timed_out.
+    """
+    m = dedup_events(messages.select("event_id", "event_type", "order_id", "occurred_at", "received_at"))
+    subs = m.filter(F.col("event_type") == SUBMITTED).groupBy("order_id").agg(
+        F.min("occurred_at").alias("submitted_at"))
+    outs = m.filter(F.col("event_type").isin(RESERVED, FAILED)).select(
+        F.col("order_id").alias("_oid"), F.col("occurred_at").alias("outcome_at"),
+        (F.col("event_type") == FAILED).alias("_failed"))
+    window_end = F.col("submitted_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(timeout_minutes))
+    cond = (subs.order_id == outs._oid) & (outs.outcome_at >= subs.submitted_at) & (outs.outcome_at <= window_end)
+    j = subs.join(outs, cond, "left")
+    first = j.groupBy("order_id", "submitted_at").agg(
+        F.min_by(F.struct("outcome_at", "_failed"), F.struct("outcome_at", ~F.col("_failed"))).alias("o"))
+    status = (
+        F.when(F.col("o.outcome_at").isNull(), F.lit("timed_out"))
+        .when(F.col("o._failed"), F.lit("compensate"))
+        .otherwise(F.lit("completed"))
+    )
+    return first.select("order_id", "submitted_at", status.alias("status"), F.col("o.outcome_at").alias("outcome_at"))
+
+
+def terminal_sagas(sagas: DataFrame) -> DataFrame:
+    return sagas.filter(F.col("status").isin("completed", "compensate"))

@@ -40,3 +40,44 @@ def global_row_number(df: DataFrame, key: Column, order_cols: list[Column | str]
     return local.join(F.broadcast(offsets), "_bucket").withColumn(
         name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint")
     ).drop("_bucket", "_local", "_offset")
+
+
+def segmented_scan(df: DataFrame, partition: list[str], order_cols: list[Column | str], key: Column,
+                   sums: dict[str, Column] | None = None, maxes_before: dict[str, Column] | None = None,
+                   ranges: int = 64) -> DataFrame:
+    """Running aggregates per ``partition`` in ``order_cols`` order that stay parallel when one
+    partition value holds a large share of the rows.
+
+    ``sums`` become inclusive running sums; ``maxes_before`` become maxima over strictly earlier
+    rows. Each partition is cut into ranges of ``key`` (the first order column as a number); a
+    range computes its own running values, and a small table with one row per (partition, range)
+    supplies the totals of all earlier ranges of the same partition.
+    """
+    sums = sums or {}
+    maxes_before = maxes_before or {}
+    cuts = range_cuts(df, key, ranges)
+    b = df.withColumn("_bucket", range_bucket(key, cuts))
+    for name, c in {**sums, **maxes_before}.items():
+        b = b.withColumn(f"_v_{name}", c)
+    inside = Window.partitionBy(*partition, "_bucket").orderBy(*order_cols)
+    for name in sums:
+        b = b.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    for name in maxes_before:
+        b = b.withColumn(f"_l_{name}", F.max(f"_v_{name}").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    per_range = b.groupBy(*partition, "_bucket").agg(
+        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
+        *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes_before],
+    )
+    earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = per_range.select(
+        *partition, "_bucket",
+        *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_e_{n}") for n in sums],
+        *[F.max(f"_t_{n}").over(earlier).alias(f"_e_{n}") for n in maxes_before],
+    )
+    out = b.join(per_range, [*partition, "_bucket"])
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_l_{name}") + F.col(f"_e_{name}"))
+    for name in maxes_before:
+        out = out.withColumn(name, F.greatest(f"_l_{name}", f"_e_{name}"))
+    helpers = [c for c in out.columns if c.startswith(("_v_", "_l_", "_e_"))] + ["_bucket"]
+    return out.drop(*helpers)
