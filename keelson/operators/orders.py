@@ -154,3 +154,26 @@ def nest_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def flatten_orders(nested: DataFrame) -> DataFrame:
     """Inverse of :func:`nest_orders`: one row per line with its order id."""
     return nested.select("order_id", F.inline("lines"))
+
+
+ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSSxxx"
+
+
+def iso_time(c: str) -> F.Column:
+    """ISO 8601 with seven fraction digits and the UTC offset (the session runs in UTC)."""
+    return F.date_format(F.col(c), ISO_UTC)
+
+
+def order_documents(orders: DataFrame) -> DataFrame:
+    """Compact JSON per order in a ``{"success": true, "data": {...}}`` envelope; nulls are kept."""
+    data = F.struct(
+        F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"), "currency", "status",
+        iso_time("created_at").alias("createdAt"), iso_time("submitted_at").alias("submittedAt"), "version",
+    )
+    doc = F.struct(F.lit(True).alias("success"), data.alias("data"))
+    return orders.select("order_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
+
+
+def write_documents(docs: DataFrame, path: str) -> None:
+    """Write the documents as JSON-lines text files (one document per line)."""
+    docs.select("json").write.mode("overwrite").text(path)

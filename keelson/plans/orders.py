@@ -62,3 +62,7 @@ def order_report(spark: SparkSession, base: str) -> DataFrame:
             "error",
         )
     )
+
+
+def export_order_documents(spark: SparkSession, base: str) -> DataFrame:
+    return ops.order_documents(latest_orders(spark, base))
