@@ -6,3 +6,8 @@ shuffles. Writers and streaming jobs live beside the batch jobs they mirror.
 """
 
 __version__ = "0.1.0"
+
+from keelson.functions.shipping import ship_by_value
+
+# Python helpers that run inside tasks travel with the task, so executors need no installed copy.
+ship_by_value(__name__)

@@ -7,6 +7,8 @@ the projected columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
@@ -70,10 +72,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def stream_path(path: str) -> str:
+    """A file-stream source needs a folder or a pattern; a single Parquet file becomes a one-file
+    pattern (``name.parque[t]``) so it can be streamed like a folder of files."""
+    local = path[5:] if path.startswith("file:") else path
+    if os.path.isfile(local) and path.endswith("t"):
+        return path[:-1] + "[t]"
+    return path
+
+
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` as a file stream, a bounded number of files per trigger."""
+    """Read table ``name`` as a file stream with its declared schema, a bounded number of files per
+    trigger (back-pressure on the producer side)."""
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(base, name))
+        .parquet(stream_path(table_path(base, name)))
     )
