@@ -32,3 +32,17 @@ def save_entity_graphs(spark: SparkSession, base: str) -> DataFrame:
 def rejected_entity_graphs(spark: SparkSession, base: str) -> DataFrame:
     _, rejected = ops.save_entity_graphs(_entities(spark, base), read_table(spark, base, "order_lines"))
     return rejected
+
+
+CLASSIFY_CHANGES_SQL = """
+SELECT graph_id, entity_id, entity_type,
+  CASE WHEN entity_type = 'Category' THEN 'Unchanged' WHEN is_new THEN 'Added' WHEN is_deleted THEN 'Deleted'
+       WHEN is_changed THEN 'Modified' ELSE 'Unchanged' END AS state
+FROM tracked_entities
+"""
+
+RESOLVE_IDENTITY_SQL = """
+SELECT graph_id, entity_id, count(*)::BIGINT AS occurrences,
+  count(DISTINCT (entity_type, is_root, key_set, is_new, is_changed, is_deleted, quantity, refs)) > 1 AS conflict
+FROM tracked_entities GROUP BY graph_id, entity_id
+"""

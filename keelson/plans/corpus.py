@@ -65,3 +65,11 @@ def search_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 def prev_next_pages(spark: SparkSession, base: str) -> DataFrame:
     return ops.prev_next_pages(_files(spark, base))
+
+
+FILE_MANIFEST_SQL = "SELECT path, octet_length(content)::BIGINT AS size, sha256(content) AS sha256 FROM repo_files"
+
+DEDUP_FILES_BY_CONTENT_SQL = """
+SELECT sha256(content) AS sha256, min(path) AS keep_path, count(*)::BIGINT AS copies, list_sort(list(path)) AS paths
+FROM repo_files GROUP BY content
+"""

@@ -74,3 +74,29 @@ def expired_outbox_events(spark: SparkSession, base: str) -> DataFrame:
 
 def inbox_to_outbox_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return ops.inbox_to_outbox_reconcile(_outbox(spark, base), _inbox(spark, base))
+
+
+FINGERPRINT_MESSAGES_SQL = "SELECT event_id, received_at, 'sha256:' || sha256(body) AS digest FROM inbox_messages"
+
+EXPIRED_OUTBOX_EVENTS_SQL = """
+SELECT event_id, created_at, attempts,
+  floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(created_at)) / 1000000)::BIGINT AS age_seconds
+FROM outbox WHERE sent_at IS NULL AND TIMESTAMPTZ '2026-07-01 00:00:00+00' >= created_at + INTERVAL 5 MINUTE
+"""
+
+OUTBOX_RELAY_SQL = """
+SELECT event_id AS message_id, aggregate_id AS order_id, json_extract_string(payload, '$.customerId') AS customer_id,
+  TRY_CAST(json_extract_string(payload, '$.total.amount') AS DECIMAL(18,2)) AS total_amount,
+  json_extract_string(payload, '$.total.currency') AS currency, occurred_at
+FROM outbox WHERE sent_at IS NULL AND event_type = 'OrderSubmitted'
+"""
+
+INBOX_TO_OUTBOX_RECONCILE_SQL = """
+WITH o AS (SELECT event_id, sent_at IS NOT NULL AS sent FROM outbox WHERE event_type = 'OrderSubmitted'),
+i AS (SELECT event_id, count(*) AS n FROM inbox_messages WHERE event_type = 'OrderSubmitted' GROUP BY event_id)
+SELECT coalesce(o.event_id, i.event_id) AS event_id,
+  CASE WHEN coalesce(o.sent, false) AND i.n IS NOT NULL THEN 'delivered' WHEN i.n IS NOT NULL THEN 'unrecorded'
+       WHEN coalesce(o.sent, false) THEN 'lost' ELSE 'unsent' END AS status,
+  coalesce(i.n, 0)::BIGINT AS deliveries
+FROM o FULL JOIN i ON o.event_id = i.event_id
+"""

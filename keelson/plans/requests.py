@@ -65,3 +65,62 @@ def approx_daily_customers(spark: SparkSession, base: str) -> DataFrame:
     log = read_table(spark, base, "order_commands")
     return log.groupBy(F.to_date("issued_at").alias("day")).agg(
         F.approx_count_distinct("customer_id", 0.01).alias("customers"))
+
+
+ERROR_REQUESTS_SQL = """
+SELECT DISTINCT request_id, ts, client_ip, path, status FROM request_log
+WHERE path IS NOT NULL AND path LIKE '/api/orders%' AND status IN (500, 502, 503)
+  AND ts BETWEEN TIMESTAMPTZ '2026-03-01 00:00:00+00' AND TIMESTAMPTZ '2026-03-31 23:59:59.999999+00'
+  AND client_ip NOT IN ('10.0.0.1', '10.0.0.2')
+"""
+
+HOST_COUNTERS_SQL = """
+SELECT lower(host) AS host, count(*)::BIGINT AS requests,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS client_errors,
+  coalesce(bit_or(CASE WHEN status >= 100 THEN (1 << (status // 100 - 1)) END), 0)::INTEGER AS classes
+FROM (SELECT DISTINCT request_id, host, status FROM request_log) GROUP BY lower(host)
+"""
+
+SPLIT_REQUEST_QUERY_SQL = """
+SELECT request_id, (CASE WHEN i = 0 THEN -1 ELSE i - 1 END)::INTEGER AS sep_index,
+  CASE WHEN i = 0 THEN path ELSE substr(path, 1, i - 1) END AS base,
+  CASE WHEN i = 0 THEN NULL ELSE substr(path, i + 1) END AS params
+FROM (SELECT request_id, path,
+        least(CASE WHEN strpos(path, '?') = 0 THEN 1 << 30 ELSE strpos(path, '?') END,
+              CASE WHEN strpos(path, ';') = 0 THEN 1 << 30 ELSE strpos(path, ';') END) AS i0
+      FROM (SELECT DISTINCT request_id, path FROM request_log WHERE path IS NOT NULL)) t,
+     LATERAL (SELECT CASE WHEN i0 = 1 << 30 THEN 0 ELSE i0 END AS i)
+"""
+
+RUNNING_COUNTER_SQL = """
+WITH r AS (
+  SELECT DISTINCT request_id, ts, lower(host) AS host, coalesce(path = '/admin/counters/reset', false) AS is_reset FROM request_log
+), c AS (
+  SELECT *, sum(CASE WHEN is_reset THEN 0 ELSE 1 END) OVER (PARTITION BY host ORDER BY ts, request_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt FROM r
+), l AS (
+  SELECT *, max(CASE WHEN is_reset THEN cnt END) OVER (PARTITION BY host ORDER BY ts, request_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_reset FROM c
+)
+SELECT request_id, host, is_reset, (cnt - coalesce(last_reset, 0))::BIGINT AS value FROM l
+"""
+
+ROUTE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, path FROM request_log),
+m AS (
+  SELECT r.request_id, arg_max(p.prefix, length(p.prefix)) AS prefix FROM r JOIN proxy_routes p ON starts_with(r.path, p.prefix)
+  GROUP BY r.request_id
+)
+SELECT r.request_id, p.upstream,
+  CASE WHEN p.prefix IS NULL THEN NULL
+       WHEN regexp_matches(p.upstream, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/')
+         THEN regexp_extract(p.upstream, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+(/.*)$', 1) || substr(r.path, length(p.prefix) + 1)
+       ELSE r.path END AS forwarded_path
+FROM r LEFT JOIN m USING (request_id) LEFT JOIN proxy_routes p ON p.prefix = m.prefix
+"""
+
+APPROX_DAILY_CUSTOMERS_SQL = """
+SELECT CAST(issued_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT customer_id)::BIGINT AS customers
+FROM order_commands GROUP BY 1
+"""

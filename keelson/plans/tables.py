@@ -196,3 +196,161 @@ def describe_order_tables(spark: SparkSession) -> DataFrame:
 def drop_order_namespace(spark: SparkSession) -> None:
     spark.sql("DROP VIEW IF EXISTS current_orders")
     spark.sql("DROP DATABASE IF EXISTS keelson_orders CASCADE")
+
+
+CASCADE_DELETE_SQL = f"""
+SELECT * FROM order_lines WHERE order_id IS NULL OR order_id NOT IN (
+  SELECT order_id FROM sales_orders WHERE snapshot_date = DATE '{LATEST}' AND status = 'Cancelled')
+"""
+
+DELETE_WHERE_SQL = "SELECT * FROM order_lines WHERE NOT coalesce(quantity < 1, false)"
+
+UPDATE_WHERE_SQL = """
+SELECT order_id, line_id, product_id,
+       CASE WHEN quantity > 100 THEN 100 ELSE quantity END::INTEGER AS quantity,
+       CASE WHEN quantity > 100 THEN round_even(unit_price * quantity / 100, 4) ELSE unit_price END::DECIMAL(18,4) AS unit_price,
+       currency
+FROM order_lines
+"""
+
+EVOLVE_SCHEMA_SQL = """
+SELECT order_id, snapshot_date, customer_id AS buyer_id, currency, status, created_at,
+       TRY_CAST(version AS INTEGER) AS version, 'web' AS channel
+FROM sales_orders
+"""
+
+CHECK_REFERENCES_SQL = """
+SELECT DISTINCT order_id, line_id FROM order_lines
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM sales_orders WHERE order_id IS NOT NULL)
+"""
+
+CHECK_KEYS_SQL = """
+SELECT 'order_lines' AS table_name, line_id AS key_value, count(*)::BIGINT AS row_count FROM order_lines
+GROUP BY line_id HAVING line_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'sales_orders', order_id || '|' || CAST(snapshot_date AS VARCHAR), count(*)::BIGINT FROM sales_orders
+WHERE order_id IS NOT NULL AND snapshot_date IS NOT NULL GROUP BY order_id, snapshot_date HAVING count(*) > 1
+"""
+
+CHECK_COLUMNS_SQL = """
+WITH v AS (
+  SELECT line_id, 'order_id' AS column_name, 'not_null' AS rule FROM order_lines WHERE order_id IS NULL
+  UNION ALL SELECT line_id, 'line_id', 'not_null' FROM order_lines WHERE line_id IS NULL
+  UNION ALL SELECT line_id, 'product_id', 'not_null' FROM order_lines WHERE product_id IS NULL
+  UNION ALL SELECT line_id, 'quantity', 'not_null' FROM order_lines WHERE quantity IS NULL
+  UNION ALL SELECT line_id, 'unit_price', 'not_null' FROM order_lines WHERE unit_price IS NULL
+  UNION ALL SELECT line_id, 'currency', 'not_null' FROM order_lines WHERE currency IS NULL
+  UNION ALL SELECT line_id, 'quantity', 'check' FROM order_lines WHERE NOT (quantity > 0)
+  UNION ALL SELECT line_id, 'unit_price', 'check' FROM order_lines WHERE NOT (unit_price >= 0)
+  UNION ALL SELECT line_id, 'line_id', 'length' FROM order_lines WHERE length(line_id) > 50
+  UNION ALL SELECT line_id, 'product_id', 'length' FROM order_lines WHERE length(product_id) > 50
+  UNION ALL SELECT line_id, 'currency', 'enum' FROM order_lines WHERE currency NOT IN ('CNY', 'USD', 'EUR', 'GBP', 'JPY')
+  UNION ALL SELECT line_id, 'quantity', 'unsigned' FROM order_lines WHERE quantity < 0 OR quantity > 255
+)
+SELECT DISTINCT line_id, column_name, rule FROM v
+"""
+
+ASSIGN_SERIAL_SQL = f"""
+SELECT order_id, (1000 + row_number() OVER (ORDER BY created_at, order_id))::BIGINT AS serial
+FROM sales_orders WHERE snapshot_date = DATE '{LATEST}'
+"""
+
+MERGE_ORDER_SNAPSHOT_SQL = f"""
+SELECT * FROM sales_orders WHERE snapshot_date = DATE '{LATEST}'
+UNION ALL
+SELECT * FROM sales_orders WHERE snapshot_date = DATE '{PREVIOUS}'
+  AND order_id NOT IN (SELECT order_id FROM sales_orders WHERE snapshot_date = DATE '{LATEST}')
+"""
+
+DIFF_ORDER_SNAPSHOTS_SQL = f"""
+WITH o AS (SELECT * FROM sales_orders WHERE snapshot_date = DATE '{PREVIOUS}'),
+n AS (SELECT * FROM sales_orders WHERE snapshot_date = DATE '{LATEST}'),
+j AS (
+  SELECT coalesce(o.order_id, n.order_id) AS order_id, o.order_id IS NOT NULL AS in_old, n.order_id IS NOT NULL AS in_new,
+    list_filter([
+      CASE WHEN o.customer_id IS DISTINCT FROM n.customer_id THEN 'customer_id' END,
+      CASE WHEN o.currency IS DISTINCT FROM n.currency THEN 'currency' END,
+      CASE WHEN o.status IS DISTINCT FROM n.status THEN 'status' END,
+      CASE WHEN o.created_at IS DISTINCT FROM n.created_at THEN 'created_at' END,
+      CASE WHEN o.submitted_at IS DISTINCT FROM n.submitted_at THEN 'submitted_at' END,
+      CASE WHEN o.version IS DISTINCT FROM n.version THEN 'version' END], lambda x: x IS NOT NULL) AS changed
+  FROM o FULL JOIN n ON o.order_id = n.order_id
+)
+SELECT order_id,
+  CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'deleted' WHEN len(changed) > 0 THEN 'modified' ELSE 'unchanged' END AS state,
+  CASE WHEN in_old AND in_new THEN changed ELSE []::VARCHAR[] END AS changed
+FROM j
+"""
+
+CLASSIFY_QUANTITY_SQL = """
+SELECT line_id, quantity,
+  CASE WHEN quantity BETWEEN 1 AND 100 THEN 'accepted' ELSE 'rejected' END AS status,
+  CASE WHEN quantity IS NULL THEN 'missing' WHEN quantity <= 0 THEN 'too_low' WHEN quantity > 100 THEN 'too_high' END AS reason
+FROM (SELECT DISTINCT line_id, quantity FROM order_lines)
+"""
+
+GROSS_PRICES_SQL = """
+SELECT DISTINCT line_id, unit_price, (unit_price * 1.13)::DECIMAL(24,6) AS gross FROM order_lines WHERE unit_price IS NOT NULL
+"""
+
+PRODUCT_QUANTITY_CHECKED_SQL = """
+SELECT product_id, coalesce(sum(quantity), 0)::INTEGER AS quantity
+FROM (SELECT DISTINCT line_id, product_id, quantity FROM order_lines) GROUP BY product_id
+"""
+
+EVERY_OTHER_LINE_SQL = """
+SELECT order_id, line_id, position::INTEGER AS position FROM (
+  SELECT order_id, line_id, row_number() OVER (PARTITION BY order_id ORDER BY line_id) - 1 AS position
+  FROM (SELECT DISTINCT order_id, line_id FROM order_lines)) WHERE position % 2 = 0
+"""
+
+TOP_PRODUCTS_PAGE_SQL = """
+SELECT row_number() OVER (ORDER BY quantity DESC, product_id)::INTEGER AS rank, product_id, quantity FROM (
+  SELECT product_id, coalesce(sum(CASE WHEN quantity > 0 THEN quantity END), 0)::BIGINT AS quantity
+  FROM (SELECT DISTINCT line_id, product_id, quantity FROM order_lines) GROUP BY product_id)
+ORDER BY quantity DESC, product_id LIMIT 10
+"""
+
+JOIN_LINES_ORDERS_SQL = f"""
+SELECT o.order_id, o.status, l.order_id AS line_order_id, l.line_id, l.quantity
+FROM (SELECT order_id, status FROM sales_orders WHERE snapshot_date = DATE '{LATEST}') o
+FULL JOIN (SELECT DISTINCT order_id, line_id, quantity FROM order_lines) l ON o.order_id = l.order_id
+"""
+
+CUSTOMERS_SEEN_SQL = """
+SELECT customer_id, count(*)::BIGINT AS row_count FROM (
+  SELECT customer_id FROM order_commands UNION ALL SELECT customer_id FROM sales_orders)
+WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+FREQUENT_CUSTOMERS_SQL = f"""
+SELECT customer_id, count(order_id)::BIGINT AS orders FROM sales_orders
+WHERE snapshot_date = DATE '{LATEST}' AND status = 'Submitted' AND customer_id IS NOT NULL
+GROUP BY customer_id HAVING count(order_id) >= 2
+"""
+
+CUSTOMER_ORDER_COUNT_FUNCTION_SQL = f"""
+SELECT c.customer_id, count(s.order_id)::BIGINT AS submitted_orders
+FROM (SELECT DISTINCT customer_id FROM sales_orders WHERE snapshot_date = DATE '{LATEST}' AND customer_id IS NOT NULL) c
+LEFT JOIN sales_orders s ON s.customer_id = c.customer_id AND s.status = 'Submitted' AND s.snapshot_date = DATE '{LATEST}'
+GROUP BY c.customer_id
+"""
+
+LOOKUP_REQUEST_ORDERS_SQL = f"""
+WITH r AS (
+  SELECT event_id, arg_min_null(order_id, (received_at, body)) AS order_id FROM inbox_messages
+  WHERE event_type = 'OrderStatusChangeRequested' GROUP BY event_id
+)
+SELECT r.event_id, r.order_id, o.order_id IS NOT NULL AS found, o.status, o.version
+FROM r LEFT JOIN (SELECT * FROM sales_orders WHERE snapshot_date = DATE '{LATEST}') o ON r.order_id = o.order_id
+"""
+
+LOAD_ORDER_TABLES_SQL = f"SELECT *, 'web' AS channel FROM sales_orders WHERE snapshot_date = DATE '{LATEST}'"
+
+TRANSLATE_STATUS_CODES_SQL = """
+SELECT external, CASE lower(trim(external)) WHEN 'submitted' THEN 'Submitted' WHEN 'cancelled' THEN 'Cancelled' END AS local,
+  count(DISTINCT event_id)::BIGINT AS messages
+FROM (SELECT event_id, json_extract_string(body, '$.status') AS external FROM inbox_messages
+      WHERE event_type = 'OrderStatusChangeRequested')
+WHERE external IS NOT NULL GROUP BY external
+"""
