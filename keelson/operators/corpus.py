@@ -8,6 +8,10 @@ search results shuffle.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,76 +191,84 @@ CODE = r"(`+)([\s\S]*?)\1"
 MATH = r"(^|[^\\])\$\$([\s\S]*?)\$\$|(^|[^\\])\$([^\n$]+?)\$"
 # Placeholders use private-use characters that Markdown notes do not contain.
 OPEN, CLOSE = "\ue000", "\ue001"
-PLACEHOLDER = OPEN + r"([FCM])(\d+)" + CLOSE
 MASK = OPEN + r"(\d+)" + CLOSE
 
+_SPAN_SCHEMA = "path string, spans array<struct<kind:string,content:string>>, masked string"
+
+
+def _spans(text: str) -> tuple[list[tuple[str, str]], str]:
+    """Spans of one note in text order and the note with each span replaced by its ordinal.
+
+    Three passes, each over the text left by the previous one: fences, then inline code, then
+    math, so math inside code is not math. Inner placeholders are resolved in span contents.
+    """
+    tables: dict[str, list[str]] = {"F": [], "C": [], "M": []}
+    inner = re.compile(OPEN + r"([FCM])(\d+)" + CLOSE)
+
+    def resolve(s: str) -> str:
+        return inner.sub(lambda m: resolve(tables[m.group(1)][int(m.group(2))]), s)
+
+    def ph(kind: str, content: str) -> str:
+        tables[kind].append(content)
+        return f"{OPEN}{kind}{len(tables[kind]) - 1}{CLOSE}"
+
+    t = _FENCE_RE.sub(lambda m: m.group(1) + ph("F", m.group(0)[len(m.group(1)):]), text)
+    t = _CODE_RE.sub(lambda m: ph("C", m.group(0)), t)
+
+    def math(m: re.Match) -> str:
+        prefix = m.group(1) if m.group(2) is not None else m.group(3)
+        return prefix + ph("M", m.group(0)[len(prefix):])
+
+    t = _MATH_RE.sub(math, t)
+    spans: list[tuple[str, str]] = []
+
+    def top(m: re.Match) -> str:
+        content = resolve(tables[m.group(1)][int(m.group(2))])
+        kind = {"F": "fence", "C": "code"}.get(m.group(1)) or ("block_math" if content.startswith("$$") else "inline_math")
+        spans.append((kind, content))
+        return f"{OPEN}{len(spans)}{CLOSE}"
+
+    masked = inner.sub(top, t)
+    return spans, masked
+
+
+_FENCE_RE = re.compile(FENCE.replace("$)", r"\Z)"))
+_CODE_RE = re.compile(CODE)
+_MATH_RE = re.compile(MATH)
+
+
+def _span_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        spans, masked = [], []
+        for text in pdf["text"]:
+            s, m = _spans(text or "")
+            spans.append([{"kind": k, "content": c} for k, c in s])
+            masked.append(m)
+        yield pd.DataFrame({"path": pdf["path"], "spans": spans, "masked": masked})
+
 
-def _ph(kind: str, i: Column) -> Column:
-    return F.concat(F.lit(OPEN + kind), i.cast("string"), F.lit(CLOSE))
-
-
-def _restore(s: Column, tables: dict[str, Column]) -> Column:
-    """Replace placeholders in ``s`` by the entries of ``tables`` (kind -> array of texts)."""
-    def lookup(tok: Column) -> Column:
-        kind = F.substring(tok, 2, 1)
-        idx = F.regexp_extract(tok, PLACEHOLDER, 2).cast("int") + 1
-        out = tok
-        for k, arr in tables.items():
-            out = F.when(kind == k, F.element_at(arr, idx)).otherwise(out)
-        return out
-    return interleave(F.split(s, PLACEHOLDER, -1), F.transform(F.regexp_extract_all(s, F.lit(PLACEHOLDER), 0), lookup))
-
-
-def spans_struct(text: Column) -> Column:
-    """``struct(tokens, spans, t3)``: spans (kind, content) in text order and the fully masked text."""
-    fm = F.regexp_extract_all(text, F.lit(FENCE), 0)
-    fg = F.regexp_extract_all(text, F.lit(FENCE), 1)
-    fences = F.zip_with(fm, fg, lambda m, g: F.substring(m, F.length(g) + 1, 1 << 30))
-    t1 = interleave(F.split(text, FENCE, -1), F.transform(fg, lambda g, i: F.concat(g, _ph("F", i))))
-    cm = F.regexp_extract_all(t1, F.lit(CODE), 0)
-    t2 = interleave(F.split(t1, CODE, -1), F.transform(cm, lambda m, i: _ph("C", i)))
-    mm = F.regexp_extract_all(t2, F.lit(MATH), 0)
-    prefixes = F.zip_with(F.regexp_extract_all(t2, F.lit(MATH), 1), F.regexp_extract_all(t2, F.lit(MATH), 3),
-                          lambda a, b: F.concat(a, b))
-    maths = F.zip_with(mm, prefixes, lambda m, p: F.substring(m, F.length(p) + 1, 1 << 30))
-    t3 = interleave(F.split(t2, MATH, -1), F.transform(prefixes, lambda p, i: F.concat(p, _ph("M", i))))
-    codes_full = F.transform(cm, lambda c: _restore(c, {"F": fences}))
-    maths_full = F.transform(maths, lambda m: _restore(m, {"F": fences, "C": codes_full}))
-    tokens = F.regexp_extract_all(t3, F.lit(PLACEHOLDER), 0)
-
-    def span(tok: Column) -> Column:
-        kind = F.substring(tok, 2, 1)
-        idx = F.regexp_extract(tok, PLACEHOLDER, 2).cast("int") + 1
-        content = (F.when(kind == "F", F.element_at(fences, idx))
-                   .when(kind == "C", F.element_at(codes_full, idx))
-                   .otherwise(F.element_at(maths_full, idx)))
-        name = (F.when(kind == "F", F.lit("fence")).when(kind == "C", F.lit("code"))
-                .when(F.startswith(content, F.lit("$$")), F.lit("block_math")).otherwise(F.lit("inline_math")))
-        return F.struct(name.alias("kind"), content.alias("content"))
-
-    return F.struct(F.transform(tokens, span).alias("spans"), t3.alias("t3"))
+def note_spans(files: DataFrame) -> DataFrame:
+    """``(path, spans, masked)`` per note. The staged pattern passes with numbered placeholders are
+    sequential string rewriting inside one note, run as a per-row helper over Arrow batches."""
+    return notes(files).mapInPandas(_span_batches, _SPAN_SCHEMA)
 
 
 def extract_code_math(files: DataFrame) -> DataFrame:
     """Fenced code, then inline code outside fences, then math outside code, in text order."""
-    n = notes(files).select("path", spans_struct(F.col("text")).alias("s"))
-    return n.select("path", F.posexplode("s.spans").alias("pos", "sp")).select(
+    return note_spans(files).select("path", F.posexplode("spans").alias("pos", "sp")).select(
         "path", (F.col("pos") + 1).cast("int").alias("ordinal"), F.col("sp.kind").alias("kind"),
         F.col("sp.content").alias("content"))
 
 
 def mask_and_restore(files: DataFrame) -> DataFrame:
     """Replace every span by a numbered placeholder, then put the spans back; ``restored_ok`` checks
-    the round trip and ``masked`` is what text cleaning would see."""
-    n = notes(files).select("path", "text", spans_struct(F.col("text")).alias("s"))
-    t3 = F.col("s.t3")
-    masked = interleave(F.split(t3, PLACEHOLDER, -1),
-                        F.transform(F.regexp_extract_all(t3, F.lit(PLACEHOLDER), 0),
-                                    lambda tok, i: F.concat(F.lit(OPEN), (i + 1).cast("string"), F.lit(CLOSE))))
-    m = n.withColumn("masked", masked)
-    restored = interleave(F.split(F.col("masked"), MASK, -1), F.transform("s.spans", lambda sp: sp["content"]))
-    return m.select(
-        "path", F.size("s.spans").cast("int").alias("spans"), "masked",
+    the round trip (rebuilt in Spark from the masked text) and ``masked`` is what text cleaning
+    would see."""
+    spans = note_spans(files)
+    n = notes(files).join(spans, "path")
+    restored = interleave(F.split(F.col("masked"), MASK, -1), F.transform("spans", lambda sp: sp["content"]))
+    return n.select(
+        "path", F.size("spans").cast("int").alias("spans"), "masked",
         (F.coalesce(restored == F.col("text"), F.lit(False)) & ~F.col("text").contains(OPEN)).alias("restored_ok"))
 
 
