@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.sequence import global_row_number, segmented_scan
+from keelson.operators.sequence import global_row_number, range_cuts, segmented_scan
 
 # Routes are turned into one CASE expression when there are at most this many; beyond it they
 # are matched with an equi-join on generated path prefixes.
@@ -85,12 +85,14 @@ def running_counter(log: DataFrame, reset_path: str = RESET_PATH) -> DataFrame:
     """
     r = distinct_requests(log).select("request_id", "ts", F.lower("host").alias("host"), "path")
     r = r.withColumn("is_reset", F.coalesce(F.col("path") == reset_path, F.lit(False)))
+    key = F.unix_micros("ts")
+    cuts = range_cuts(r, key)
     scanned = segmented_scan(
-        r, ["host"], ["ts", "request_id"], F.unix_micros("ts"),
+        r, ["host"], ["ts", "request_id"], key, cuts=cuts,
         sums={"_c": F.when(F.col("is_reset"), 0).otherwise(1).cast("bigint")},
     )
     scanned = segmented_scan(
-        scanned, ["host"], ["ts", "request_id"], F.unix_micros("ts"),
+        scanned, ["host"], ["ts", "request_id"], key, cuts=cuts,
         maxes_before={"_last": F.when(F.col("is_reset"), F.col("_c"))},
     )
     return scanned.select(

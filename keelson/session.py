@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,18 @@ def build_session(master: str | None = None, app_name: str = "keelson", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    The folder must be visible to every executor (HDFS, object store or a shared mount). It is read
-    from the session; a job never invents a machine-local one.
+    The folder must be visible to every executor (HDFS, object store or a shared mount), so it is
+    read from the session. Only a session whose master is ``local`` (driver and executors on one
+    machine) gets a fresh temporary folder when the setting is missing.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        value = tempfile.mkdtemp(prefix="keelson-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
