@@ -64,7 +64,8 @@ def ingest_json_strict(messages: DataFrame) -> DataFrame:
 DEFAULT_TAGS = ["existing"]
 
 
-def ingest_json_populate(messages: DataFrame, default_tags: list[str] | None = None) -> DataFrame:
+def ingest_json_populate(messages: DataFrame, default_tags: list[str] | None = None,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Profiles with property names matched ignoring case; incoming tags append to the defaults.
 
     Reasons: ``invalid_json``, ``null_payload`` (the literal null), ``not_object`` and
@@ -91,6 +92,7 @@ def ingest_json_populate(messages: DataFrame, default_tags: list[str] | None = N
         F.when(ok, field_ignore_case(m, "email")).alias("email"),
         F.when(ok, tags).alias("tags"),
         "reason",
+        *keep,
     )
 
 
@@ -183,8 +185,10 @@ STATUS_CODES = {"submitted": "Submitted", "cancelled": "Cancelled"}
 
 
 def map_status(c: Column, mapping: dict[str, str] | None = None) -> Column:
+    from keelson.functions.text import trim_unicode
+
     mapping = mapping or STATUS_CODES
-    key = F.lower(F.trim(c))
+    key = F.lower(trim_unicode(c))
     expr = None
     for ext, local in mapping.items():
         expr = (F.when(key == ext, F.lit(local)) if expr is None else expr.when(key == ext, F.lit(local)))

@@ -35,11 +35,9 @@ def nest_orders(spark: SparkSession, base: str) -> DataFrame:
     return ops.nest_orders(latest_orders(spark, base), read_table(spark, base, "order_lines"))
 
 
-def latest_profile_names(profiles: DataFrame, occurred: DataFrame) -> DataFrame:
+def latest_profile_names(profiles: DataFrame) -> DataFrame:
     """Name from each customer's latest accepted profile (by occurred_at, then greatest event_id)."""
-    p = profiles.filter(F.col("reason").isNull() & F.col("customer_id").isNotNull()).join(
-        occurred, "event_id"
-    )
+    p = profiles.filter(F.col("reason").isNull() & F.col("customer_id").isNotNull())
     return p.groupBy("customer_id").agg(
         F.max_by("name", F.struct("occurred_at", "event_id")).alias("customer_name")
     )
@@ -50,9 +48,7 @@ def order_report(spark: SparkSession, base: str) -> DataFrame:
     orders = latest_orders(spark, base)
     totals = ops.order_totals(orders, read_table(spark, base, "order_lines"))
     inbox = read_table(spark, base, "inbox_messages")
-    profiles = msg.ingest_json_populate(inbox)
-    occurred = inbox.filter(F.col("event_type") == msg.PROFILE).select("event_id", "occurred_at").dropDuplicates(["event_id", "occurred_at"])
-    names = latest_profile_names(profiles, occurred)
+    names = latest_profile_names(msg.ingest_json_populate(inbox, keep=("occurred_at",)))
     return (
         totals.join(orders.select("order_id", "customer_id"), "order_id")
         .join(names, "customer_id", "left")
