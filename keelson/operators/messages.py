@@ -96,7 +96,8 @@ def ingest_json_populate(messages: DataFrame, default_tags: list[str] | None = N
     )
 
 
-_INT_PAIR = r"^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *$"
+# Two optionally signed integers around one comma; \z (not $) so a trailing carriage return fails.
+_INT_PAIR = r"^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *\z"
 
 
 def ingest_int_pairs(messages: DataFrame, content_type: str = "text/csv") -> DataFrame:

@@ -100,3 +100,22 @@ SELECT coalesce(o.event_id, i.event_id) AS event_id,
   coalesce(i.n, 0)::BIGINT AS deliveries
 FROM o FULL JOIN i ON o.event_id = i.event_id
 """
+
+
+INGEST_INT_PAIRS_SQL = """
+WITH l AS (
+  SELECT event_id, received_at, unnest(generate_series(1, len(string_split(body, chr(10))))) AS line_no,
+         unnest(string_split(body, chr(10))) AS text
+  FROM inbox_messages WHERE content_type = 'text/csv'
+), p AS (
+  SELECT *, regexp_full_match(text, ' *([+-]?[0-9]+) *, *([+-]?[0-9]+) *') AS shape,
+         TRY_CAST(regexp_extract(text, '^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *$', 1) AS INTEGER) AS x,
+         TRY_CAST(regexp_extract(text, '^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *$', 2) AS INTEGER) AS y
+  FROM l
+)
+SELECT event_id, received_at, line_no::INTEGER AS line_no,
+  CASE WHEN shape AND x IS NOT NULL AND y IS NOT NULL THEN x END AS a,
+  CASE WHEN shape AND x IS NOT NULL AND y IS NOT NULL THEN y END AS b,
+  coalesce(shape AND x IS NOT NULL AND y IS NOT NULL, false) AS ok
+FROM p
+"""
