@@ -202,13 +202,20 @@ def gross_prices(lines: DataFrame, rate: Decimal | str | float) -> DataFrame:
     )
 
 
+INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
+
+
 def product_quantity_checked(lines: DataFrame) -> DataFrame:
-    """Total quantity per product as a 32-bit value; the cast fails (ANSI) instead of wrapping."""
+    """Total quantity per product as a 32-bit value; a total outside the range fails the job
+    instead of wrapping (``sum`` itself widens to 64 bits, so the check sees the true total)."""
+    q = F.col("_q")
+    checked = F.when(q.between(INT32_MIN, INT32_MAX), q.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit("32-bit overflow in quantity total of product "), F.col("product_id"))).cast("int"))
     return (
         lines.dropDuplicates(["line_id"])
         .groupBy("product_id")
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("_q"))
-        .select("product_id", F.col("_q").cast("int").alias("quantity"))
+        .select("product_id", checked.alias("quantity"))
     )
 
 

@@ -64,8 +64,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All business times are UTC instants; dates, windows and formatted times are taken in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``base`` with its declared schema."""
+    """Read table ``name`` from folder ``base`` with its declared schema (in a UTC session)."""
+    use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -84,6 +90,7 @@ def stream_path(path: str) -> str:
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read table ``name`` as a file stream with its declared schema, a bounded number of files per
     trigger (back-pressure on the producer side)."""
+    use_utc(spark)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)

@@ -109,3 +109,15 @@ def test_validate_and_names_on_made_up_values(spark):
                    ("rel-b", "image", "type"), ("rel-b", "service", "missing")}
     names = {r.release: (r.fullname, r.clash) for r in ops.derive_release_names(df, history).collect()}
     assert names == {"rel-a": ("rel-a-api", True), "rel-b": ("rel-a-api", True)}
+
+
+def test_quantity_total_overflow_fails(spark):
+    from pyspark.errors import PySparkException
+
+    # made-up lines whose total passes the 32-bit limit
+    df = spark.createDataFrame([("o", f"l{i}", "p", 2_000_000_000, None, "USD") for i in range(2)],
+                               "order_id string, line_id string, product_id string, quantity int, unit_price decimal(18,4), currency string")
+    with pytest.raises((PySparkException, Exception)):
+        table_ops.product_quantity_checked(df).collect()
+    ok = table_ops.product_quantity_checked(df.limit(1)).first()
+    assert ok.quantity == 2_000_000_000
