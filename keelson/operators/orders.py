@@ -175,5 +175,5 @@ def order_documents(orders: DataFrame) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write the documents as JSON-lines text files (one document per line)."""
-    docs.select("json").write.mode("overwrite").text(path)
+    """Write the documents as JSON-lines text files (one document per line) to a new folder."""
+    docs.select("json").write.mode("errorifexists").text(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,10 +168,8 @@ def load_order_tables(spark: SparkSession, base: str, location: str | None = Non
     dropped by :func:`drop_order_namespace`.
     """
     root = location or run_folder(spark, "order_tables")
-    ns = "keelson_orders"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} COMMENT 'stored orders and lines' LOCATION '{root}'")
-    spark.sql(f"DROP TABLE IF EXISTS {ns}.orders")
-    spark.sql(f"DROP TABLE IF EXISTS {ns}.lines")
+    ns = order_namespace(root)
+    spark.sql(f"CREATE DATABASE {ns} COMMENT 'stored orders and lines' LOCATION '{root}'")
     spark.sql(
         f"""CREATE TABLE {ns}.orders ({ORDERS_DDL}, channel string DEFAULT 'web' COMMENT 'sales channel')
         USING parquet COMMENT 'stored order snapshots'"""
@@ -189,13 +189,19 @@ def load_order_tables(spark: SparkSession, base: str, location: str | None = Non
     return spark.table("current_orders")
 
 
-def describe_order_tables(spark: SparkSession) -> DataFrame:
-    return spark.sql("DESCRIBE TABLE EXTENDED keelson_orders.orders")
+def order_namespace(root: str) -> str:
+    """The namespace created for a table folder (one per run folder)."""
+    return "keelson_orders_" + hashlib.sha256(root.encode()).hexdigest()[:12]
+
+
+def describe_order_tables(spark: SparkSession, root: str) -> DataFrame:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {order_namespace(root)}.orders")
 
 
-def drop_order_namespace(spark: SparkSession) -> None:
+def drop_order_namespace(spark: SparkSession, root: str) -> None:
+    """Drop the view and the namespace (with its tables) that :func:`load_order_tables` created."""
     spark.sql("DROP VIEW IF EXISTS current_orders")
-    spark.sql("DROP DATABASE IF EXISTS keelson_orders CASCADE")
+    spark.sql(f"DROP DATABASE IF EXISTS {order_namespace(root)} CASCADE")
 
 
 CASCADE_DELETE_SQL = f"""

@@ -1,8 +1,9 @@
 """Writers for the jobs' outputs.
 
-Writes replace whole partitions (dynamic partition overwrite) or whole folders, so rerunning a
-job after a failure leaves exactly one copy of every row. Paths are arguments; callers pick a
-location on storage the cluster shares.
+Partitioned writes replace exactly the partitions the job produces (dynamic partition overwrite),
+so rerunning a job after a failure leaves one copy of every row and touches no other partition.
+Unpartitioned writes never replace anything: they fail if the folder exists. Paths are arguments;
+callers pick a location on storage the cluster shares.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet; with ``partition_by`` only the partitions present are replaced."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if partition_by else "static")
+    """Write ``df`` as Parquet. With ``partition_by`` only the partitions present in ``df`` are
+    replaced; without it the folder must not exist yet."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 def write_ingested_commands(ingested: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Valid commands partitioned by issue date; commands with a reason to the quarantine table."""
-    valid = ingested.filter(F.col("reason").isNull()).drop("reason").withColumn("issue_date", F.to_date("issued_at"))
-    write_table(valid, valid_path, ["issue_date"])
-    write_table(ingested.filter(F.col("reason").isNotNull()), quarantine_path)
+    dated = ingested.withColumn("issue_date", F.to_date("issued_at"))
+    write_table(dated.filter(F.col("reason").isNull()).drop("reason"), valid_path, ["issue_date"])
+    write_table(dated.filter(F.col("reason").isNotNull()), quarantine_path, ["issue_date"])
 
 
 def write_state_and_events(state: DataFrame, events: DataFrame, path: str) -> None:

@@ -42,3 +42,16 @@ def test_outbox_publishes_each_message_once(spark, sf001):
     published = spark.read.parquet(f"{root}/published")
     assert published.count() == published.select("message_id").distinct().count() == relay.count()
     assert spark.read.parquet(f"{root}/sent").count() == relay.count()
+
+
+def test_order_namespace_lifecycle(spark, sf001):
+    from keelson.plans import tables
+
+    root = tempfile.mkdtemp(prefix="keelson-ns-") + "/db"
+    current = tables.load_order_tables(spark, sf001, location=root)
+    assert current.count() == current.select("order_id").distinct().count()
+    assert set(current.select("channel").distinct().toPandas().channel) == {"web"}
+    described = {r.col_name for r in tables.describe_order_tables(spark, root).collect()}
+    assert "channel" in described
+    tables.drop_order_namespace(spark, root)
+    assert tables.order_namespace(root) not in [d.name for d in spark.catalog.listDatabases()]
