@@ -143,3 +143,59 @@ def test_search_ranks_title_hits_higher(spark):
     df = spark.createDataFrame(docs, "path string, content binary")
     got = [(r.query_id, r.rank, r.path, r.score) for r in corpus_ops.search_corpus(df, {"q1": "merge snapshot", "q3": "数据"}, 10).orderBy("query_id", "rank").collect()]
     assert got == [("q1", 1, "n/a.md", 4), ("q1", 2, "n/b.md", 3), ("q3", 1, "n/c.md", 5)]
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_verify_manifest_against_listing(spark, request, tables_dir):
+    import re as _re
+    from collections import Counter
+
+    folder = request.getfixturevalue(tables_dir)
+    files = {r["path"]: r["content"] for r in pq.read_table(f"{folder}/repo_files.parquet").to_pylist()}
+    digest = {p: hashlib.sha256(c).hexdigest() for p, c in files.items()}
+    expected = Counter()
+    for path, content in files.items():
+        if not (path == "SHA256SUMS" or path.endswith("/SHA256SUMS")):
+            continue
+        base = path.rsplit("/", 1)[0] if "/" in path else ""
+        listed = set()
+        for line in content.decode("utf-8", "replace").split("\n"):
+            if not line:
+                continue
+            m = _re.match(r"^(.*?)  (.*)$", line)
+            d, name = (m.group(1), m.group(2)) if m else (line, "")
+            listed.add(name)
+            full = f"{base}/{name}" if base else name
+            if not _re.fullmatch(r"[0-9A-Fa-f]{64}", d):
+                status = "malformed"
+            elif full not in digest:
+                status = "missing"
+            elif d.lower() != digest[full]:
+                status = "mismatch"
+            else:
+                status = "ok"
+            expected[(base, name, status)] += 1
+        for p in files:
+            if "/" in p and p.rsplit("/", 1)[0] == base:
+                child = p.rsplit("/", 1)[1]
+                if child != "SHA256SUMS" and child not in listed:
+                    expected[(base, child, "unexpected")] += 1
+    got = Counter((r.folder, r.name, r.status) for r in corpus.verify_manifest(spark, folder).collect())
+    assert got == expected
+
+
+def test_prev_next_follow_sidebar_order(spark, sf001):
+    import re as _re
+    from urllib.parse import unquote
+
+    files = {r["path"]: r["content"] for r in pq.read_table(f"{sf001}/repo_files.parquet").to_pylist()}
+    expected = {}
+    for path, content in files.items():
+        if not path.endswith("_sidebar.md"):
+            continue
+        base = path.rsplit("/", 1)[0] if "/" in path else ""
+        pages = [unquote(f"{base}/{t}" if base else t) for t in _re.findall(r"\[[^\[\]\n]*\]\(([^)\n]*)\)", content.decode())]
+        for i, p in enumerate(pages):
+            expected[p] = (pages[i - 1] if i else None, pages[i + 1] if i + 1 < len(pages) else None)
+    got = {r.path: (r.prev_path, r.next_path) for r in corpus.prev_next_pages(spark, sf001).collect()}
+    assert got == expected
