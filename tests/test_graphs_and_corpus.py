@@ -199,3 +199,21 @@ def test_prev_next_follow_sidebar_order(spark, sf001):
             expected[p] = (pages[i - 1] if i else None, pages[i + 1] if i + 1 < len(pages) else None)
     got = {r.path: (r.prev_path, r.next_path) for r in corpus.prev_next_pages(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_check_links_like_url_resolution(spark, request, tables_dir):
+    import re as _re
+    from urllib.parse import unquote, urljoin, urlsplit
+
+    folder = request.getfixturevalue(tables_dir)
+    files = {r["path"]: r["content"] for r in pq.read_table(f"{folder}/repo_files.parquet").to_pylist()}
+    got = {(r.path, r.ordinal): (r.resolved, r.exists) for r in corpus.check_links(spark, folder).collect()}
+    links = {(r.path, r.ordinal): (r.target, r.kind) for r in corpus.extract_links(spark, folder).collect()}
+    for key, (target, kind) in links.items():
+        if kind not in ("page", "source"):
+            continue
+        path = key[0]
+        base = path[: path.rfind("/") + 1] if "/" in path else ""
+        resolved = unquote(urlsplit(urljoin("https://notes.local/" + base, target)).path.lstrip("/"))
+        assert got[key] == (resolved, resolved in files), (path, target)
