@@ -294,9 +294,11 @@ FAILED = "InventoryReservationFailed"
 def saga_status(messages: DataFrame, timeout_minutes: int = 60) -> DataFrame:
     """Pair each order's first submission with its earliest inventory outcome within the timeout.
 
-    completed (reserved), compensate (failed; wins ties) or timed_out.
+    completed (reserved), compensate (failed; wins ties) or timed_out. Messages without an order
+    id cannot be paired and are left out.
     """
-    m = dedup_events(messages.select("event_id", "event_type", "order_id", "occurred_at", "received_at"))
+    cols = [c for c in ("event_id", "event_type", "order_id", "occurred_at", "received_at", "body") if c in messages.columns]
+    m = dedup_events(messages.select(*cols)).filter(F.col("order_id").isNotNull())
     subs = m.filter(F.col("event_type") == SUBMITTED).groupBy("order_id").agg(
         F.min("occurred_at").alias("submitted_at"))
     outs = m.filter(F.col("event_type").isin(RESERVED, FAILED)).select(

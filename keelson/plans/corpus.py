@@ -73,3 +73,30 @@ DEDUP_FILES_BY_CONTENT_SQL = """
 SELECT sha256(content) AS sha256, min(path) AS keep_path, count(*)::BIGINT AS copies, list_sort(list(path)) AS paths
 FROM repo_files GROUP BY content
 """
+
+
+TRUNCATION_COLLISIONS_SQL = """
+WITH d AS (SELECT DISTINCT sha256(body) AS h FROM inbox_messages),
+n AS (SELECT count(*) AS n FROM d),
+b AS (SELECT unnest([8, 16, 24, 32]) AS bits),
+c AS (SELECT b.bits, substr(d.h, 1, b.bits // 4) AS prefix, count(*) AS c FROM d, b GROUP BY 1, 2)
+SELECT bits::INTEGER AS bits, (SELECT n FROM n)::BIGINT AS n, sum(c * (c - 1) / 2)::BIGINT AS pairs,
+  (SELECT n FROM n)::DOUBLE * ((SELECT n FROM n) - 1) / 2 / pow(2, bits) AS expected
+FROM c GROUP BY bits
+"""
+
+EXTRACT_LINKS_SQL = r"""
+WITH n AS (SELECT path, decode(content) AS text FROM repo_files WHERE ends_with(path, '.md') AND octet_length(content) >= 0),
+l AS (
+  SELECT path, unnest(regexp_extract_all(text, '\[([^\[\]\n]*)\]\(([^)\n]*)\)', 2)) AS raw,
+         unnest(generate_series(1, len(regexp_extract_all(text, '\[([^\[\]\n]*)\]\(([^)\n]*)\)', 2)))) AS ordinal
+  FROM n
+)
+SELECT path, ordinal::INTEGER AS ordinal, regexp_replace(raw, '#.*$', '') AS target,
+  CASE WHEN strpos(raw, '#') > 0 THEN substr(raw, strpos(raw, '#') + 1) END AS fragment,
+  CASE WHEN regexp_matches(raw, '^https?://') THEN 'external' WHEN starts_with(raw, 'mailto:') THEN 'mailto'
+       WHEN starts_with(raw, '#') THEN 'anchor'
+       WHEN regexp_matches(regexp_replace(raw, '#.*$', ''), '(?i)(\.(cs|csproj|slnx|sql|txt|ps1|sh|yaml|yml|json|xml)|/(Dockerfile|apt-install-retry))$') THEN 'source'
+       ELSE 'page' END AS kind
+FROM l
+"""

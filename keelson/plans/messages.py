@@ -119,3 +119,24 @@ SELECT event_id, received_at, line_no::INTEGER AS line_no,
   coalesce(shape AND x IS NOT NULL AND y IS NOT NULL, false) AS ok
 FROM p
 """
+
+
+TERMINAL_SAGAS_SQL = """
+WITH m AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT event_id, event_type, order_id, occurred_at,
+           row_number() OVER (PARTITION BY event_id ORDER BY received_at, body) AS rn FROM inbox_messages)
+  WHERE rn = 1 AND order_id IS NOT NULL
+), s AS (
+  SELECT order_id, min(occurred_at) AS submitted_at FROM m WHERE event_type = 'OrderSubmitted' GROUP BY order_id
+), o AS (
+  SELECT s.order_id, s.submitted_at, m.occurred_at AS outcome_at, m.event_type = 'InventoryReservationFailed' AS failed
+  FROM s JOIN m ON m.order_id = s.order_id
+   AND m.event_type IN ('InventoryReserved', 'InventoryReservationFailed')
+   AND m.occurred_at >= s.submitted_at AND m.occurred_at <= s.submitted_at + INTERVAL 1 HOUR
+)
+SELECT order_id, any_value(submitted_at) AS submitted_at,
+  CASE WHEN arg_min(failed, (outcome_at, NOT failed)) THEN 'compensate' ELSE 'completed' END AS status,
+  min(outcome_at) AS outcome_at
+FROM o GROUP BY order_id
+"""

@@ -124,3 +124,21 @@ APPROX_DAILY_CUSTOMERS_SQL = """
 SELECT CAST(issued_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT customer_id)::BIGINT AS customers
 FROM order_commands GROUP BY 1
 """
+
+
+ROUTE_HOST_MATRIX_SQL = f"""
+WITH routed AS ({ROUTE_REQUESTS_SQL}),
+hosted AS (
+  SELECT r.request_id, lower(any_value(l.host)) AS host, any_value(m.prefix) AS prefix
+  FROM (SELECT DISTINCT request_id, host, path FROM request_log) l
+  JOIN (SELECT r.request_id, arg_max(p.prefix, length(p.prefix)) AS prefix
+        FROM (SELECT DISTINCT request_id, path FROM request_log) r JOIN proxy_routes p ON starts_with(r.path, p.prefix)
+        GROUP BY r.request_id) m ON m.request_id = l.request_id
+  JOIN routed r ON r.request_id = l.request_id
+  GROUP BY r.request_id
+)
+SELECT p.prefix, h.host, count(x.request_id)::BIGINT AS requests
+FROM proxy_routes p CROSS JOIN (SELECT DISTINCT lower(host) AS host FROM request_log) h
+LEFT JOIN hosted x ON x.prefix = p.prefix AND x.host = h.host
+GROUP BY p.prefix, h.host
+"""

@@ -77,3 +77,59 @@ def stream_replay_orders(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "stream_replay_orders")
     jobs.replay_orders(read_stream(spark, base, "order_commands"), f"{root}/store", f"{root}/model", f"{root}/checkpoint")
     return jobs.read_model(spark, f"{root}/model")
+
+
+STREAM_BYTES_TOTAL_SQL = """
+SELECT lower(host) AS host, sum(bytes)::BIGINT AS total_bytes
+FROM (SELECT DISTINCT request_id, host, bytes FROM request_log) GROUP BY lower(host)
+"""
+
+STREAM_INTERVAL_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 5 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 5 MINUTE AS window_end,
+       lower(host) AS host, count(DISTINCT request_id)::BIGINT AS requests
+FROM request_log GROUP BY 1, 2, 3
+"""
+
+STREAM_DEDUP_INBOX_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, body) AS rn FROM inbox_messages)
+WHERE rn = 1
+"""
+
+STREAM_SAGA_STATUS_SQL = """
+WITH m AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT event_id, event_type, order_id, occurred_at,
+           row_number() OVER (PARTITION BY event_id ORDER BY received_at, body) AS rn FROM inbox_messages)
+  WHERE rn = 1 AND order_id IS NOT NULL
+), s AS (
+  SELECT order_id, min(occurred_at) AS submitted_at FROM m WHERE event_type = 'OrderSubmitted' GROUP BY order_id
+), o AS (
+  SELECT s.order_id, s.submitted_at, m.occurred_at AS outcome_at, m.event_type = 'InventoryReservationFailed' AS failed
+  FROM s JOIN m ON m.order_id = s.order_id
+   AND m.event_type IN ('InventoryReserved', 'InventoryReservationFailed')
+   AND m.occurred_at >= s.submitted_at AND m.occurred_at <= s.submitted_at + INTERVAL 1 HOUR
+), best AS (
+  SELECT order_id, arg_min(outcome_at, (outcome_at, NOT failed)) AS outcome_at, arg_min(failed, (outcome_at, NOT failed)) AS failed
+  FROM o GROUP BY order_id
+)
+SELECT s.order_id, s.submitted_at,
+  CASE WHEN best.outcome_at IS NULL THEN 'timed_out' WHEN best.failed THEN 'compensate' ELSE 'completed' END AS status,
+  best.outcome_at
+FROM s LEFT JOIN best USING (order_id)
+"""
+
+REQUEST_REPLAY_TAIL_SQL = """
+WITH r AS (SELECT DISTINCT request_id, ts, path FROM request_log),
+m AS (
+  SELECT r.request_id, arg_max(p.prefix, length(p.prefix)) AS prefix FROM r JOIN proxy_routes p ON starts_with(r.path, p.prefix)
+  GROUP BY r.request_id
+)
+SELECT r.request_id, r.ts, p.upstream,
+  CASE WHEN p.prefix IS NULL THEN NULL
+       WHEN regexp_matches(p.upstream, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/')
+         THEN regexp_extract(p.upstream, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+(/.*)$', 1) || substr(r.path, length(p.prefix) + 1)
+       ELSE r.path END AS forwarded_path
+FROM r LEFT JOIN m USING (request_id) LEFT JOIN proxy_routes p ON p.prefix = m.prefix
+"""

@@ -360,3 +360,13 @@ FROM (SELECT event_id, json_extract_string(body, '$.status') AS external FROM in
       WHERE event_type = 'OrderStatusChangeRequested')
 WHERE external IS NOT NULL GROUP BY external
 """
+
+
+AUDIT_CHANGES_SQL = f"""
+WITH d AS ({DIFF_ORDER_SNAPSHOTS_SQL})
+SELECT 'row' AS level, order_id,
+  '[sales_orders] ' || state || ' ' || order_id || CASE WHEN state = 'modified' THEN ': ' || array_to_string(changed, ',') ELSE '' END AS text
+FROM d WHERE state <> 'unchanged'
+UNION ALL
+SELECT 'statement', NULL, '[sales_orders] ' || state || ' ' || count(*) || ' rows' FROM d WHERE state <> 'unchanged' GROUP BY state
+"""

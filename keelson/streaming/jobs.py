@@ -156,7 +156,8 @@ def saga_status(stream: DataFrame, out: str, checkpoint: str, timeout_minutes: i
     so timed_out is only reported after the hour has really passed."""
     timeout_ms = timeout_minutes * 60_000
     events = (
-        stream.filter(F.col("event_type").isin(msg_ops.SUBMITTED, msg_ops.RESERVED, msg_ops.FAILED))
+        stream.filter(F.col("event_type").isin(msg_ops.SUBMITTED, msg_ops.RESERVED, msg_ops.FAILED)
+                      & F.col("order_id").isNotNull())
         .select("event_id", "event_type", "order_id", "occurred_at")
         .withWatermark("occurred_at", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
