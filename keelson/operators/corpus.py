@@ -315,8 +315,8 @@ def _occurrences(tokens: str, token: str) -> Column:
 
 
 def search_corpus(files: DataFrame, queries: dict[str, str], k: int = 10) -> DataFrame:
-    """Top ``k`` notes per query: 3 points per query token in the title (first level-1 heading),
-    1 per occurrence anywhere in the text; ties by path.
+    """Top ``k`` notes per query: 3 points per query token in the title (first level-1 heading
+    outside fenced code), 1 per occurrence anywhere in the text; ties by path.
 
     Queries are a handful of literals, so each becomes one expression over every note and a
     distributed top-k (``orderBy().limit()``), which keeps only k rows per task.
@@ -324,7 +324,7 @@ def search_corpus(files: DataFrame, queries: dict[str, str], k: int = 10) -> Dat
     n = notes(files).select(
         "path",
         tokens_of(F.col("text")).alias("_body"),
-        tokens_of(F.regexp_extract("text", r"(?m)^# (.*)$", 1)).alias("_title"),
+        tokens_of(F.regexp_extract(F.regexp_replace("text", FENCE, "$1"), r"(?m)^# (.*)$", 1)).alias("_title"),
     ).cache()
     results = None
     for qid, q in queries.items():
