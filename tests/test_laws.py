@@ -121,3 +121,44 @@ def test_quantity_total_overflow_fails(spark):
         table_ops.product_quantity_checked(df).collect()
     ok = table_ops.product_quantity_checked(df.limit(1)).first()
     assert ok.quantity == 2_000_000_000
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_versioned_status_changes_fold_in_order(spark, request, tables_dir):
+    import json
+
+    folder = request.getfixturevalue(tables_dir)
+    inbox = pq.read_table(f"{folder}/inbox_messages.parquet").to_pandas()
+    reqs = inbox[inbox.event_type == "OrderStatusChangeRequested"].sort_values(["received_at", "body"], kind="stable")
+    reqs = reqs.drop_duplicates("event_id")
+    so = pq.read_table(f"{folder}/sales_orders.parquet").to_pandas()
+    so = so[so.snapshot_date.astype(str) == LATEST]
+    version = dict(zip(so.order_id, so.version))
+    mapping = {"submitted": "Submitted", "cancelled": "Cancelled"}
+    expected = {}
+    for r in reqs.sort_values(["occurred_at", "event_id"]).itertuples():
+        try:
+            status = json.loads(r.body).get("status")
+        except (ValueError, AttributeError):
+            status = None
+        local = mapping.get(status.strip().lower()) if isinstance(status, str) else None
+        if local is None:
+            expected[r.event_id] = ("unknown_status", None)
+        elif r.order_id not in version:
+            expected[r.event_id] = ("unknown_order", None)
+        elif r.aggregate_version == version[r.order_id]:
+            version[r.order_id] += 1
+            expected[r.event_id] = ("applied", version[r.order_id])
+        else:
+            expected[r.event_id] = ("conflict", None)
+    got = {r.event_id: (r.outcome, r.new_version) for r in tables.apply_versioned_status(spark, folder).collect()}
+    assert got == expected
+
+
+def test_customer_activity_counts(spark, sf001):
+    from keelson.plans import commands
+
+    cmds = pq.read_table(f"{sf001}/order_commands.parquet").to_pandas()
+    per = cmds.groupby("customer_id").agg(commands=("command_id", "nunique"), orders=("order_id", "nunique"))
+    got = {r.customer_id: (r.commands, r.orders) for r in commands.hot_customer_activity(spark, sf001).collect()}
+    assert got == {c: (int(a), int(b)) for c, a, b in zip(per.index, per.commands, per.orders)}
