@@ -50,22 +50,29 @@ def graph_edges(entities: DataFrame) -> DataFrame:
 def track_graph(entities: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """Breadth-first walk from each graph's root: every reachable entity once, with its depth and
     ``via``, the smallest entity id one level up with an edge to it. Reference entities are
-    reached but not expanded; cycles end because visited entities are never revisited."""
+    reached but not expanded; cycles end because visited entities are never revisited.
+
+    Each level is one join of the frontier with the edges and an anti-join with the levels found
+    so far, for all graphs at once. Every level is checkpointed once, so the lineage stays short
+    and earlier levels are never rewritten.
+    """
     spark = entities.sparkSession
     shared_dir(spark)
     stop = entities.filter(F.col("entity_type").isin(*REFERENCE_TYPES)).select(
         "graph_id", F.col("entity_id").alias("src")).distinct()
     edges = graph_edges(entities).join(stop, ["graph_id", "src"], "left_anti").checkpoint()
     frontier = entities.filter("is_root").select(
-        "graph_id", "entity_id", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")).distinct()
-    visited = frontier.checkpoint()
-    frontier = visited
+        "graph_id", "entity_id", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")).distinct().checkpoint()
+    levels = [frontier]
     depth = 0
     while depth < max_depth:
         depth += 1
+        seen = levels[0].select("graph_id", "entity_id")
+        for level in levels[1:]:
+            seen = seen.unionByName(level.select("graph_id", "entity_id"))
         step = frontier.select("graph_id", F.col("entity_id").alias("src")).join(edges, ["graph_id", "src"])
         new = (
-            step.join(visited.select("graph_id", F.col("entity_id").alias("dst")), ["graph_id", "dst"], "left_anti")
+            step.join(seen.withColumnRenamed("entity_id", "dst"), ["graph_id", "dst"], "left_anti")
             .groupBy("graph_id", "dst")
             .agg(F.min("src").alias("via"))
             .select("graph_id", F.col("dst").alias("entity_id"), F.lit(depth).alias("depth"), "via")
@@ -73,9 +80,12 @@ def track_graph(entities: DataFrame, max_depth: int = 10_000) -> DataFrame:
         )
         if new.isEmpty():
             break
-        visited = visited.unionByName(new).checkpoint()
+        levels.append(new)
         frontier = new
-    return visited
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result
 
 
 def save_entity_graphs(entities: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
