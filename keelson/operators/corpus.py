@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.digest import hex_bit_distance, sha256_hex
 from keelson.functions.paths import encode_path, folder_of, resolve_link
+from keelson.functions.text import trim_unicode
 
 
 def text_of(content: Column) -> Column:
@@ -173,7 +174,8 @@ def rewrite_source_links(files: DataFrame, base_url: str) -> DataFrame:
     def rewrite(m: Column) -> Column:
         label = F.regexp_extract(m, LINK, 1)
         target = F.regexp_extract(m, LINK, 2)
-        frag = F.when(target.contains("#"), F.concat(F.lit("#"), F.regexp_extract(target, "#(.*)$", 1))).otherwise(F.lit(""))
+        fragment = F.regexp_extract(target, "#(.*)$", 1)
+        frag = F.when(F.length(fragment) > 0, F.concat(F.lit("#"), fragment)).otherwise(F.lit(""))
         url = F.concat(F.lit(base_url), encode_path(resolve_link(folder, F.regexp_replace(target, "#.*$", ""))), frag)
         return F.when(link_kind(target) == "source", F.concat(F.lit("["), label, F.lit("]("), url, F.lit(")"))).otherwise(m)
 
@@ -295,7 +297,7 @@ def split_sections(files: DataFrame, depth: int = 3) -> DataFrame:
     clean = F.replace(F.col("line"), F.lit(GUARD), F.lit(""))
     grouped = lines.groupBy("path", "ordinal").agg(
         F.max(F.when(F.col("_head"), F.col("_lvl"))).alias("level"),
-        F.max(F.when(F.col("_head"), F.trim(F.regexp_extract("line", HEADING, 2)))).alias("title"),
+        F.max(F.when(F.col("_head"), trim_unicode(F.regexp_extract("line", HEADING, 2)))).alias("title"),
         F.array_sort(F.collect_list(F.when(~F.col("_head"), F.struct("pos", clean.alias("l"))))).alias("_body"),
     )
     text = F.regexp_replace(F.array_join(F.transform("_body", lambda x: x["l"]), "\n"), "\n+$", "")
