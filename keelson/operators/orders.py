@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.money import MONEY, currency_problem, normalize_currency, round_money
+from keelson.functions.rules import first_failure
 
 LINE_COLUMNS = ["order_id", "line_id", "product_id", "quantity", "unit_price", "currency"]
 
@@ -31,11 +32,8 @@ def normalize_money(lines: DataFrame) -> DataFrame:
     Negative amounts are rejected before rounding, so -0.001 is rejected rather than becoming 0.
     """
     price = F.col("unit_price")
-    reason = (
-        F.when(price.isNull(), F.lit("null_amount"))
-        .when(price < 0, F.lit("negative_amount"))
-        .otherwise(currency_problem("currency"))
-    )
+    reason = F.coalesce(first_failure([(price.isNull(), "null_amount"), (price < 0, "negative_amount")]),
+                        currency_problem("currency"))
     return (
         lines.dropDuplicates(["line_id"])
         .withColumn("reason", reason)

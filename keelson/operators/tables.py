@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.rules import first_failure, status_of
 from keelson.operators.orders import distinct_lines
 from keelson.operators.sequence import global_row_number
 
@@ -183,12 +184,8 @@ def assign_serial(df: DataFrame, order_cols: list[str], start: int, name: str =
 def classify_quantity(lines: DataFrame, limit: int = 100) -> DataFrame:
     """accepted for 1..limit, else rejected with too_low, too_high or missing."""
     q = F.col("quantity")
-    reason = F.when(q.isNull(), F.lit("missing")).when(q <= 0, F.lit("too_low")).when(q > limit, F.lit("too_high"))
-    return lines.dropDuplicates(["line_id"]).select(
-        "line_id", "quantity",
-        F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
-    )
+    reason = first_failure([(q.isNull(), "missing"), (q <= 0, "too_low"), (q > limit, "too_high")])
+    return lines.dropDuplicates(["line_id"]).select("line_id", "quantity", status_of(reason).alias("status"), reason.alias("reason"))
 
 
 def gross_prices(lines: DataFrame, rate: Decimal | str | float) -> DataFrame:
