@@ -173,20 +173,29 @@ def saga_status(stream: DataFrame, out: str, checkpoint: str, timeout_minutes: i
 
 # --- command log ---------------------------------------------------------------------------------
 
+STORE_BUCKETS = 256
+
+
 def replay_orders(stream: DataFrame, store: str, model: str, checkpoint: str) -> StreamingQuery:
     """Maintain the order read model from the command stream.
 
     Each micro-batch appends its commands to a command store (written under its batch id, so a
-    retried batch overwrites itself), replays the orders it touched from their whole stored
-    history with the batch fold, and writes their new state under the same batch id. Late
+    retried batch overwrites itself) in hash buckets of the order id, replays the orders it touched
+    from their whole stored history (reading only the buckets it touched) with the batch fold, and writes their new state under the same batch id. Late
     commands are therefore applied in ``seq`` order and redeliveries have no second effect. The
     current model is the latest state per order (see :func:`read_model`).
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        staged = batch.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(STORE_BUCKETS)))
+        staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch_id={batch_id}")
+        # At most STORE_BUCKETS values: they let the history read skip untouched store partitions.
+        buckets = [r.bucket for r in staged.select("bucket").distinct().collect()]
         touched = batch.select("order_id").distinct()
-        history = spark.read.parquet(store).drop("batch_id").join(touched, "order_id", "left_semi")
+        history = (
+            spark.read.parquet(store).filter(F.col("bucket").isin(buckets))
+            .drop("batch_id", "bucket").join(touched, "order_id", "left_semi")
+        )
         state = cmd_ops.replay_order_commands(history).withColumn("batch_id", F.lit(batch_id))
         state.write.mode("overwrite").parquet(f"{model}/batch_id={batch_id}")
 
