@@ -19,6 +19,7 @@ from keelson.functions.jsonx import (
     parse_variant,
     typed_field,
 )
+from keelson.operators.lookups import translate_codes
 
 PROFILE = "CustomerProfileSubmitted"
 STATUS_CHANGE = "OrderStatusChangeRequested"
@@ -185,21 +186,16 @@ def replay_guard(messages: DataFrame, key: bytes, max_age_minutes: int = 15) ->
 STATUS_CODES = {"submitted": "Submitted", "cancelled": "Cancelled"}
 
 
-def map_status(c: Column, mapping: dict[str, str] | None = None) -> Column:
-    from keelson.functions.text import trim_unicode
+def status_mapping(spark, mapping: dict[str, str] | None = None) -> DataFrame:
+    """The status code table as a DataFrame ``(code, local)``."""
+    return spark.createDataFrame(sorted((mapping or STATUS_CODES).items()), "code string, local string")
 
-    mapping = mapping or STATUS_CODES
-    key = F.lower(trim_unicode(c))
-    expr = None
-    for ext, local in mapping.items():
-        expr = (F.when(key == ext, F.lit(local)) if expr is None else expr.when(key == ext, F.lit(local)))
-    return expr
 
-
-def status_requests(messages: DataFrame) -> DataFrame:
-    """Status change requests, once per event, with the requested status text."""
-    reqs = messages.filter(F.col("event_type") == STATUS_CHANGE)
-    return dedup_events(reqs).withColumn("external", F.get_json_object("body", "$.status"))
+def status_requests(messages: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Status change requests, once per event, with the requested status text and its local status."""
+    reqs = dedup_events(messages.filter(F.col("event_type") == STATUS_CHANGE)).withColumn(
+        "external", F.get_json_object("body", "$.status"))
+    return translate_codes(reqs, status_mapping(messages.sparkSession, mapping), "external")
 
 
 def translate_status_codes(messages: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
@@ -207,12 +203,13 @@ def translate_status_codes(messages: DataFrame, mapping: dict[str, str] | None =
     reqs = messages.filter(F.col("event_type") == STATUS_CHANGE).select(
         "event_id", F.get_json_object("body", "$.status").alias("external")
     )
-    return (
+    counts = (
         reqs.filter(F.col("external").isNotNull())
         .groupBy("external")
         .agg(F.count_distinct("event_id").alias("messages"))
-        .select("external", map_status(F.col("external"), mapping).alias("local"), "messages")
     )
+    return translate_codes(counts, status_mapping(messages.sparkSession, mapping), "external").select(
+        "external", "local", "messages")
 
 
 def lookup_request_orders(messages: DataFrame, orders: DataFrame) -> DataFrame:

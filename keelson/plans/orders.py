@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import messages as msg
 from keelson.operators import orders as ops
+from keelson.operators.lookups import left_join_default
 from keelson.plans.sql_common import currency as _cur
 from keelson.plans.sql_common import trimmed as _trim
 from keelson.sources import read_table
@@ -49,17 +50,11 @@ def order_report(spark: SparkSession, base: str) -> DataFrame:
     totals = ops.order_totals(orders, read_table(spark, base, "order_lines"))
     inbox = read_table(spark, base, "inbox_messages")
     names = latest_profile_names(msg.ingest_json_populate(inbox, keep=("occurred_at",)))
-    return (
-        totals.join(orders.select("order_id", "customer_id"), "order_id")
-        .join(names, "customer_id", "left")
-        .select(
-            "order_id",
-            "customer_id",
-            F.coalesce("customer_name", F.lit("<missing>")).alias("customer_name"),
-            "total",
-            "error",
-        )
+    named = left_join_default(
+        totals.join(orders.select("order_id", "customer_id"), "order_id"), names, "customer_id",
+        {"customer_name": "<missing>"},
     )
+    return named.select("order_id", "customer_id", "customer_name", "total", "error")
 
 
 def export_order_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -109,8 +109,7 @@ def frequent_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def status_change_requests(spark: SparkSession, base: str) -> DataFrame:
-    reqs = msg.status_requests(read_table(spark, base, "inbox_messages"))
-    return reqs.withColumn("local", msg.map_status(F.col("external")))
+    return msg.status_requests(read_table(spark, base, "inbox_messages"))
 
 
 def apply_versioned_status(spark: SparkSession, base: str) -> DataFrame:
