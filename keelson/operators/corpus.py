@@ -107,14 +107,14 @@ def truncation_collisions(texts: DataFrame, col: str = "body", bits: tuple[int,
     """Colliding pairs of distinct values when SHA-256 is cut to ``bits``, against the birthday
     estimate n(n-1)/2 / 2^bits. Distinct values are counted by their full digest."""
     digests = texts.select(sha256_hex(col).alias("h")).distinct()
-    n = digests.agg(F.count(F.lit(1)).alias("n"))
     per_prefix = digests.select(F.explode(F.array(*[
         F.struct(F.lit(b).alias("bits"), F.substring("h", 1, b // 4).alias("prefix")) for b in bits])).alias("p")).groupBy(
         "p.bits", "p.prefix").agg(F.count(F.lit(1)).alias("c"))
-    pairs = per_prefix.groupBy("bits").agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).cast("bigint").alias("pairs"))
-    out = F.broadcast(n).join(pairs, how="cross")
-    return out.select(
-        F.col("bits").cast("int"), "n", "pairs",
+    # Every distinct digest falls in exactly one prefix group per cut, so n is the sum of the groups.
+    per_bits = per_prefix.groupBy("bits").agg(
+        F.sum("c").alias("n"), F.sum(F.col("c") * (F.col("c") - 1) / 2).cast("bigint").alias("pairs"))
+    return per_bits.select(
+        F.col("bits").cast("int"), F.col("n").cast("bigint"), "pairs",
         (F.col("n").cast("double") * (F.col("n") - 1) / 2 / F.pow(F.lit(2.0), F.col("bits"))).alias("expected"))
 
 
