@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.lookups import sized_broadcast
 from keelson.operators.sequence import global_row_number, range_cuts, segmented_scan
 
 # Routes are turned into one CASE expression when there are at most this many; beyond it they
@@ -69,7 +70,9 @@ def route_host_matrix(log: DataFrame, routes: DataFrame) -> DataFrame:
     counts = routed.filter(F.col("prefix").isNotNull()).groupBy("prefix", "host").agg(
         F.count(F.lit(1)).alias("requests"))
     hosts = log.select(F.lower("host").alias("host")).distinct()
-    pairs = hosts.crossJoin(F.broadcast(routes.select("prefix")))
+    # Every (route, host) combination is the result itself; the route side is broadcast only
+    # within the checked size limit.
+    pairs = hosts.crossJoin(sized_broadcast(routes.select("prefix")))
     return pairs.join(counts, ["prefix", "host"], "left").select(
         "prefix", "host", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"))
 
