@@ -133,3 +133,13 @@ SELECT r.request_id, r.ts, p.upstream,
        ELSE r.path END AS forwarded_path
 FROM r LEFT JOIN m USING (request_id) LEFT JOIN proxy_routes p ON p.prefix = m.prefix
 """
+
+
+def outbox_relay_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The outbox read as a stream and relayed batch by batch; returns what was published."""
+    root = run_folder(spark, "outbox_relay_stream")
+    jobs.relay_outbox(read_stream(spark, base, "outbox"), f"{root}/published", f"{root}/sent", f"{root}/checkpoint")
+    try:
+        return spark.read.parquet(f"{root}/published").drop("batch_id", "sent_at")
+    except Exception:  # no batch published anything
+        return spark.createDataFrame([], msg_ops.outbox_relay(read_table(spark, base, "outbox")).schema)

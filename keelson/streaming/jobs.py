@@ -198,3 +198,28 @@ def read_model(spark: SparkSession, model: str) -> DataFrame:
     rows = spark.read.parquet(model)
     cols = [c for c in rows.columns if c not in ("batch_id", "order_id")]
     return rows.groupBy("order_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("s")).select("order_id", "s.*")
+
+
+# --- outbox --------------------------------------------------------------------------------------
+
+def relay_outbox(stream: DataFrame, published: str, sent: str, checkpoint: str) -> StreamingQuery:
+    """Publish unsent order-submitted outbox events as they arrive.
+
+    Each micro-batch drops messages already published (anti-join on ``message_id``), writes the
+    rest under its batch id (a retried batch overwrites its own folder, so nothing is published
+    twice) and records their sent time under the same batch id.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        messages = msg_ops.outbox_relay(batch)
+        try:
+            done = spark.read.parquet(published).filter(F.col("batch_id") != batch_id).select("message_id")
+            messages = messages.join(done, "message_id", "left_anti")
+        except Exception:  # nothing published yet
+            pass
+        stamped = messages.dropDuplicates(["message_id"]).withColumn("sent_at", F.current_timestamp())
+        stamped.write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
+        spark.read.parquet(f"{published}/batch_id={batch_id}").select(
+            F.col("message_id").alias("event_id"), "sent_at").write.mode("overwrite").parquet(f"{sent}/batch_id={batch_id}")
+
+    return run_available(stream.writeStream.foreachBatch(apply), checkpoint)

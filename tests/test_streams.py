@@ -95,3 +95,22 @@ def test_interval_counts_resume_without_double_counting(spark, sf001):
     jobs.interval_counts(stream(), f"{root}/out", f"{root}/ckpt")
     out = spark.read.parquet(f"{root}/out")
     assert out.count() == out.select("window_start", "host").distinct().count()
+
+
+def test_outbox_relay_stream_publishes_once_across_restarts(spark, sf001):
+    root = tempfile.mkdtemp(prefix="keelson-stream-")
+    outbox = read_table(spark, sf001, "outbox")
+    src = f"{root}/input"
+    outbox.filter(F.col("created_at") < "2026-04-01").write.parquet(f"{src}/a")
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["outbox"]).option("recursiveFileLookup", "true").parquet(src)
+
+    jobs.relay_outbox(stream(), f"{root}/published", f"{root}/sent", f"{root}/ckpt")
+    # the same events delivered again, plus the rest of the table
+    outbox.write.parquet(f"{src}/b")
+    jobs.relay_outbox(stream(), f"{root}/published", f"{root}/sent", f"{root}/ckpt")
+    published = spark.read.parquet(f"{root}/published")
+    expected = msg_ops.outbox_relay(outbox)
+    assert published.count() == published.select("message_id").distinct().count() == expected.count()
+    assert spark.read.parquet(f"{root}/sent").count() == expected.count()
