@@ -8,14 +8,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC times, ANSI arithmetic, adaptive execution with skew splits.
+# Settings the jobs rely on: UTC times, ANSI arithmetic, adaptive execution that sizes shuffle
+# partitions from the data and splits skewed join partitions, Arrow for the Python helpers, and
+# RocksDB state for streams so large keyed state lives off the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
