@@ -146,7 +146,7 @@ def _saga_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
         state.setTimeoutTimestamp(int(pd.Timestamp(sub_at).timestamp() * 1000) + timeout_ms)
     elif outs_at:
         state.setTimeoutTimestamp(int(max(pd.Timestamp(t) for t in outs_at).timestamp() * 1000))
-    yield pd.DataFrame(columns=["order_id", "submitted_at", "status", "outcome_at"])
+    # Nothing is emitted until the watermark passes the saga's deadline.
 
 
 def saga_status(stream: DataFrame, out: str, checkpoint: str, timeout_minutes: int = 60,
