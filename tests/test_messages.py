@@ -166,3 +166,32 @@ def test_saga_rules(spark):
         __import__("pyspark.sql.functions", fromlist=["x"]).col("occurred_at").cast("timestamp").alias("received_at"))
     got = {r.order_id: r.status for r in ops.saga_status(df).collect()}
     assert got == {"o1": "completed", "o2": "compensate", "o3": "timed_out", "o4": "timed_out"}
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_order_report_names(spark, request, tables_dir):
+    from keelson.plans import orders
+
+    folder = request.getfixturevalue(tables_dir)
+    p = profiles(folder)
+    best = {}
+    for event_id, occurred, body in zip(p.event_id, p.occurred_at, p.body):
+        reason, value = classify(body, folded_pairs)
+        if reason is not None or not isinstance(value, dict):
+            continue
+        lowered = {k.lower(): v for k, v in value.items()}
+        cid = lowered.get("customerid")
+        if cid is None:
+            continue
+        key = (occurred, event_id)
+        if cid not in best or key > best[cid][0]:
+            name = lowered.get("name")
+            best[cid] = (key, None if name is None else str(name))
+    so = pq.read_table(f"{folder}/sales_orders.parquet").to_pandas()
+    so = so[so.snapshot_date.astype(str) == orders.LATEST]
+    expected = {}
+    for oid, cid in zip(so.order_id, so.customer_id):
+        name = best.get(cid, (None, None))[1] if cid is not None else None
+        expected[oid] = name if name is not None else "<missing>"
+    got = {r.order_id: r.customer_name for r in orders.order_report(spark, folder).collect()}
+    assert got == expected
