@@ -75,7 +75,7 @@ def stream_saga_status(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_replay_orders(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "stream_replay_orders")
-    jobs.replay_orders(read_stream(spark, base, "order_commands"), f"{root}/store", f"{root}/model", f"{root}/checkpoint")
+    jobs.replay_orders(read_stream(spark, base, "order_commands"), f"{root}/model", f"{root}/checkpoint")
     return jobs.read_model(spark, f"{root}/model")
 
 

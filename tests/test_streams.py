@@ -69,13 +69,13 @@ def test_replay_orders_survives_restart(spark, sf001):
     first.repartition(3).write.parquet(f"{src}/part=1")
     stream = spark.readStream.schema(SCHEMAS["order_commands"]).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true").parquet(src)
-    jobs.replay_orders(stream, f"{root}/store", f"{root}/model", f"{root}/checkpoint")
+    jobs.replay_orders(stream, f"{root}/model", f"{root}/checkpoint")
     halfway = jobs.read_model(spark, f"{root}/model")
     assert rows(halfway) == rows(cmd_ops.replay_order_commands(first))
     second.repartition(2).write.parquet(f"{src}/part=2")
     stream = spark.readStream.schema(SCHEMAS["order_commands"]).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true").parquet(src)
-    jobs.replay_orders(stream, f"{root}/store", f"{root}/model", f"{root}/checkpoint")
+    jobs.replay_orders(stream, f"{root}/model", f"{root}/checkpoint")
     final = jobs.read_model(spark, f"{root}/model")
     assert rows(final) == rows(cmd_ops.replay_order_commands(log))
 
