@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -174,58 +173,22 @@ def saga_status(stream: DataFrame, out: str, checkpoint: str, timeout_minutes: i
 
 # --- command log ---------------------------------------------------------------------------------
 
-_HISTORY_STATE = "commands string"
-_HISTORY_OUT = "order_id string, commands string"
-_HISTORY_FIELDS = [c for c in cmd_ops.COMMAND_COLUMNS if c != "order_id"]
-_TIME_FIELDS = ("issued_at", "received_at")
-
-
-def _json_value(name: str, v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if name in _TIME_FIELDS:
-        return int(pd.Timestamp(v).value // 1000)
-    if name in ("seq", "quantity"):
-        return int(v)
-    return str(v)
-
-
-def _order_history(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Append the order's new commands to its stored history and emit the whole history."""
-    history = json.loads(state.get[0]) if state.exists else []
-    for pdf in batches:
-        for row in pdf[_HISTORY_FIELDS].itertuples(index=False):
-            history.append({n: _json_value(n, v) for n, v in zip(_HISTORY_FIELDS, row)})
-    text = json.dumps(history, separators=(",", ":"))
-    state.update((text,))
-    yield pd.DataFrame({"order_id": [key[0]], "commands": [text]})
-
-
-_HISTORY_SCHEMA = (
-    "array<struct<command_id:string,seq:bigint,kind:string,customer_id:string,issued_at:bigint,"
-    "received_at:bigint,currency:string,line_id:string,product_id:string,quantity:int,unit_price:string>>"
-)
-
-
 def replay_orders(stream: DataFrame, model: str, checkpoint: str) -> StreamingQuery:
     """Maintain the order read model from the command stream.
 
-    Each order's command history is keyed state (RocksDB in the checkpoint): a micro-batch appends
-    the new commands of the orders it touches and emits those orders' whole histories, so its
-    cost follows its own size, not the size of the log. The histories are then replayed with the
-    batch fold (late commands fall into ``seq`` order, redeliveries are removed by command id)
-    and written under the batch id, so a retried batch overwrites its own output. The current
-    model is the latest state per order (see :func:`read_model`).
+    Each order's command history is the state of a streaming aggregation (``collect_list`` per
+    order, kept in the state store of the checkpoint). In update mode a micro-batch emits only the
+    orders it touched, with their whole history, so its cost follows its own size, not the size of
+    the log. The histories are replayed with the batch fold (late commands fall into ``seq``
+    order, redeliveries are removed by command id) and written under the batch id, so a retried
+    batch overwrites its own output. The current model is the latest state per order (see
+    :func:`read_model`).
     """
-    histories = stream.select(*cmd_ops.COMMAND_COLUMNS).groupBy("order_id").applyInPandasWithState(
-        _order_history, _HISTORY_OUT, _HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
+    fields = [c for c in cmd_ops.COMMAND_COLUMNS if c != "order_id"]
+    histories = stream.groupBy("order_id").agg(F.collect_list(F.struct(*fields)).alias("history"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commands = batch.select("order_id", F.inline(F.from_json("commands", _HISTORY_SCHEMA))).select(
-            "order_id", "command_id", "seq", "kind", "customer_id",
-            F.timestamp_micros("issued_at").alias("issued_at"), F.timestamp_micros("received_at").alias("received_at"),
-            "currency", "line_id", "product_id", "quantity", F.col("unit_price").cast("decimal(18,4)").alias("unit_price"),
-        )
+        commands = batch.select("order_id", F.inline("history"))
         state = cmd_ops.replay_order_commands(commands).withColumn("batch_id", F.lit(batch_id))
         state.write.mode("overwrite").parquet(f"{model}/batch_id={batch_id}")
 
