@@ -62,7 +62,7 @@ def stream_dedup_inbox(spark: SparkSession, base: str) -> DataFrame:
 def stream_replay_guard(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_replay_guard")
     jobs.replay_guard(read_stream(spark, base, "inbox_messages"), SIGNING_KEY, out, ckpt)
-    return spark.read.parquet(out)
+    return jobs.read_guard(spark, out)
 
 
 def stream_saga_status(spark: SparkSession, base: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keelson.functions.rules import first_failure, status_of
 from keelson.operators import commands as cmd_ops
 from keelson.operators import messages as msg_ops
 from keelson.operators import requests as req_ops
@@ -76,40 +77,43 @@ def dedup_inbox(stream: DataFrame, out: str, checkpoint: str, horizon: str = "1
     return run_available(first.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
-_GUARD_OUT = "event_id string, received_at timestamp, status string, reason string"
-_GUARD_STATE = "seen boolean"
+def replay_guard(stream: DataFrame, key: bytes, out: str, checkpoint: str, max_age_minutes: int = 15) -> StreamingQuery:
+    """Reject bad tags, stale messages and reused nonces.
+
+    The rows seen for each nonce are the state of a streaming aggregation (checkpointed, so it
+    survives restarts). A micro-batch re-judges, in arrival order, the nonces it touched and
+    writes their rows under its batch id; a nonce's current verdicts are those of the latest batch
+    that touched it (see :func:`read_guard`). Work per batch follows the nonces it touches.
+    """
+    checked = stream.select(
+        "nonce",
+        F.struct(
+            "received_at", "event_id",
+            msg_ops.tag_matches(key).alias("good"),
+            (F.col("received_at") > F.col("occurred_at")
+             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_age_minutes))).alias("stale"),
+        ).alias("row"),
+    )
+    histories = checked.groupBy("nonce").agg(F.collect_list("row").alias("rows"))
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("nonce", F.inline("rows"))
+        earlier = Window.partitionBy("nonce").orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.coalesce(F.max(F.col("good").cast("int")).over(earlier), F.lit(0)) == 1
+        reason = first_failure([(~F.col("good"), "bad_tag"), (F.col("stale"), "stale"), (seen, "reused_nonce")])
+        judged = rows.withColumn("reason", reason).select(
+            "nonce", "event_id", "received_at", status_of(F.col("reason")).alias("status"), "reason",
+            F.lit(batch_id).alias("batch_id"))
+        judged.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-def _guard_nonce(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = bool(state.get[0]) if state.exists else False
-    rows = pd.concat(list(batches)).sort_values(["received_at", "event_id"], kind="stable")
-    reasons = []
-    for good, stale in zip(rows["_good"], rows["_stale"]):
-        if not good:
-            reasons.append("bad_tag")
-            continue
-        reasons.append("stale" if stale else ("reused_nonce" if seen else None))
-        seen = True
-    state.update((seen,))
-    yield pd.DataFrame({
-        "event_id": rows["event_id"].values,
-        "received_at": rows["received_at"].values,
-        "status": ["accepted" if r is None else "rejected" for r in reasons],
-        "reason": reasons,
-    })
+    return run_available(histories.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
-def replay_guard(stream: DataFrame, key: bytes, out: str, checkpoint: str, max_age_minutes: int = 15) -> StreamingQuery:
-    """Reject bad tags, stale messages and reused nonces; the set of nonces seen with a good tag is
-    kept per nonce in checkpointed state, so it survives restarts."""
-    checked = stream.select(
-        "event_id", "received_at", "nonce",
-        msg_ops.tag_matches(key).alias("_good"),
-        (F.col("received_at") > F.col("occurred_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_age_minutes))).alias("_stale"),
-    )
-    judged = checked.groupBy("nonce").applyInPandasWithState(
-        _guard_nonce, _GUARD_OUT, _GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
-    return run_available(judged.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+def read_guard(spark: SparkSession, out: str) -> DataFrame:
+    """Current verdicts: for each nonce, the rows written by the latest batch that touched it."""
+    rows = spark.read.parquet(out)
+    latest = rows.groupBy("nonce").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["nonce", "batch_id"]).select("event_id", "received_at", "status", "reason")
 
 
 _SAGA_OUT = "order_id string, submitted_at timestamp, status string, outcome_at timestamp"

@@ -114,3 +114,21 @@ def test_outbox_relay_stream_publishes_once_across_restarts(spark, sf001):
     expected = msg_ops.outbox_relay(outbox)
     assert published.count() == published.select("message_id").distinct().count() == expected.count()
     assert spark.read.parquet(f"{root}/sent").count() == expected.count()
+
+
+def test_replay_guard_keeps_nonces_across_restart(spark, sf001):
+    from keelson.plans.messages import SIGNING_KEY
+
+    root = tempfile.mkdtemp(prefix="keelson-stream-")
+    inbox = read_table(spark, sf001, "inbox_messages")
+    cut = inbox.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    src = f"{root}/input"
+    inbox.filter(F.unix_micros("received_at") <= cut).write.parquet(f"{src}/a")
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["inbox_messages"]).option("recursiveFileLookup", "true").parquet(src)
+
+    jobs.replay_guard(stream(), SIGNING_KEY, f"{root}/out", f"{root}/ckpt")
+    inbox.filter(F.unix_micros("received_at") > cut).write.parquet(f"{src}/b")
+    jobs.replay_guard(stream(), SIGNING_KEY, f"{root}/out", f"{root}/ckpt")
+    assert rows(jobs.read_guard(spark, f"{root}/out")) == rows(msg_ops.replay_guard(inbox, SIGNING_KEY))
