@@ -38,11 +38,16 @@ def stream_interval_counts(spark: SparkSession, base: str, minutes: int = 5) ->
     out, ckpt = _folders(spark, "stream_interval_counts")
     q = jobs.interval_counts(read_stream(spark, base, "request_log"), out, ckpt, minutes)
     closed = spark.read.parquet(out)
-    log = req_ops.distinct_requests(read_table(spark, base, "request_log"))
-    batch = log.groupBy(F.window("ts", f"{minutes} minutes").alias("w"), F.lower("host").alias("host")).agg(
+    log = read_table(spark, base, "request_log")
+    mark = jobs.watermark_of(q)
+    if mark:
+        # Only intervals ending after the watermark are still open; their rows start at most one
+        # interval before it, so the filter reaches the scan and the tail alone is read.
+        log = log.filter(F.col("ts") >= F.lit(mark).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes)))
+    batch = req_ops.distinct_requests(log).groupBy(
+        F.window("ts", f"{minutes} minutes").alias("w"), F.lower("host").alias("host")).agg(
         F.count(F.lit(1)).alias("requests")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "host", "requests")
-    mark = jobs.watermark_of(q)
     still_open = batch.filter(F.col("window_end") > F.lit(mark).cast("timestamp")) if mark else batch
     return closed.unionByName(still_open.join(closed.select("window_start", "host"), ["window_start", "host"], "left_anti"))
 
@@ -69,6 +74,8 @@ def stream_saga_status(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_saga_status")
     jobs.saga_status(read_stream(spark, base, "inbox_messages"), out, ckpt)
     emitted = spark.read.parquet(out)
+    # Sagas still open when the input ends, and submissions that arrived behind the watermark
+    # (dropped by the stream as late), are reported from the batch form.
     batch = msg_ops.saga_status(read_table(spark, base, "inbox_messages"))
     return emitted.unionByName(batch.join(emitted.select("order_id"), "order_id", "left_anti"))
 
