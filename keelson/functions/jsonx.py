@@ -27,9 +27,9 @@ def is_valid_json(c: str | Column) -> Column:
     return parse_variant(c).isNotNull() | F.get_json_object(c, "$").isNotNull() | is_json_null_literal(c)
 
 
-def is_object(c: str | Column) -> Column:
-    """The text parses (without duplicate names) to a JSON object."""
-    return F.startswith(F.to_json(parse_variant(c)), F.lit("{"))
+def starts_object(c: str | Column) -> Column:
+    """Valid JSON text whose value is an object (its first non-blank character is '{')."""
+    return col_of(c).rlike(r"^[ \t\n\r]*\{")
 
 
 def has_duplicate_names(c: str | Column, ignore_case: bool = False) -> Column:

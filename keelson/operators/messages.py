@@ -14,9 +14,9 @@ from keelson.functions.jsonx import (
     field_ignore_case,
     has_duplicate_names,
     is_json_null_literal,
-    is_object,
     is_valid_json,
     parse_variant,
+    starts_object,
     typed_field,
 )
 from keelson.operators.lookups import translate_codes
@@ -39,8 +39,8 @@ def ingest_json_strict(messages: DataFrame) -> DataFrame:
     body = F.col("body")
     reason = (
         F.when(~is_valid_json(body), F.lit("invalid_json"))
+        .when(~starts_object(body), F.lit("not_object"))
         .when(has_duplicate_names(body), F.lit("duplicate_key"))
-        .when(is_json_null_literal(body) | ~is_object(body), F.lit("not_object"))
     )
     v = parse_variant(body)
     ok = F.col("reason").isNull()
@@ -77,7 +77,7 @@ def ingest_json_populate(messages: DataFrame, default_tags: list[str] | None = N
     reason = (
         F.when(~is_valid_json(body), F.lit("invalid_json"))
         .when(is_json_null_literal(body), F.lit("null_payload"))
-        .when(~F.startswith(F.ltrim(body), F.lit("{")), F.lit("not_object"))
+        .when(~starts_object(body), F.lit("not_object"))
         .when(has_duplicate_names(body, ignore_case=True), F.lit("duplicate_key"))
     )
     m = F.from_json(body, "map<string,string>")

@@ -36,9 +36,11 @@ def folded_pairs(pairs):
 
 def classify(body: str, hook):
     try:
-        json.loads(body)
+        plain = json.loads(body)
     except ValueError:
         return "invalid_json", None
+    if not isinstance(plain, dict):
+        return None, plain
     try:
         value = json.loads(body, object_pairs_hook=hook)
     except Duplicate:
