@@ -162,3 +162,89 @@ def test_customer_activity_counts(spark, sf001):
     per = cmds.groupby("customer_id").agg(commands=("command_id", "nunique"), orders=("order_id", "nunique"))
     got = {r.customer_id: (r.commands, r.orders) for r in commands.hot_customer_activity(spark, sf001).collect()}
     assert got == {c: (int(a), int(b)) for c, a, b in zip(per.index, per.commands, per.orders)}
+
+
+def _semver_key(v: str):
+    import re
+
+    m = re.fullmatch(r"v?(0|[1-9]\d*)\.(0|[1-9]\d*)\.(0|[1-9]\d*)(?:-([0-9A-Za-z.-]+))?(?:\+[0-9A-Za-z.-]+)?", v or "")
+    if not m:
+        return None
+    pre = m.group(4) or ""
+    ids = tuple((0, int(x), "") if x.isdigit() else (1, 0, x) for x in pre.split(".")) if pre else ()
+    return (int(m.group(1)), int(m.group(2)), int(m.group(3)), 0 if pre else 1, ids)
+
+
+def _comparators(constraint):
+    import re
+
+    if constraint is None:
+        return None
+    c = re.sub(r"(>=|<=|>|<|=|~|\^)\s+", r"\1", constraint.strip())
+    if not c:
+        return None
+    out = []
+    for t in c.split():
+        if t == "*":
+            continue
+        m = re.fullmatch(r"~(0|[1-9]\d*)\.(0|[1-9]\d*)(?:\.(0|[1-9]\d*))?(?:-([0-9A-Za-z.-]+))?", t)
+        if m:
+            a, b, p, pre = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0), m.group(4) or ""
+            out += [(">=", _semver_key(f"{a}.{b}.{p}" + (f"-{pre}" if pre else "")), bool(pre)), ("<", (a, b + 1, 0, 1, ()), False)]
+            continue
+        m = re.fullmatch(r"\^(0|[1-9]\d*)(?:\.(0|[1-9]\d*))?(?:\.(0|[1-9]\d*))?(?:-([0-9A-Za-z.-]+))?", t)
+        if m:
+            a, b, p, pre = int(m.group(1)), int(m.group(2) or 0), int(m.group(3) or 0), m.group(4) or ""
+            out += [(">=", _semver_key(f"{a}.{b}.{p}" + (f"-{pre}" if pre else "")), bool(pre)), ("<", (a + 1, 0, 0, 1, ()), False)]
+            continue
+        m = re.fullmatch(r"(0|[1-9]\d*)\.x(?:\.x)?", t)
+        if m:
+            a = int(m.group(1))
+            out += [(">=", (a, 0, 0, 1, ()), False), ("<", (a + 1, 0, 0, 1, ()), False)]
+            continue
+        m = re.fullmatch(r"(>=|<=|>|<|=)?(v?(0|[1-9]\d*)(?:\.(0|[1-9]\d*))?(?:\.(0|[1-9]\d*))?(?:-([0-9A-Za-z.-]+))?(?:\+[0-9A-Za-z.-]+)?)", t)
+        if not m:
+            return None
+        pre = m.group(6) or ""
+        key = _semver_key(f"{m.group(3)}.{m.group(4) or 0}.{m.group(5) or 0}" + (f"-{pre}" if pre else ""))
+        out.append((m.group(1) or "=", key, bool(pre)))
+    return out
+
+
+def _satisfies(key, comps) -> bool:
+    ops = {">=": lambda a, b: a >= b, ">": lambda a, b: a > b, "<=": lambda a, b: a <= b,
+           "<": lambda a, b: a < b, "=": lambda a, b: a == b}
+    if key[3] == 0 and not any(pre for _, _, pre in comps):
+        return False
+    return all(ops[op](key, k) for op, k, _ in comps)
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_resolve_versions_against_plain_semver(spark, request, tables_dir):
+    from keelson.plans import config
+
+    folder = request.getfixturevalue(tables_dir)
+    deps = pq.read_table(f"{folder}/chart_deps.parquet").to_pylist()
+    versions = pq.read_table(f"{folder}/chart_versions.parquet").to_pylist()
+    published = {}
+    for v in versions:
+        k = _semver_key(v["version"])
+        if k is not None:
+            published.setdefault(v["name"], []).append((k, v["version"]))
+    expected = {}
+    for d in deps:
+        key = (d["owner"], d["name"], d["constraint"], d["locked_version"])
+        comps = _comparators(d["constraint"])
+        if comps is None:
+            expected[key] = (None, "invalid")
+            continue
+        ok = [(k, v) for k, v in published.get(d["name"], []) if _satisfies(k, comps)]
+        if d["locked_version"] is not None and any(v == d["locked_version"] for _, v in ok):
+            expected[key] = (d["locked_version"], "locked")
+        elif ok:
+            expected[key] = (max(ok)[1], "resolved")
+        else:
+            expected[key] = (None, "unsatisfied")
+    got = {(r.owner, r.name, r.constraint, r.locked_version): (r.resolved, r.status)
+           for r in config.resolve_versions(spark, folder).collect()}
+    assert got == expected
