@@ -217,3 +217,33 @@ def test_check_links_like_url_resolution(spark, request, tables_dir):
         base = path[: path.rfind("/") + 1] if "/" in path else ""
         resolved = unquote(urlsplit(urljoin("https://notes.local/" + base, target)).path.lstrip("/"))
         assert got[key] == (resolved, resolved in files), (path, target)
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_sections_against_line_scan(spark, request, tables_dir):
+    import re as _re
+
+    folder = request.getfixturevalue(tables_dir)
+    fence = _re.compile(corpus_ops.FENCE.replace("$)", r"\Z)"))
+    expected = {}
+    for r in pq.read_table(f"{folder}/repo_files.parquet").to_pylist():
+        if not r["path"].endswith(".md"):
+            continue
+        text = r["content"].decode("utf-8", "replace")
+        inside = [False] * (text.count("\n") + 1)
+        for m in fence.finditer(text):
+            start = m.start() + len(m.group(1))
+            first = text.count("\n", 0, start)
+            last = text.count("\n", 0, m.end())
+            for i in range(first, last + 1):
+                inside[i] = True
+        heads, lines = [], text.split("\n")
+        for i, line in enumerate(lines):
+            h = _re.match(r"^(#{1,6}) (.*)$", line)
+            if h and not inside[i] and len(h.group(1)) <= 3:
+                heads.append((i, len(h.group(1)), h.group(2).strip()))
+        for n, (i, level, title) in enumerate(heads):
+            end = heads[n + 1][0] if n + 1 < len(heads) else len(lines)
+            expected[(r["path"], n + 1)] = (level, title, "\n".join(lines[i + 1:end]).rstrip("\n"))
+    got = {(r.path, r.ordinal): (r.level, r.title, r.text) for r in corpus.split_sections(spark, folder).collect()}
+    assert got == expected
