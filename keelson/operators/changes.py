@@ -103,7 +103,7 @@ def save_entity_graphs(entities: DataFrame, lines: DataFrame) -> tuple[DataFrame
         F.max(F.when((F.col("entity_type") == "OrderLine") & F.col("state").isin("Added", "Modified")
                      & (q.isNull() | (q < 1) | (q > 100)), 1).otherwise(0)).alias("_badq"),
         (F.count(F.lit(1)) > F.count_distinct("entity_id")).alias("_dup"),
-        F.min_by("entity_id", F.when(F.col("is_root"), 0).otherwise(1)).alias("_root"),
+        F.min_by("entity_id", F.struct(F.when(F.col("is_root"), 0).otherwise(1), F.col("entity_id"))).alias("_root"),
     )
     reason = F.when(F.col("_dup"), F.lit("duplicate_entity")).when(F.col("_badq") == 1, F.lit("bad_quantity"))
     graphs = per_graph.withColumn("reason", reason)

@@ -247,3 +247,48 @@ def test_sections_against_line_scan(spark, request, tables_dir):
             expected[(r["path"], n + 1)] = (level, title, "\n".join(lines[i + 1:end]).rstrip("\n"))
     got = {(r.path, r.ordinal): (r.level, r.title, r.text) for r in corpus.split_sections(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_save_graphs_against_plain_apply(spark, request, tables_dir):
+    folder = request.getfixturevalue(tables_dir)
+    ents = pq.read_table(f"{folder}/tracked_entities.parquet").to_pylist()
+
+    def state(e):
+        if e["entity_type"] == "Category":
+            return "Unchanged"
+        return "Added" if e["is_new"] else "Deleted" if e["is_deleted"] else "Modified" if e["is_changed"] else "Unchanged"
+
+    graphs = defaultdict(list)
+    for e in ents:
+        graphs[e["graph_id"]].append(e)
+    valid, roots = set(), {}
+    for g, es in graphs.items():
+        ids = [e["entity_id"] for e in es]
+        bad_q = any(e["entity_type"] == "OrderLine" and state(e) in ("Added", "Modified")
+                    and (e["quantity"] is None or not 1 <= e["quantity"] <= 100) for e in es)
+        if len(ids) == len(set(ids)) and not bad_q:
+            valid.add(g)
+            roots[g] = min((0 if e["is_root"] else 1, e["entity_id"]) for e in es)[1]
+    pending = defaultdict(list)
+    for g in valid:
+        for e in graphs[g]:
+            if e["entity_type"] == "OrderLine" and state(e) != "Unchanged":
+                pending[e["entity_id"]].append((g, state(e), e["quantity"]))
+    lines = {}
+    for r in pq.read_table(f"{folder}/order_lines.parquet").to_pylist():
+        lines.setdefault(r["line_id"], r)
+    for line_id, cs in pending.items():
+        if len({g for g, _, _ in cs}) != 1:
+            continue
+        g, st, q = cs[0]
+        if st == "Deleted":
+            lines.pop(line_id, None)
+        elif st == "Modified" and line_id in lines:
+            lines[line_id] = {**lines[line_id], "quantity": q}
+        elif st == "Added" and line_id not in lines:
+            lines[line_id] = {"order_id": roots[g], "line_id": line_id, "product_id": None, "quantity": q,
+                              "unit_price": None, "currency": None}
+    expected = {k: (v["order_id"], v["quantity"]) for k, v in lines.items()}
+    got = {r.line_id: (r.order_id, r.quantity) for r in changes.save_entity_graphs(spark, folder).collect()}
+    assert got == expected
