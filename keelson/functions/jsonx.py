@@ -1,30 +1,61 @@
-"""JSON payload checks built on Spark's parsers.
+"""JSON payload checks.
 
-``try_parse_json`` rejects invalid text *and* duplicate property names (at any depth), while
-``get_json_object(…, '$')`` accepts duplicates; comparing the two tells the cases apart without
-leaving the JVM.
+One strict parser decides whether a text is JSON and whether an object in it repeats a name. Fields are
+then read with Spark's variant functions.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keelson.functions.text import col_of
 
+INVALID, DUPLICATE = "invalid", "duplicate"
+
+
+def json_problem(text: str | None, ignore_case: bool = False) -> str | None:
+    """``invalid`` unless the whole text is one JSON value, ``duplicate`` if an object at any depth
+    repeats a name, else None. Texts nested too deeply to parse are invalid."""
+    repeated = False
+
+    def names(pairs: list[tuple]) -> None:
+        nonlocal repeated
+        seen = {k.lower() if ignore_case else k for k, _ in pairs}
+        repeated |= len(seen) < len(pairs)
+
+    def constant(name: str) -> None:
+        raise ValueError(name)
+
+    try:
+        json.loads(text or "", object_pairs_hook=names, parse_constant=constant, parse_int=str, parse_float=str)
+    except (ValueError, RecursionError):
+        return INVALID
+    return DUPLICATE if repeated else None
+
+
+def _problem(text: Column, ignore_case: bool = False) -> Column:
+    def check(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: json_problem(t, ignore_case))
+
+    return F.pandas_udf(check, StringType())(text)
+
 
 def parse_variant(c: str | Column) -> Column:
     return F.try_parse_json(col_of(c))
 
 
 def is_json_null_literal(c: str | Column) -> Column:
-    return F.trim(col_of(c)) == "null"
+    return F.btrim(col_of(c), F.lit(" \t\r\n")) == "null"
 
 
 def is_valid_json(c: str | Column) -> Column:
     """Parseable JSON, duplicates allowed."""
-    c = col_of(c)
-    return parse_variant(c).isNotNull() | F.get_json_object(c, "$").isNotNull() | is_json_null_literal(c)
+    return ~_problem(col_of(c)).eqNullSafe(INVALID)
 
 
 def starts_object(c: str | Column) -> Column:
@@ -34,9 +65,7 @@ def starts_object(c: str | Column) -> Column:
 
 def has_duplicate_names(c: str | Column, ignore_case: bool = False) -> Column:
     """A valid payload in which some object repeats a property name, at any depth."""
-    c = col_of(c)
-    probe = F.lower(c) if ignore_case else c
-    return is_valid_json(c) & parse_variant(probe).isNull()
+    return _problem(col_of(c), ignore_case).eqNullSafe(DUPLICATE)
 
 
 def typed_field(v: Column, name: str, spark_type: str, variant_type: str) -> Column:

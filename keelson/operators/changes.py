@@ -26,6 +26,17 @@ def entity_state() -> F.Column:
     )
 
 
+def key_state() -> F.Column:
+    """State for clients that send only keys and delete marks: Deleted first, then Modified with a key
+    and Added without one. Reference data is Unchanged."""
+    return (
+        F.when(F.col("entity_type").isin(*REFERENCE_TYPES), F.lit("Unchanged"))
+        .when(F.col("is_deleted"), F.lit("Deleted"))
+        .when(F.col("key_set"), F.lit("Modified"))
+        .otherwise(F.lit("Added"))
+    )
+
+
 def classify_changes(entities: DataFrame) -> DataFrame:
     return entities.select("graph_id", "entity_id", "entity_type", entity_state().alias("state"))
 
@@ -47,7 +58,7 @@ def graph_edges(entities: DataFrame) -> DataFrame:
     return refs.join(nodes, ["graph_id", "dst"], "left_semi").distinct()
 
 
-def track_graph(entities: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def track_graph(entities: DataFrame) -> DataFrame:
     """Breadth-first walk from each graph's root: every reachable entity once, with its depth and
     ``via``, the smallest entity id one level up with an edge to it. Reference entities are
     reached but not expanded; cycles end because visited entities are never revisited.
@@ -65,7 +76,7 @@ def track_graph(entities: DataFrame, max_depth: int = 10_000) -> DataFrame:
         "graph_id", "entity_id", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")).distinct().checkpoint()
     levels = [frontier]
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         seen = levels[0].select("graph_id", "entity_id")
         for level in levels[1:]:
@@ -88,24 +99,30 @@ def track_graph(entities: DataFrame, max_depth: int = 10_000) -> DataFrame:
     return result
 
 
-def save_entity_graphs(entities: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def save_entity_graphs(
+    entities: DataFrame, lines: DataFrame, state: F.Column | None = None, soft_delete: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Apply each valid graph's OrderLine changes to ``lines``; returns (next lines, rejected graphs).
 
     A graph is rejected when an Added or Modified line has a quantity outside 1..100
-    (``bad_quantity``) or an entity occurs twice in it (``duplicate_entity``). A line changed by
-    several valid graphs is left alone. Added lines are inserted under the graph's root order
-    unless the line already exists; Modified lines take the new quantity; Deleted lines go.
-    An entity absent from every graph is kept.
+    (``bad_quantity``), an Added line is stored already (``existing_key``) or an entity occurs twice in it
+    (``duplicate_entity``). A line changed by several valid graphs is left alone. Added lines are
+    inserted under the graph's root order; Modified lines take the new quantity; Deleted lines go. An
+    entity absent from every graph is kept. ``state`` replaces the flags' rule for entity states. With
+    ``soft_delete`` the result has a column ``deleted``, and Deleted lines stay with it set.
     """
-    e = entities.withColumn("state", entity_state())
+    stored = lines.select(F.col("line_id").alias("entity_id"), F.lit(True).alias("_stored")).distinct()
+    e = entities.withColumn("state", entity_state() if state is None else state).join(stored, "entity_id", "left")
     q = F.col("quantity")
     per_graph = e.groupBy("graph_id").agg(
         F.max(F.when((F.col("entity_type") == "OrderLine") & F.col("state").isin("Added", "Modified")
                      & (q.isNull() | (q < 1) | (q > 100)), 1).otherwise(0)).alias("_badq"),
         (F.count(F.lit(1)) > F.count_distinct("entity_id")).alias("_dup"),
+        F.max(F.when((F.col("entity_type") == "OrderLine") & (F.col("state") == "Added") & F.col("_stored"), 1).otherwise(0)).alias("_kept"),
         F.min_by("entity_id", F.struct(F.when(F.col("is_root"), 0).otherwise(1), F.col("entity_id"))).alias("_root"),
     )
-    reason = F.when(F.col("_dup"), F.lit("duplicate_entity")).when(F.col("_badq") == 1, F.lit("bad_quantity"))
+    reason = F.when(F.col("_dup"), F.lit("duplicate_entity")).when(F.col("_badq") == 1, F.lit("bad_quantity")).when(
+        F.col("_kept") == 1, F.lit("existing_key"))
     graphs = per_graph.withColumn("reason", reason)
     rejected = graphs.filter(F.col("reason").isNotNull()).select("graph_id", "reason")
     valid = graphs.filter(F.col("reason").isNull()).select("graph_id", F.col("_root").alias("root_id"))
@@ -120,14 +137,16 @@ def save_entity_graphs(entities: DataFrame, lines: DataFrame) -> tuple[DataFrame
     ).filter(F.col("_graphs") == 1).drop("_graphs")
     target = lines.dropDuplicates(["line_id"])
     j = target.join(single, "line_id", "left")
-    kept = j.filter(F.col("state").isNull() | (F.col("state") != "Deleted")).select(
+    gone = F.coalesce(F.col("state") == "Deleted", F.lit(False))
+    mark = [gone.alias("deleted")] if soft_delete else []
+    kept = (j if soft_delete else j.filter(~gone)).select(
         "order_id", "line_id", "product_id",
         F.when(F.col("state") == "Modified", F.col("new_quantity")).otherwise(F.col("quantity")).alias("quantity"),
-        "unit_price", "currency",
+        "unit_price", "currency", *mark,
     )
     inserts = single.filter(F.col("state") == "Added").join(target.select("line_id"), "line_id", "left_anti").select(
         F.col("root_id").alias("order_id"), "line_id", F.lit(None).cast("string").alias("product_id"),
         F.col("new_quantity").alias("quantity"), F.lit(None).cast("decimal(18,4)").alias("unit_price"),
-        F.lit(None).cast("string").alias("currency"),
+        F.lit(None).cast("string").alias("currency"), *([F.lit(False).alias("deleted")] if soft_delete else []),
     )
     return kept.unionByName(inserts), rejected

@@ -8,7 +8,6 @@ search results shuffle.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.digest import hex_bit_distance, sha256_hex
+from keelson.functions.markdown import fenced_blocks, find_spans, mask_spans, restore_spans
 from keelson.functions.paths import encode_path, folder_of, resolve_link
 from keelson.functions.text import trim_unicode
 
@@ -185,73 +185,23 @@ def rewrite_source_links(files: DataFrame, base_url: str) -> DataFrame:
 
 # --- code and math spans -----------------------------------------------------------------------
 
-# Fenced block: a line of 3+ backticks or tildes up to a later line with the same indent and fence.
-FENCE = r"(^|\n)([ \t]*)(`{3,}|~{3,})[^\n]*\n[\s\S]*?\n\2\3(?=\n|$)"
-# Inline code: a run of backticks up to the next equal run.
-CODE = r"(`+)([\s\S]*?)\1"
-# $$ block $$ or $ inline $ math, where a backslash before the opening $ escapes it.
-MATH = r"(^|[^\\])\$\$([\s\S]*?)\$\$|(^|[^\\])\$([^\n$]+?)\$"
-# Placeholders use private-use characters that Markdown notes do not contain.
-OPEN, CLOSE = "\ue000", "\ue001"
-MASK = OPEN + r"(\d+)" + CLOSE
-
-_SPAN_SCHEMA = "path string, spans array<struct<kind:string,content:string>>, masked string"
-
-
-def _spans(text: str) -> tuple[list[tuple[str, str]], str]:
-    """Spans of one note in text order and the note with each span replaced by its ordinal.
-
-    Three passes, each over the text left by the previous one: fences, then inline code, then
-    math, so math inside code is not math. Inner placeholders are resolved in span contents.
-    """
-    tables: dict[str, list[str]] = {"F": [], "C": [], "M": []}
-    inner = re.compile(OPEN + r"([FCM])(\d+)" + CLOSE)
-
-    def resolve(s: str) -> str:
-        return inner.sub(lambda m: resolve(tables[m.group(1)][int(m.group(2))]), s)
-
-    def ph(kind: str, content: str) -> str:
-        tables[kind].append(content)
-        return f"{OPEN}{kind}{len(tables[kind]) - 1}{CLOSE}"
-
-    t = _FENCE_RE.sub(lambda m: m.group(1) + ph("F", m.group(0)[len(m.group(1)):]), text)
-    t = _CODE_RE.sub(lambda m: ph("C", m.group(0)), t)
-
-    def math(m: re.Match) -> str:
-        prefix = m.group(1) if m.group(2) is not None else m.group(3)
-        return prefix + ph("M", m.group(0)[len(prefix):])
-
-    t = _MATH_RE.sub(math, t)
-    spans: list[tuple[str, str]] = []
-
-    def top(m: re.Match) -> str:
-        content = resolve(tables[m.group(1)][int(m.group(2))])
-        kind = {"F": "fence", "C": "code"}.get(m.group(1)) or ("block_math" if content.startswith("$$") else "inline_math")
-        spans.append((kind, content))
-        return f"{OPEN}{len(spans)}{CLOSE}"
-
-    masked = inner.sub(top, t)
-    return spans, masked
-
-
-_FENCE_RE = re.compile(FENCE.replace("$)", r"\Z)"))
-_CODE_RE = re.compile(CODE)
-_MATH_RE = re.compile(MATH)
+_SPAN_SCHEMA = "path string, spans array<struct<kind:string,content:string>>, masked string, restored_ok boolean"
 
 
 def _span_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        spans, masked = [], []
-        for text in pdf["text"]:
-            s, m = _spans(text or "")
-            spans.append([{"kind": k, "content": c} for k, c in s])
-            masked.append(m)
-        yield pd.DataFrame({"path": pdf["path"], "spans": spans, "masked": masked})
+        rows = []
+        for path, text in zip(pdf["path"], pdf["text"], strict=True):
+            found = find_spans(text)
+            contents = [text[a:b] for a, b, _ in found]
+            masked, mark = mask_spans(text, found)
+            spans = [{"kind": kind, "content": c} for (_, _, kind), c in zip(found, contents, strict=True)]
+            rows.append((path, spans, masked, restore_spans(masked, mark, contents) == text))
+        yield pd.DataFrame(rows, columns=["path", "spans", "masked", "restored_ok"])
 
 
 def note_spans(files: DataFrame) -> DataFrame:
-    """``(path, spans, masked)`` per note. The staged pattern passes with numbered placeholders are
-    sequential string rewriting inside one note, run as a per-row helper over Arrow batches."""
+    """``(path, spans, masked, restored_ok)`` per note, scanned by a per-row helper over Arrow batches."""
     return notes(files).mapInPandas(_span_batches, _SPAN_SCHEMA)
 
 
@@ -264,41 +214,46 @@ def extract_code_math(files: DataFrame) -> DataFrame:
 
 def mask_and_restore(files: DataFrame) -> DataFrame:
     """Replace every span by a numbered placeholder, then put the spans back; ``restored_ok`` checks
-    the round trip (rebuilt in Spark from the masked text) and ``masked`` is what text cleaning
-    would see."""
-    spans = note_spans(files)
-    n = notes(files).join(spans, "path")
-    restored = interleave(F.split(F.col("masked"), MASK, -1), F.transform("spans", lambda sp: sp["content"]))
-    return n.select(
-        "path", F.size("spans").cast("int").alias("spans"), "masked",
-        (F.coalesce(restored == F.col("text"), F.lit(False)) & ~F.col("text").contains(OPEN)).alias("restored_ok"))
+    the round trip and ``masked`` is what text cleaning would see."""
+    return note_spans(files).select("path", F.size("spans").cast("int").alias("spans"), "masked", "restored_ok")
+
+
+def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for path, text in zip(pdf["path"], pdf["text"], strict=True):
+            blocks, lines, at, n = fenced_blocks(text), [], 0, 0
+            for line in text.split("\n"):
+                while n < len(blocks) and blocks[n][1] < at:
+                    n += 1
+                lines.append({"line": line, "fenced": n < len(blocks) and blocks[n][0] <= at})
+                at += len(line) + 1
+            rows.append((path, lines))
+        yield pd.DataFrame(rows, columns=["path", "lines"])
+
+
+def note_lines(files: DataFrame) -> DataFrame:
+    """``(path, lines)`` per note; each line says whether it belongs to a fenced block."""
+    return notes(files).mapInPandas(_line_batches, "path string, lines array<struct<line:string,fenced:boolean>>")
 
 
 # --- sections, search and page order -----------------------------------------------------------
 
 HEADING = r"^(#{1,6}) (.*)$"
-GUARD = "\ue002"
 
 
 def split_sections(files: DataFrame, depth: int = 3) -> DataFrame:
     """Headings up to ``depth`` outside fenced code, each with the text up to the next such heading."""
-    n = notes(files)
-    fg = F.regexp_extract_all("text", F.lit(FENCE), 1)
-    fm = F.regexp_extract_all("text", F.lit(FENCE), 0)
-    guarded_fences = F.zip_with(fm, fg, lambda m, g: F.concat(
-        g, F.lit(GUARD), F.replace(F.substring(m, F.length(g) + 1, 1 << 30), F.lit("\n"), F.lit("\n" + GUARD))))
-    guarded = interleave(F.split("text", FENCE, -1), guarded_fences)
-    lines = n.select("path", F.posexplode(F.split(guarded, "\n", -1)).alias("pos", "line"))
+    lines = note_lines(files).select("path", F.posexplode("lines").alias("pos", "l")).select("path", "pos", "l.*")
     level = F.length(F.regexp_extract("line", HEADING, 1))
-    lines = lines.withColumn("_lvl", F.when(F.col("line").rlike(HEADING), level).otherwise(0))
+    lines = lines.withColumn("_lvl", F.when(F.col("line").rlike(HEADING) & ~F.col("fenced"), level).otherwise(0))
     lines = lines.withColumn("_head", (F.col("_lvl") >= 1) & (F.col("_lvl") <= depth))
     w = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.withColumn("ordinal", F.sum(F.col("_head").cast("int")).over(w)).filter(F.col("ordinal") > 0)
-    clean = F.replace(F.col("line"), F.lit(GUARD), F.lit(""))
     grouped = lines.groupBy("path", "ordinal").agg(
         F.max(F.when(F.col("_head"), F.col("_lvl"))).alias("level"),
         F.max(F.when(F.col("_head"), trim_unicode(F.regexp_extract("line", HEADING, 2)))).alias("title"),
-        F.array_sort(F.collect_list(F.when(~F.col("_head"), F.struct("pos", clean.alias("l"))))).alias("_body"),
+        F.array_sort(F.collect_list(F.when(~F.col("_head"), F.struct("pos", F.col("line").alias("l"))))).alias("_body"),
     )
     text = F.regexp_replace(F.array_join(F.transform("_body", lambda x: x["l"]), "\n"), "\n+$", "")
     return grouped.select("path", F.col("ordinal").cast("int"), F.col("level").cast("int"), "title", text.alias("text"))
@@ -323,11 +278,12 @@ def search_corpus(files: DataFrame, queries: dict[str, str], k: int = 10) -> Dat
     Queries are a handful of literals, so each becomes one expression over every note and a
     distributed top-k (``orderBy().limit()``), which keeps only k rows per task.
     """
-    n = notes(files).select(
+    titles = F.filter("lines", lambda x: ~x["fenced"] & F.startswith(x["line"], F.lit("# ")))
+    n = note_lines(files).select(
         "path",
-        tokens_of(F.col("text")).alias("_body"),
-        tokens_of(F.regexp_extract(F.regexp_replace("text", FENCE, "$1"), r"(?m)^# (.*)$", 1)).alias("_title"),
-    ).cache()
+        tokens_of(F.array_join(F.transform("lines", lambda x: x["line"]), "\n")).alias("_body"),
+        tokens_of(F.coalesce(F.substring(F.get(titles, 0)["line"], 3, 1 << 30), F.lit(""))).alias("_title"),
+    )
     results = None
     for qid, q in queries.items():
         score = F.lit(0)

@@ -31,7 +31,7 @@ def dedup_events(messages: DataFrame, key: str = "event_id", order_by: str = "re
     return messages.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def ingest_json_strict(messages: DataFrame) -> DataFrame:
+def ingest_json_strict(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed profile columns, or a quarantine reason: ``invalid_json``, ``not_object``, ``duplicate_key``.
 
     Property names match exactly; a field of the wrong type is null.
@@ -59,6 +59,7 @@ def ingest_json_strict(messages: DataFrame) -> DataFrame:
         *[F.when(ok, e).alias(n) for n, e in fields.items()],
         F.when(ok, F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
         "reason",
+        *keep,
     )
 
 

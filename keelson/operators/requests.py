@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from keelson.operators.lookups import sized_broadcast
 from keelson.operators.sequence import global_row_number, range_cuts, segmented_scan
 
-# Routes are turned into one CASE expression when there are at most this many; beyond it they
-# are matched with an equi-join on generated path prefixes.
-ROUTES_INLINE_LIMIT = 2000
-
-
 def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
@@ -35,29 +30,22 @@ def _forwarded(path: Column, prefix: Column, upstream: Column) -> Column:
 
 
 def route(requests: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add ``prefix``, ``upstream`` and ``forwarded_path`` by longest case-sensitive prefix match."""
-    n_routes = routes.count()
+    """Add ``prefix``, ``upstream`` and ``forwarded_path`` by longest case-sensitive prefix match.
+
+    A path is cut to each length that some prefix has, and the longest cut that is a known prefix is
+    joined with the route table. The plan has the same depth for any number of routes and works on
+    streams. Only the prefixes, which are configuration, are read while the query is built. Of routes
+    with equal prefixes the alphabetically first upstream counts.
+    """
+    table = routes.groupBy("prefix").agg(F.min("upstream").alias("upstream"))
+    prefixes = [r.prefix for r in table.select("prefix").collect() if r.prefix is not None]
     path = F.col("path")
-    if n_routes <= ROUTES_INLINE_LIMIT:
-        rows = sorted(routes.select("prefix", "upstream").collect(), key=lambda r: (-len(r.prefix), r.prefix))
-        chosen = F.lit(None).cast("struct<prefix:string,upstream:string>")
-        for r in reversed(rows):
-            chosen = F.when(F.startswith(path, F.lit(r.prefix)),
-                            F.struct(F.lit(r.prefix).alias("prefix"), F.lit(r.upstream).alias("upstream"))
-                            ).otherwise(chosen)
-        matched = requests.withColumn("_route", chosen).withColumns(
-            {"prefix": F.col("_route.prefix"), "upstream": F.col("_route.upstream")}).drop("_route")
-    else:
-        lengths = sorted({r[0] for r in routes.select(F.length("prefix")).distinct().collect()})
-        cand = requests.select("request_id", F.explode(F.array(*[
-            F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths])).alias("prefix"))
-        best = cand.join(routes, "prefix").groupBy("request_id").agg(
-            F.max_by(F.struct("prefix", "upstream"), F.length("prefix")).alias("_route"))
-        matched = requests.join(best, "request_id", "left").withColumns(
-            {"prefix": F.col("_route.prefix"), "upstream": F.col("_route.upstream")}).drop("_route")
-    return matched.withColumn(
-        "forwarded_path", F.when(F.col("prefix").isNotNull(), _forwarded(path, F.col("prefix"), F.col("upstream")))
-    )
+    lengths = sorted({len(p) for p in prefixes}, reverse=True)
+    cuts = F.array(*[F.substring(path, 1, n) for n in lengths]).cast("array<string>")
+    matched = requests.withColumn("prefix", F.get(F.filter(cuts, lambda c: c.isin(prefixes)), 0)).join(
+        table, "prefix", "left")
+    forwarded = F.when(F.col("prefix").isNotNull(), _forwarded(path, F.col("prefix"), F.col("upstream")))
+    return matched.select(*requests.columns, "prefix", "upstream", forwarded.alias("forwarded_path"))
 
 
 def route_requests(log: DataFrame, routes: DataFrame) -> DataFrame:
@@ -105,12 +93,13 @@ def running_counter(log: DataFrame, reset_path: str = RESET_PATH) -> DataFrame:
 def split_request_query(log: DataFrame) -> DataFrame:
     """Zero-based index of the first '?' or ';' (or -1), the path before it and the text after it."""
     r = distinct_requests(log.filter(F.col("path").isNotNull()).select("request_id", "path"))
-    idx = F.regexp_instr(F.col("path"), F.lit("[?;]")) - 1
+    base = F.regexp_extract("path", r"^([^?;]*)", 1)
+    found = F.length(base) < F.length("path")
     return r.select(
         "request_id",
-        idx.cast("int").alias("sep_index"),
-        F.when(idx >= 0, F.substring("path", 1, idx)).otherwise(F.col("path")).alias("base"),
-        F.when(idx >= 0, F.expr("substring(path, regexp_instr(path, '[?;]') + 1)")).alias("params"),
+        F.when(found, F.length(base)).otherwise(-1).alias("sep_index"),
+        base.alias("base"),
+        F.when(found, F.substring("path", F.length(base) + 2, 1 << 30)).alias("params"),
     )
 
 

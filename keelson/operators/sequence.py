@@ -12,21 +12,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def range_cuts(df: DataFrame, key: Column, ranges: int = 64, error: float = 0.001) -> list[float]:
-    """Approximate quantile boundaries of ``key`` (one small driver-side list of ``ranges - 1`` values)."""
+def range_count(df: DataFrame) -> int:
+    """Ranges to cut into: as many as the session's shuffle partitions, which are sized to the data."""
+    return max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def range_cuts(df: DataFrame, key: Column, ranges: int | None = None, error: float | None = None) -> list[float]:
+    """Approximate quantile boundaries of ``key``, one fewer than ``ranges``."""
+    ranges = ranges or range_count(df)
     probs = [i / ranges for i in range(1, ranges)]
+    error = error or min(0.001, 0.1 / ranges)
     return sorted(set(df.select(key.cast("double").alias("_k")).approxQuantile("_k", probs, error)))
 
 
 def range_bucket(key: Column, cuts: list[float]) -> Column:
-    bucket = F.lit(0)
-    for i, b in enumerate(cuts):
-        bucket = F.when(key.cast("double") >= F.lit(b), F.lit(i + 1)).otherwise(bucket)
-    return bucket
+    """Number of boundaries at or below ``key``, by bisection, so that many ranges nest only a few levels."""
+    value = key.cast("double")
+
+    def side(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value >= F.lit(cuts[middle]), side(middle + 1, high)).otherwise(side(low, middle))
+
+    return side(0, len(cuts))
 
 
 def global_row_number(df: DataFrame, key: Column, order_cols: list[Column | str], start: int = 1,
-                      ranges: int = 64, name: str = "row_number") -> DataFrame:
+                      ranges: int | None = None, name: str = "row_number") -> DataFrame:
     """Add ``name`` = ``start``, ``start + 1``, … in the order of ``order_cols``, whose first element
     must sort the same way as ``key`` (a numeric expression)."""
     cuts = range_cuts(df, key, ranges)
@@ -44,7 +57,7 @@ def global_row_number(df: DataFrame, key: Column, order_cols: list[Column | str]
 
 def segmented_scan(df: DataFrame, partition: list[str], order_cols: list[Column | str], key: Column,
                    sums: dict[str, Column] | None = None, maxes_before: dict[str, Column] | None = None,
-                   ranges: int = 64, cuts: list[float] | None = None) -> DataFrame:
+                   ranges: int | None = None, cuts: list[float] | None = None) -> DataFrame:
     """Running aggregates per ``partition`` in ``order_cols`` order that stay parallel when one
     partition value holds a large share of the rows.
 

@@ -194,8 +194,9 @@ def gross_prices(lines: DataFrame, rate: Decimal | str | float) -> DataFrame:
     if not Decimal(0) <= rate <= Decimal(1):
         raise ValueError(f"tax rate {rate} is outside 0 to 1")
     factor = F.lit(Decimal(1) + rate)
+    digits = max(2, -rate.as_tuple().exponent)
     return lines.filter(F.col("unit_price").isNotNull()).dropDuplicates(["line_id"]).select(
-        "line_id", "unit_price", (F.col("unit_price") * factor).cast("decimal(24,6)").alias("gross")
+        "line_id", "unit_price", (F.col("unit_price") * factor).cast(f"decimal({22 + digits},{4 + digits})").alias("gross")
     )
 
 

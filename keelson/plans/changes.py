@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import changes as ops
+from keelson.plans.outputs import store
 from keelson.sources import read_table
 
 
@@ -25,8 +26,16 @@ def track_graph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def save_entity_graphs(spark: SparkSession, base: str) -> DataFrame:
-    lines, _ = ops.save_entity_graphs(_entities(spark, base), read_table(spark, base, "order_lines"))
-    return lines
+    """The next version of the order lines; rejected graphs are written beside it with their reason."""
+    lines, rejected = ops.save_entity_graphs(_entities(spark, base), read_table(spark, base, "order_lines"))
+    return store("save_entity_graphs", lines=lines, rejected=rejected)["lines"]
+
+
+def save_keyed_graphs(spark: SparkSession, base: str) -> DataFrame:
+    """As :func:`save_entity_graphs` for clients that send keys and delete marks; deleted lines stay, marked."""
+    lines, rejected = ops.save_entity_graphs(
+        _entities(spark, base), read_table(spark, base, "order_lines"), ops.key_state(), soft_delete=True)
+    return store("save_keyed_graphs", lines=lines, rejected=rejected)["lines"]
 
 
 def rejected_entity_graphs(spark: SparkSession, base: str) -> DataFrame:

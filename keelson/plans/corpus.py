@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import corpus as ops
+from keelson.plans.outputs import store
 from keelson.sources import read_table
 
 CODE_BROWSER = "https://code.example.test/blob/main/"
@@ -16,7 +17,7 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, base: str) -> DataFrame:
-    return ops.file_manifest(_files(spark, base))
+    return store("file_manifest", manifest=ops.file_manifest(_files(spark, base)))["manifest"]
 
 
 def verify_manifest(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import messages as ops
+from keelson.plans.outputs import store
+from keelson.session import run_folder
+from keelson.sinks import publish_outbox
 from keelson.sources import read_table
 
 # Signing key of the inbox messages (UTF-8 text) and the clock used to judge stuck outbox events.
@@ -21,7 +24,10 @@ def _outbox(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_json_strict(spark: SparkSession, base: str) -> DataFrame:
-    return ops.ingest_json_strict(_inbox(spark, base))
+    """Typed profiles; quarantined payloads are written beside them with their reason."""
+    rows = ops.ingest_json_strict(_inbox(spark, base), keep=("body",))
+    bad = rows.filter("reason is not null").select("event_id", "received_at", "reason", "body")
+    return store("ingest_json_strict", profiles=rows.drop("body"), quarantine=bad)["profiles"]
 
 
 def ingest_json_populate(spark: SparkSession, base: str) -> DataFrame:
@@ -29,7 +35,9 @@ def ingest_json_populate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_int_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return ops.ingest_int_pairs(_inbox(spark, base)).drop("text")
+    """Stock-count lines; rejected ones are written beside them with their text."""
+    rows = ops.ingest_int_pairs(_inbox(spark, base))
+    return store("ingest_int_pairs", lines=rows.drop("text"), quarantine=rows.filter("not ok"))["lines"]
 
 
 def fingerprint_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +73,9 @@ def terminal_sagas(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outbox_relay(spark: SparkSession, base: str) -> DataFrame:
-    return ops.outbox_relay(_outbox(spark, base))
+    """Messages published by this run; their sent times are recorded."""
+    messages, root = ops.outbox_relay(_outbox(spark, base)), run_folder(spark, "outbox_relay")
+    return publish_outbox(messages, f"{root}/published", f"{root}/sent", OUTBOX_AS_OF).select(messages.columns)
 
 
 def expired_outbox_events(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from keelson.operators import messages as msg
 from keelson.operators import orders as ops
 from keelson.operators.lookups import left_join_default
+from keelson.plans.outputs import store
 from keelson.plans.sql_common import currency as _cur
 from keelson.plans.sql_common import trimmed as _trim
+from keelson.session import run_folder
 from keelson.sources import read_table
 
 LATEST = "2026-07-01"
@@ -58,7 +60,10 @@ def order_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_order_documents(spark: SparkSession, base: str) -> DataFrame:
-    return ops.order_documents(latest_orders(spark, base))
+    """One document per order, also written as JSON-lines files."""
+    docs = store("order_documents", documents=ops.order_documents(latest_orders(spark, base)))["documents"]
+    ops.write_documents(docs, f"{run_folder(spark, 'order_documents')}/json")
+    return docs
 
 
 ORDER_TOTALS_SQL = f"""

@@ -61,7 +61,7 @@ def request_replay_tail(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedup_inbox(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_dedup_inbox")
     jobs.dedup_inbox(read_stream(spark, base, "inbox_messages"), out, ckpt)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def stream_replay_guard(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from keelson.operators import messages as msg
 from keelson.operators import tables as ops
 from keelson.plans.orders import LATEST, PREVIOUS, latest_orders
+from keelson.plans.outputs import store
 from keelson.session import run_folder
+from keelson.sinks import append_audit
 from keelson.sources import read_table
 from keelson.sources.tables import SCHEMAS
 
@@ -28,13 +30,17 @@ def diff_order_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_changes(spark: SparkSession, base: str) -> DataFrame:
-    return ops.audit_lines(diff_order_snapshots(spark, base), "sales_orders")
+    """Audit lines of the snapshot changes, as appended to the audit table."""
+    lines = ops.audit_lines(diff_order_snapshots(spark, base), "sales_orders")
+    path = f"{run_folder(spark, 'audit')}/lines"
+    append_audit(lines, path, run_id=LATEST)
+    return spark.read.parquet(path).select(lines.columns)
 
 
 def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
     latest = latest_orders(spark, base)
-    _, lines = ops.cascade_delete(latest, _lines(spark, base), F.col("status") == "Cancelled")
-    return lines
+    orders, lines = ops.cascade_delete(latest, _lines(spark, base), F.col("status") == "Cancelled")
+    return store("cascade_delete", orders=orders, lines=lines)["lines"]
 
 
 def delete_where(spark: SparkSession, base: str) -> DataFrame:
@@ -46,7 +52,7 @@ def update_where(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, base: str) -> DataFrame:
-    return ops.evolve_orders(_orders(spark, base))
+    return store("evolve_schema", orders=ops.evolve_orders(_orders(spark, base)))["orders"]
 
 
 def check_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -70,7 +76,9 @@ def assign_serial(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_order_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    return ops.upsert(latest_orders(spark, base, PREVIOUS), latest_orders(spark, base, LATEST))
+    """The merged orders; the counts of inserted, updated and kept rows are written beside them."""
+    target, source = latest_orders(spark, base, PREVIOUS), latest_orders(spark, base, LATEST)
+    return store("merge_order_snapshot", orders=ops.upsert(target, source), counts=ops.upsert_counts(target, source))["orders"]
 
 
 def classify_quantity(spark: SparkSession, base: str) -> DataFrame:
@@ -113,8 +121,9 @@ def status_change_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_versioned_status(spark: SparkSession, base: str) -> DataFrame:
-    outcomes, _ = ops.apply_versioned(latest_orders(spark, base), status_change_requests(spark, base))
-    return outcomes
+    """Outcome of each request; the updated orders are written beside it."""
+    outcomes, updated = ops.apply_versioned(latest_orders(spark, base), status_change_requests(spark, base))
+    return store("apply_versioned_status", outcomes=outcomes, orders=updated)["outcomes"]
 
 
 def updated_orders_after_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -159,7 +168,18 @@ ORDERS_DDL = SCHEMAS["sales_orders"]
 LINES_DDL = SCHEMAS["order_lines"]
 
 
-def load_order_tables(spark: SparkSession, base: str, location: str | None = None, day: str = LATEST) -> DataFrame:
+def load_order_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Current orders after a load into a namespace of their own, which is gone afterwards; the
+    description of its tables is written beside them."""
+    root = run_folder(spark, "order_namespace")
+    try:
+        current = create_order_tables(spark, base, root)
+        return store("load_order_tables", orders=current, description=describe_order_tables(spark, root))["orders"]
+    finally:
+        drop_order_namespace(spark, root)
+
+
+def create_order_tables(spark: SparkSession, base: str, location: str | None = None, day: str = LATEST) -> DataFrame:
     """Create an order namespace with declared tables (``channel`` defaults to 'web'), load both
     snapshots twice around a truncate, and return the ``current_orders`` view.
 
@@ -198,7 +218,7 @@ def describe_order_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_order_namespace(spark: SparkSession, root: str) -> None:
-    """Drop the view and the namespace (with its tables) that :func:`load_order_tables` created."""
+    """Drop the view and the namespace (with its tables) that :func:`create_order_tables` created."""
     spark.sql("DROP VIEW IF EXISTS current_orders")
     spark.sql(f"DROP DATABASE IF EXISTS {order_namespace(root)} CASCADE")
 

@@ -8,7 +8,8 @@ callers pick a location on storage the cluster shares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,22 +22,40 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         df.write.mode("errorifexists").parquet(path)
 
 
-def write_ingested_commands(ingested: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Valid commands partitioned by issue date; commands with a reason to the quarantine table."""
-    dated = ingested.withColumn("issue_date", F.to_date("issued_at"))
-    write_table(dated.filter(F.col("reason").isNull()).drop("reason"), valid_path, ["issue_date"])
-    write_table(dated.filter(F.col("reason").isNotNull()), quarantine_path, ["issue_date"])
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that may not have been written yet. Only a missing path counts as empty; any other fault
+    is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_ingested_commands(ingested: DataFrame, valid_path: str, quarantine_path: str, batch: str) -> None:
+    """Valid commands by arrival batch and issue date; commands with a reason to the quarantine table.
+
+    Writing a batch again replaces what it wrote before and leaves other batches alone.
+    """
+    dated = ingested.withColumns({"batch": F.lit(batch), "issue_date": F.to_date("issued_at")})
+    write_table(dated.filter(F.col("reason").isNull()).drop("reason"), valid_path, ["batch", "issue_date"])
+    write_table(dated.filter(F.col("reason").isNotNull()), quarantine_path, ["batch", "issue_date"])
+
 
+def write_state_and_events(state: DataFrame, events: DataFrame, path: str, run_id: str) -> None:
+    """Order state and its outbox events in one write (one job commit), by run and kind.
 
-def write_state_and_events(state: DataFrame, events: DataFrame, path: str) -> None:
-    """Order state and its outbox events in one write (one job commit), partitioned by kind."""
+    Runs append; writing a run again replaces its rows only. The current state is that of the latest
+    run, the outbox holds the events of all runs.
+    """
     s = state.select(F.lit("order_state").alias("kind"), F.col("order_id"),
                      F.struct(*state.columns).alias("order_state"),
                      F.lit(None).cast(events.select(F.struct(*events.columns)).schema[0].dataType).alias("event"))
     e = events.select(F.lit("outbox").alias("kind"), F.col("order_id"),
                       F.lit(None).cast(state.select(F.struct(*state.columns)).schema[0].dataType).alias("order_state"),
                       F.struct(*events.columns).alias("event"))
-    write_table(s.unionByName(e), path, ["kind"])
+    write_table(s.unionByName(e).withColumn("run_id", F.lit(run_id)), path, ["run_id", "kind"])
 
 
 def append_audit(lines: DataFrame, path: str, run_id: str) -> None:
@@ -45,20 +64,21 @@ def append_audit(lines: DataFrame, path: str, run_id: str) -> None:
 
 
 def publish_outbox(messages: DataFrame, published_path: str, sent_path: str, sent_at: str) -> DataFrame:
-    """Publish relay messages not yet published (keyed by ``message_id``) and record their sent time.
+    """Publish relay messages not yet published (keyed by ``message_id``) and record their sent times.
 
-    A rerun after a partial failure skips messages already in ``published_path``.
-    Returns the newly published messages.
+    A rerun skips what is published, and records the sent time of every published message that has none
+    yet, so a stop between the two writes loses and repeats nothing. Returns the messages published
+    with this time.
     """
     spark = messages.sparkSession
-    try:
-        done = spark.read.parquet(published_path).select("message_id")
-        fresh = messages.join(done, "message_id", "left_anti")
-    except Exception:  # nothing published yet
-        fresh = messages
-    batch = fresh.withColumn("published_at", F.lit(sent_at).cast("timestamp"))
-    batch.write.mode("append").parquet(published_path)
-    sent = spark.read.parquet(published_path).filter(F.col("published_at") == F.lit(sent_at).cast("timestamp")).select(
-        F.col("message_id").alias("event_id"), F.col("published_at").alias("sent_at"))
+    table = messages.withColumn("published_at", F.lit(sent_at).cast("timestamp"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
+    sent_kinds = "event_id string, sent_at timestamp"
+    before = read_if_present(spark, published_path, kinds).select("message_id")
+    fresh = table.join(before, "message_id", "left_anti").select(table.columns)
+    fresh.write.mode("append").parquet(published_path)
+    published = spark.read.schema(kinds).parquet(published_path)
+    sent = published.select(F.col("message_id").alias("event_id"), F.col("published_at").alias("sent_at")).join(
+        read_if_present(spark, sent_path, sent_kinds).select("event_id"), "event_id", "left_anti")
     sent.write.mode("append").parquet(sent_path)
-    return spark.read.parquet(published_path).filter(F.col("published_at") == F.lit(sent_at).cast("timestamp"))
+    return published.filter(F.col("published_at") == F.lit(sent_at).cast("timestamp"))

@@ -14,7 +14,7 @@ from keelson.functions.rules import first_failure, status_of
 from keelson.operators import commands as cmd_ops
 from keelson.operators import messages as msg_ops
 from keelson.operators import requests as req_ops
-
+from keelson.sinks import read_if_present
 
 
 def run_available(writer, checkpoint: str) -> StreamingQuery:
@@ -32,8 +32,14 @@ def watermark_of(q: StreamingQuery) -> str | None:
 
 # --- access log ----------------------------------------------------------------------------------
 
-def distinct_log(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop repeated log lines; state is bounded by the watermark on ``ts``."""
+def distinct_log(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop repeated log lines.
+
+    Without a ``delay`` no row is ever too late; the state then keeps every request id. With one, the
+    state is bounded by the watermark, and rows further behind are dropped.
+    """
+    if delay is None:
+        return stream.dropDuplicates(["request_id"])
     return stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["request_id"])
 
 
@@ -71,10 +77,20 @@ def route_tail(stream: DataFrame, routes: DataFrame, out: str, checkpoint: str)
 
 # --- inbox ---------------------------------------------------------------------------------------
 
-def dedup_inbox(stream: DataFrame, out: str, checkpoint: str, horizon: str = "1 day") -> StreamingQuery:
-    """Idempotent consumer: each event id passes once; redeliveries within ``horizon`` are dropped."""
-    first = stream.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
-    return run_available(first.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+def dedup_inbox(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Idempotent consumer: each event id passes once, and of copies in one trigger the earliest.
+
+    Accepted messages are written under their batch id, so a retried batch replaces its own output.
+    Later batches drop ids that an earlier batch accepted; only the id column is read for that.
+    """
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        known = read_if_present(batch.sparkSession, out, kinds + ", batch_id bigint").filter(F.col("batch_id") != batch_id)
+        first = msg_ops.dedup_events(batch).join(known.select("event_id"), "event_id", "left_anti")
+        first.select(batch.columns).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return run_available(stream.writeStream.foreachBatch(accept), checkpoint)
 
 
 def replay_guard(stream: DataFrame, key: bytes, out: str, checkpoint: str, max_age_minutes: int = 15) -> StreamingQuery:
@@ -120,21 +136,23 @@ _SAGA_OUT = "order_id string, submitted_at timestamp, status string, outcome_at
 _SAGA_STATE = "sub_at timestamp, outs_at array<timestamp>, outs_failed array<boolean>"
 
 
+def _close_saga(order_id: str, saga: tuple, timeout_ms: int) -> Iterator[pd.DataFrame]:
+    """Final status of a submission from the outcomes seen within its time."""
+    sub_at, outs_at, outs_failed = saga
+    if sub_at is None:
+        return
+    sub = pd.Timestamp(sub_at)
+    end = sub + pd.Timedelta(milliseconds=timeout_ms)
+    hits = sorted((pd.Timestamp(t), not f) for t, f in zip(outs_at or [], outs_failed or []) if sub <= pd.Timestamp(t) <= end)
+    at, status = (hits[0][0], "completed" if hits[0][1] else "compensate") if hits else (pd.NaT, "timed_out")
+    yield pd.DataFrame({"order_id": [order_id], "submitted_at": [sub], "status": [status], "outcome_at": [at]})
+
+
 def _saga_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
-        sub_at, outs_at, outs_failed = state.get
+        saga = state.get
         state.remove()
-        if sub_at is None:
-            return
-        sub = pd.Timestamp(sub_at)
-        end = sub + pd.Timedelta(milliseconds=timeout_ms)
-        hits = sorted((pd.Timestamp(t), not f) for t, f in zip(outs_at or [], outs_failed or []) if sub <= pd.Timestamp(t) <= end)
-        if hits:
-            at, reserved = hits[0]
-            yield pd.DataFrame({"order_id": [key[0]], "submitted_at": [sub], "status": ["completed" if reserved else "compensate"],
-                                "outcome_at": [at]})
-        else:
-            yield pd.DataFrame({"order_id": [key[0]], "submitted_at": [sub], "status": ["timed_out"], "outcome_at": [pd.NaT]})
+        yield from _close_saga(key[0], saga, timeout_ms)
         return
     sub_at, outs_at, outs_failed = state.get if state.exists else (None, [], [])
     outs_at, outs_failed = list(outs_at or []), list(outs_failed or [])
@@ -145,12 +163,20 @@ def _saga_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
             else:
                 outs_at.append(at)
                 outs_failed.append(et == msg_ops.FAILED)
-    state.update((sub_at, outs_at, outs_failed))
+    if sub_at is None and not outs_at:
+        return
     if sub_at is not None:
-        state.setTimeoutTimestamp(int(pd.Timestamp(sub_at).timestamp() * 1000) + timeout_ms)
-    elif outs_at:
-        state.setTimeoutTimestamp(int(max(pd.Timestamp(t) for t in outs_at).timestamp() * 1000))
-    # Nothing is emitted until the watermark passes the saga's deadline.
+        deadline = int(pd.Timestamp(sub_at).timestamp() * 1000) + timeout_ms
+    else:
+        deadline = int(max(pd.Timestamp(t) for t in outs_at).timestamp() * 1000)
+    if deadline <= state.getCurrentWatermarkMs():
+        # The watermark is past the deadline already: nothing more can change this saga.
+        if state.exists:
+            state.remove()
+        yield from _close_saga(key[0], (sub_at, outs_at, outs_failed), timeout_ms)
+        return
+    state.update((sub_at, outs_at, outs_failed))
+    state.setTimeoutTimestamp(deadline)
 
 
 def saga_status(stream: DataFrame, out: str, checkpoint: str, timeout_minutes: int = 60,
@@ -218,11 +244,8 @@ def relay_outbox(stream: DataFrame, published: str, sent: str, checkpoint: str)
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         messages = msg_ops.outbox_relay(batch)
-        try:
-            done = spark.read.parquet(published).filter(F.col("batch_id") != batch_id).select("message_id")
-            messages = messages.join(done, "message_id", "left_anti")
-        except Exception:  # nothing published yet
-            pass
+        done = read_if_present(spark, published, "message_id string, batch_id bigint").filter(F.col("batch_id") != batch_id)
+        messages = messages.join(done, "message_id", "left_anti")
         stamped = messages.dropDuplicates(["message_id"]).withColumn("sent_at", F.current_timestamp())
         stamped.write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
         spark.read.parquet(f"{published}/batch_id={batch_id}").select(

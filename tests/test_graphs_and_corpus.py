@@ -224,23 +224,22 @@ def test_sections_against_line_scan(spark, request, tables_dir):
     import re as _re
 
     folder = request.getfixturevalue(tables_dir)
-    fence = _re.compile(corpus_ops.FENCE.replace("$)", r"\Z)"))
     expected = {}
     for r in pq.read_table(f"{folder}/repo_files.parquet").to_pylist():
         if not r["path"].endswith(".md"):
             continue
         text = r["content"].decode("utf-8", "replace")
-        inside = [False] * (text.count("\n") + 1)
-        for m in fence.finditer(text):
-            start = m.start() + len(m.group(1))
-            first = text.count("\n", 0, start)
-            last = text.count("\n", 0, m.end())
-            for i in range(first, last + 1):
-                inside[i] = True
+        inside, open_at, rows = set(), None, text.split("\n")
+        for i, row in enumerate(rows):
+            if open_at is not None and row == fence:
+                inside.update(range(open_at, i + 1))
+                open_at = None
+            elif open_at is None and (m := _re.match(r"[ \t]*(```+|~~~+)", row)) and m.group() in rows[i + 1:]:
+                open_at, fence = i, m.group()
         heads, lines = [], text.split("\n")
         for i, line in enumerate(lines):
             h = _re.match(r"^(#{1,6}) (.*)$", line)
-            if h and not inside[i] and len(h.group(1)) <= 3:
+            if h and i not in inside and len(h.group(1)) <= 3:
                 heads.append((i, len(h.group(1)), h.group(2).strip()))
         for n, (i, level, title) in enumerate(heads):
             end = heads[n + 1][0] if n + 1 < len(heads) else len(lines)
@@ -263,11 +262,13 @@ def test_save_graphs_against_plain_apply(spark, request, tables_dir):
     for e in ents:
         graphs[e["graph_id"]].append(e)
     valid, roots = set(), {}
+    stored = {r["line_id"] for r in pq.read_table(f"{folder}/order_lines.parquet", columns=["line_id"]).to_pylist()}
     for g, es in graphs.items():
         ids = [e["entity_id"] for e in es]
         bad_q = any(e["entity_type"] == "OrderLine" and state(e) in ("Added", "Modified")
                     and (e["quantity"] is None or not 1 <= e["quantity"] <= 100) for e in es)
-        if len(ids) == len(set(ids)) and not bad_q:
+        repeats_key = any(e["entity_type"] == "OrderLine" and state(e) == "Added" and e["entity_id"] in stored for e in es)
+        if len(ids) == len(set(ids)) and not bad_q and not repeats_key:
             valid.add(g)
             roots[g] = min((0 if e["is_root"] else 1, e["entity_id"]) for e in es)[1]
     pending = defaultdict(list)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from keelson import sinks
 from keelson.operators import commands as cmd_ops
 from keelson.operators import messages as msg_ops
@@ -14,7 +16,7 @@ def test_ingest_rerun_adds_no_duplicates(spark, sf001):
     root = tempfile.mkdtemp(prefix="keelson-sink-")
     ingested = cmd_ops.ingest_order_commands(read_table(spark, sf001, "order_commands"))
     for _ in range(2):
-        sinks.write_ingested_commands(ingested, f"{root}/valid", f"{root}/quarantine")
+        sinks.write_ingested_commands(ingested, f"{root}/valid", f"{root}/quarantine", batch="1")
     valid = spark.read.parquet(f"{root}/valid")
     quarantine = spark.read.parquet(f"{root}/quarantine")
     assert valid.count() + quarantine.count() == ingested.count()
@@ -26,7 +28,7 @@ def test_state_and_events_in_one_table(spark, sf001):
     root = tempfile.mkdtemp(prefix="keelson-sink-")
     log = read_table(spark, sf001, "order_commands")
     state, events = cmd_ops.replay_order_commands(log), cmd_ops.order_submitted_events(log)
-    sinks.write_state_and_events(state, events, f"{root}/orders")
+    sinks.write_state_and_events(state, events, f"{root}/orders", run_id="1")
     out = spark.read.parquet(f"{root}/orders")
     assert out.filter("kind = 'order_state'").count() == state.count()
     assert out.filter("kind = 'outbox'").count() == events.count()
@@ -48,10 +50,37 @@ def test_order_namespace_lifecycle(spark, sf001):
     from keelson.plans import tables
 
     root = tempfile.mkdtemp(prefix="keelson-ns-") + "/db"
-    current = tables.load_order_tables(spark, sf001, location=root)
+    current = tables.create_order_tables(spark, sf001, location=root)
     assert current.count() == current.select("order_id").distinct().count()
     assert set(current.select("channel").distinct().toPandas().channel) == {"web"}
     described = {r.col_name for r in tables.describe_order_tables(spark, root).collect()}
     assert "channel" in described
     tables.drop_order_namespace(spark, root)
     assert tables.order_namespace(root) not in [d.name for d in spark.catalog.listDatabases()]
+
+
+def test_two_arrival_batches_keep_all_commands(spark, sf001):
+    root = tempfile.mkdtemp(prefix="keelson-sink-")
+    ingested = cmd_ops.ingest_order_commands(read_table(spark, sf001, "order_commands"))
+    for batch in (0, 1):
+        part = ingested.filter(F.pmod(F.xxhash64("command_id"), F.lit(2)) == batch)
+        sinks.write_ingested_commands(part, f"{root}/valid", f"{root}/quarantine", batch=str(batch))
+    assert spark.read.parquet(f"{root}/valid").count() + spark.read.parquet(f"{root}/quarantine").count() == ingested.count()
+
+
+def test_relay_stopped_before_recording_sent_times(spark, sf001):
+    root = tempfile.mkdtemp(prefix="keelson-sink-")
+    relay = msg_ops.outbox_relay(read_table(spark, sf001, "outbox"))
+    # The first run stops after publishing: its messages stand in the folder without sent times.
+    relay.limit(10).withColumn("published_at", F.lit("2026-07-01 00:00:00").cast("timestamp")).write.parquet(f"{root}/published")
+    for minute in (5, 10):
+        sinks.publish_outbox(relay, f"{root}/published", f"{root}/sent", f"2026-07-01 00:0{minute // 5}:00")
+    sent = spark.read.parquet(f"{root}/sent")
+    assert sent.count() == sent.select("event_id").distinct().count() == relay.count()
+
+
+def test_namespace_is_gone_after_the_load(spark, sf0001):
+    from keelson.plans import tables
+
+    assert tables.load_order_tables(spark, sf0001).count() > 0
+    assert not [d.name for d in spark.catalog.listDatabases() if d.name.startswith("keelson_orders_")]
