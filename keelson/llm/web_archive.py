@@ -123,6 +123,12 @@ def _parse(value: bytes) -> tuple[dict[str, str], bytes, bool]:
     return headers, rest[: max(0, length)], 0 <= length <= len(rest)
 
 
+def _number(headers: dict[str, str]) -> int:
+    """Segment number; records without a usable one count as first."""
+    text = headers.get("warc-segment-number", "")
+    return int(text) if text.isdecimal() else 1
+
+
 def _payload(block: bytes, kind: str) -> bytes | None:
     """Body of an HTTP response without its framing; other blocks are their own payload."""
     if "msgtype=response" not in kind.replace(" ", ""):
@@ -151,7 +157,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of all archives in a folder with their decoded payloads.
 
     Continuation records are grouped by the record they continue, ordered by segment number and
-    joined; ``intact`` is false if a segment is missing or repeated, a length or digest differs from
+    joined; ``intact`` is false if a segment is missing, a length or digest differs from
     the stated one, or chunked framing is broken. For a revisit ``payload_digest`` is the stated one.
     """
     raw = spark.read.option("lineSep", VERSION).text(path).where("value <> ''").select(F.col("value").cast("binary").alias("value"))
@@ -172,13 +178,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own in batch.column(0).to_pylist():
-                parts = [_parse(v) for v in own]
-                parts.sort(key=lambda p: int(p[0].get("warc-segment-number") or 1))
+                # A record that was written several times has each segment as often.
+                distinct = sorted(set(own), key=own.index)
+                copies = len(own) // len(distinct) if all(own.count(v) == own.count(own[0]) for v in distinct) else 1
+                parts = sorted(map(_parse, distinct), key=lambda p: _number(p[0]))
                 block = b"".join(p[1] for p in parts)
                 total = parts[-1][0].get("warc-segment-total-length", str(len(block)) if len(parts) == 1 else "")
-                numbers = [int(p[0].get("warc-segment-number") or 1) for p in parts]
-                whole = all(p[2] for p in parts) and numbers == list(range(1, len(parts) + 1)) and total == str(len(block))
-                yield _table([_finish(parts[0][0], block, whole)])
+                complete = [_number(p[0]) for p in parts] == list(range(1, len(parts) + 1)) and total == str(len(block))
+                yield _table([_finish(parts[0][0], block, complete and all(p[2] for p in parts))] * copies)
 
     segments = raw.where(parted).mapInArrow(origins, "origin string, value binary")
     joined = segments.groupBy("origin").agg(F.collect_list("value").alias("parts")).select("parts").mapInArrow(join, _RECORDS)

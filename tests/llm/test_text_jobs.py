@@ -30,7 +30,11 @@ from keelson.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Columns that clash with names the jobs give or use inside.
-CLASHES = {"Score": F.lit("s"), "key": F.lit(1), "n_words": F.lit("w"), "kept": F.lit("k"), "id": F.lit(7), "ROOT": F.lit(None).cast("string")}
+CLASHES = {"Score": "'s'", "key": "1", "n_words": "'w'", "kept": "'k'", "id": "7", "ROOT": "cast(null as string)"}
+
+
+def clashing(df):
+    return df.withColumns({name: F.expr(value) for name, value in CLASHES.items()})
 
 
 def made_texts(count: int = 60, seed: int = 3) -> list[tuple[int | None, str | None]]:
@@ -96,7 +100,7 @@ def test_repeated_passages_against_a_scan(spark, docs):
                 gone[k : k + 20] = [True] * 20
             seen.add(window)
         expected[i] = len(words), sum(gone), " ".join(w for w, g in zip(words, gone, strict=True) if not g)
-    out = remove_repeated_passages(docs.union(docs.where("doc_id % 3 = 0")).withColumns(CLASHES))
+    out = remove_repeated_passages(clashing(docs.union(docs.where("doc_id % 3 = 0"))))
     rows = out.collect()
     assert len(rows) == len(expected) + len([i for i in expected if i % 3 == 0])
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == expected
@@ -117,7 +121,7 @@ def test_near_copies_against_all_pairs(spark, docs):
                     root[i] = root[j] = min(root[i], root[j])
     # A tiny slice size makes every cluster take the way of very large ones.
     for size in (4_000_000, 150):
-        out = group_near_copies(docs.withColumns(CLASHES).drop("kept"), cluster_shingles=size)
+        out = group_near_copies(clashing(docs).drop("kept"), cluster_shingles=size)
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out.collect()} == {
             i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
@@ -137,7 +141,7 @@ def test_encoding_equals_the_tokenizers_library(spark, docs):
     library = Tokenizer.from_file(tokenizer())
     odd = ["<|endoftext|>Hi<|startoftext|>!!", "ΑΣ ΣΑΣ İstanbul", "it's WE'LL 12½", "a\x1cb \x85 c​d", "é 각 한국어", "😀😀👩‍👧", "aab" * 700]
     more = spark.createDataFrame([(1_000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
-    for r in encode_texts(docs.union(more).withColumns(CLASHES), tokenizer()).collect():
+    for r in encode_texts(clashing(docs.union(more)), tokenizer()).collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert np.frombuffer(r.token_ids, "<u4").tolist() == ids and r.n_tokens == len(ids)
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
@@ -154,7 +158,7 @@ def test_token_counts_follow_edits(spark, docs):
         edits = [(rng.randint(0, size + 3), rng.choice([0, 1, 30, 600]), rng.choice(["", " ", "new words", "x\n"])) for _ in range(6)]
         rows.append((i, text, edits))
     made = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start:int,removed:int,inserted:string>>")
-    for r in apply_edits(build_count_trees(made.withColumns(CLASHES), tokenizer()), tokenizer()).collect():
+    for r in apply_edits(build_count_trees(clashing(made), tokenizer()), tokenizer()).collect():
         text = r.text or ""
         assert r.n_tokens == len(library.encode(text, add_special_tokens=False).ids)
         for e in r.edits:
@@ -192,7 +196,7 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     model = toxicity.train_on(labelled_sample(made.select("id", "text"), known, 5_000, 10_000))
     rows = toxicity.score_toxicity(made.where("id % 4 = 2"), model).collect()
     assert sum(r.predicted == r.toxic for r in rows) > 0.97 * len(rows)
-    odd = toxicity.score_toxicity(docs.withColumns(CLASHES).drop("id"), model).collect()
+    odd = toxicity.score_toxicity(clashing(docs).drop("id"), model).collect()
     assert len(odd) == len(made_texts()) and all(0 <= r.score <= 1 for r in odd)
     assert toxicity.score_toxicity(empty, model).count() == 0
     nothing = toxicity.train([], np.zeros(0))
@@ -214,7 +218,7 @@ def test_languages_of_held_out_texts(spark, docs, empty):
 def test_quality_counts_and_verdicts(spark, docs, empty):
     references = language_references(docs.withColumn("lang", F.lit("xx")))
     junk = spark.createDataFrame([(900, " ".join(["%%$$ ##&&"] * 3 + [f"{i}|{i * 7}" for i in range(200)]))], "doc_id long, text string")
-    rows = {r.doc_id: r for r in judge_quality(docs.union(junk).withColumns(CLASHES), references).collect()}
+    rows = {r.doc_id: r for r in judge_quality(clashing(docs.union(junk)), references).collect()}
     for i, text in made_texts():
         words, r = WORD.findall(text or ""), rows[i]
         seen, twice = Counter(tuple(words[k : k + 8]) for k in range(len(words) - 7)), set()
@@ -270,7 +274,7 @@ def test_benchmark_passages(spark, empty):
         expected.add((i, i // 4 % 40))
     bench = spark.createDataFrame([*((i, " ".join(w)) for i, w in enumerate(items)), (98, None), (99, "")], "item_id long, text string")
     made = spark.createDataFrame([*rows, (500, None), (501, ""), rows[4]], "doc_id long, text string")
-    found = find_benchmark_passages(made.withColumns(CLASHES), bench).collect()
+    found = find_benchmark_passages(clashing(made), bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
     assert find_benchmark_passages(empty, bench).count() == 0
     assert find_benchmark_passages(made, bench.where("item_id > 90")).count() == 0
@@ -283,7 +287,7 @@ def test_threads_from_quotes(spark):
     # Made-up mail; two threads start with the same words.
     rows = [(10, "Shall we meet?"), (20, "Shall we meet?"), (30, "> Shall we meet?\nYes, at noon."), (40, "Ann wrote:\n> > Shall we meet?\n> Yes,   at NOON.\nFine."),
             (50, None), (60, "> nobody said this\nHm."), (60, "> nobody said this\nHm.")]
-    out = rebuild_threads(spark.createDataFrame(rows, "message_id long, text string").withColumns(CLASHES)).collect()
+    out = rebuild_threads(clashing(spark.createDataFrame(rows, "message_id long, text string"))).collect()
     assert {r.message_id: (r.thread_id, r.position, r.parent_id, r.body) for r in out} == {
         10: (10, 1, None, "Shall we meet?"), 20: (20, 1, None, "Shall we meet?"), 30: (20, 2, 20, "Yes, at noon."),
         40: (20, 3, 30, "Fine."), 50: (50, 1, None, ""), 60: (60, 1, None, "Hm.")}
