@@ -9,6 +9,7 @@ transfer framing puts a chunk boundary there.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -179,9 +180,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for own in batch.column(0).to_pylist():
                 # A record that was written several times has each segment as often.
-                distinct = sorted(set(own), key=own.index)
-                copies = len(own) // len(distinct) if all(own.count(v) == own.count(own[0]) for v in distinct) else 1
-                parts = sorted(map(_parse, distinct), key=lambda p: _number(p[0]))
+                times = Counter(own)
+                copies = min(times.values()) if len(set(times.values())) == 1 else 1
+                parts = sorted(map(_parse, times), key=lambda p: _number(p[0]))
                 block = b"".join(p[1] for p in parts)
                 total = parts[-1][0].get("warc-segment-total-length", str(len(block)) if len(parts) == 1 else "")
                 complete = [_number(p[0]) for p in parts] == list(range(1, len(parts) + 1)) and total == str(len(block))
