@@ -221,11 +221,11 @@ def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answer
         needed.append((answer, set(rare[: max(1, len(rare) // 5)])))
 
     def check(item: int, near: list[bytes]) -> float:
-        share = common_words(words[item], near) / len(words[item])
         answer, rare = needed[item]
-        if share < overlap or (common_words(answer, near) < len(answer) if answer else 2 * len(rare.intersection(near)) < len(rare)):
+        if not answer and 2 * len(rare.intersection(near)) < len(rare):  # the cheap test settles nearly all
             return 0.0
-        return share
+        share = common_words(words[item], near) / len(words[item])
+        return share if share >= overlap and common_words(answer, near) == len(answer) else 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
