@@ -159,11 +159,8 @@ class PairMerger:
                 out += _WORD.findall(part.lower())
         return out
 
-    def words(self, texts: list[str | None]) -> list[list[tuple[bytes, str]]]:
-        """For each text, the ids and joined token strings of its words, cut at ASCII white space,
-        which no pre-token and no composed character spans."""
-        cut = [split_words(t) for t in texts]
-        wanted = set().union(*cut)
+    def look_up(self, wanted: set[bytes]) -> dict[bytes, tuple[bytes, str]]:
+        """Ids and joined token strings of at least these words, which hold no ASCII white space."""
         if len(self.young) + len(wanted) > REMEMBERED:
             self.old, self.young = self.young, {}
         young, old, missing = self.young, self.old, {}
@@ -176,7 +173,14 @@ class PairMerger:
         for word, tokens in missing.items():
             own = [merged[t] for t in tokens]
             young[word] = own[0] if len(own) == 1 else (b"".join([o[0] for o in own]), " ".join([o[1] for o in own]))
-        return [[young[w] for w in words] for words in cut]
+        return young
+
+    def words(self, texts: list[str | None]) -> list[list[tuple[bytes, str]]]:
+        """For each text, the ids and joined token strings of its words, cut at ASCII white space,
+        which no pre-token and no composed character spans."""
+        cut = [split_words(t) for t in texts]
+        known = self.look_up(set().union(*cut))
+        return [[known[w] for w in words] for words in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """Token strings joined by spaces, which is how a tokenizer file without a decoder reads."""

@@ -2,12 +2,14 @@
 
 A text is cut into leaves of about ``LEAF`` characters at white space, which no pre-token spans. A
 segment tree over the leaves holds sums of characters and tokens. An edit finds its leaves by walking
-down the character sums, encodes only these leaves again, and updates the sums above them.
+down the character sums and changes only these. The changed leaves of many texts are then encoded
+together, and the token sums above them updated.
 """
 
 from __future__ import annotations
 
 import gc
+import re
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,71 +17,81 @@ from pyspark.sql import types as T
 
 from keelson.llm.bpe import PairMerger, load_merger, share_tokenizer
 from keelson.llm.frames import add_from_column
-from keelson.llm.words import passes
+from keelson.llm.words import passes, split_words
 
 LEAF = 256
-_BLANK = np.zeros(33, dtype=bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: A leaf ends before the first white space at or after ``LEAF`` characters.
+_LEAF = re.compile(rf"[\s\S]{{1,{LEAF}}}[^\t-\r ]*")
 _SPACES = set("\t\n\v\f\r ")
+_PASS = 1_000_000
 
 
-def leaf_ends(text: str) -> np.ndarray:
-    """Ends of the leaves of a text: each is the first white space at or after ``LEAF`` characters."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    blanks = np.flatnonzero(_BLANK[np.minimum(codes, 32)] & (codes <= 32))
-    ends, at = [], 0
-    while at < len(text):
-        next_ = int(np.searchsorted(blanks, at + LEAF))
-        at = int(blanks[next_]) if next_ < len(blanks) else len(text)
-        ends.append(at)
-    return np.array(ends, dtype=np.int64)
+def cut_leaves(text: str | None) -> list[str]:
+    """The text in leaves; none for null and empty texts."""
+    return _LEAF.findall(text or "")
 
 
-def count_tokens(merger: PairMerger, texts: list[str | None]) -> list[int]:
-    return [sum([len(w[0]) for w in own]) // 4 for own in merger.words(texts)]
+def count_tokens(merger: PairMerger, texts: list[str]) -> list[int]:
+    """Number of tokens of each text."""
+    counts: list[int] = []
+    for start, end in passes(texts, _PASS):
+        cut = [split_words(t) for t in texts[start:end]]
+        wanted = set().union(*cut)
+        known = merger.look_up(wanted)
+        sizes = {w: len(known[w][0]) // 4 for w in wanted}
+        counts += [sum(map(sizes.__getitem__, words)) for words in cut]
+    return counts
+
+
+def pack_leaves(chars: list[int], tokens: list[int]) -> bytes:
+    return np.array([chars, tokens], dtype="<u4").T.tobytes()
 
 
 class CountTree:
     """Sums of characters and tokens over the leaves of one text."""
 
-    def __init__(self, text: str, leaves: np.ndarray):
-        """``leaves`` has a row of character and token counts per leaf."""
-        self.width = max(1, 1 << (len(leaves) - 1).bit_length()) if len(leaves) else 1
-        self.sums = np.zeros((2 * self.width, 2), dtype=np.int64)
-        self.sums[self.width : self.width + len(leaves)] = leaves
-        level = self.width
-        while level > 1:
-            self.sums[level // 2 : level] = self.sums[level : 2 * level : 2] + self.sums[level + 1 : 2 * level : 2]
-            level //= 2
-        ends = np.cumsum(leaves[:, 0]).tolist()
-        self.texts = [text[a:b] for a, b in zip([0, *ends], ends, strict=False)] + [""] * (self.width - len(leaves))
-
-    @property
-    def tokens(self) -> int:
-        return int(self.sums[1, 1])
+    def __init__(self, text: str | None, packed: bytes | None):
+        """``packed`` has the character and token count of each leaf, as ``pack_leaves`` writes them."""
+        leaves = np.frombuffer(packed or b"", "<u4").reshape(-1, 2)
+        self.width = 1 << max(0, len(leaves) - 1).bit_length()
+        spare = self.width - len(leaves)
+        self.chars, self.tokens = ([0] * self.width + column + [0] * spare for column in leaves.T.tolist())
+        for sums in (self.chars, self.tokens):
+            for node in range(self.width - 1, 0, -1):
+                sums[node] = sums[2 * node] + sums[2 * node + 1]
+        self.texts, at = [], 0
+        for size in self.chars[self.width :]:
+            self.texts.append((text or "")[at : at + size])
+            at += size
+        self.changed: set[int] = set()
 
     def find(self, at: int) -> tuple[int, int]:
         """Leaf that holds the character at this position, and the position inside the leaf. The end
         of the text belongs to the last leaf with characters."""
-        node = 1
-        at = min(at, int(self.sums[1, 0]))
+        node, chars = 1, self.chars
+        at = min(at, chars[1])
         while node < self.width:
             node *= 2
-            if at > self.sums[node, 0] or (at == self.sums[node, 0] and self.sums[node + 1, 0]):
-                at -= int(self.sums[node, 0])
+            if at > chars[node] or (at == chars[node] and chars[node + 1]):
+                at -= chars[node]
                 node += 1
         return node - self.width, at
 
-    def put(self, leaf: int, text: str, tokens: int) -> None:
-        self.texts[leaf] = text
+    def update(self, sums: list[int], leaf: int, value: int) -> None:
         node = leaf + self.width
-        change = np.array([len(text), tokens]) - self.sums[node]
-        while node:
-            self.sums[node] += change
+        change = value - sums[node]
+        while node and change:
+            sums[node] += change
             node //= 2
 
-    def edit(self, merger: PairMerger, start: int, removed: int, inserted: str) -> int:
-        """Replace ``removed`` characters from ``start`` on; returns how many characters were encoded.
+    def put(self, leaf: int, text: str) -> None:
+        """Give a leaf another text, which is counted later."""
+        self.texts[leaf] = text
+        self.changed.add(leaf)
+        self.update(self.chars, leaf, len(text))
+
+    def edit(self, start: int, removed: int, inserted: str) -> None:
+        """Replace ``removed`` characters from ``start`` on.
 
         The leaf before joins in where the change touches a leaf's start, and the leaf after where it
         reaches a leaf's end, unless white space still parts them.
@@ -101,19 +113,30 @@ class CountTree:
             text += self.texts[right]
             gone.append(right)
         for leaf in gone:
-            self.put(leaf, "", 0)
+            self.put(leaf, "")
         # The merged text takes the place of its first leaf; leaves in between are empty by now.
-        self.put(first, text, count_tokens(merger, [text])[0])
-        return len(text)
+        self.put(first, text)
 
-    def leaves(self) -> np.ndarray:
-        own = self.sums[self.width :]
-        return own[own[:, 0] > 0]
+    def packed(self) -> bytes:
+        kept = [i for i in range(self.width, 2 * self.width) if self.chars[i]]
+        return pack_leaves([self.chars[i] for i in kept], [self.tokens[i] for i in kept])
 
     def text(self) -> str:
         return "".join(self.texts)
 
 
+def recount(merger: PairMerger, trees: list[CountTree]) -> list[int]:
+    """Encode the changed leaves of all trees together and update the token sums above them; returns
+    how many characters of each text were encoded."""
+    leaves = [(tree, leaf) for tree in trees for leaf in sorted(tree.changed)]
+    for (tree, leaf), tokens in zip(leaves, count_tokens(merger, [t.texts[i] for t, i in leaves]), strict=True):
+        tree.update(tree.tokens, leaf, tokens)
+    encoded = [sum(len(tree.texts[leaf]) for leaf in tree.changed) for tree in trees]
+    for tree in trees:
+        tree.changed.clear()
+    return encoded
+
+
 def build_count_trees(docs: DataFrame, tokenizer: str, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens`` (long) and ``token_tree`` (binary: characters and tokens of each leaf, four
     little-endian bytes each) to all columns. Null and empty texts have no tokens and no leaves."""
@@ -122,17 +145,14 @@ def build_count_trees(docs: DataFrame, tokenizer: str, text_column: str = "text"
     def run(texts: list) -> list:
         gc.disable()  # many small objects without cycles
         merger, totals, trees = load_merger(name), [], []
-        for start, end in passes(texts, 1_000_000):
-            own = [t or "" for t in texts[start:end]]
-            cuts = [leaf_ends(t) for t in own]
-            parts = [t[a:b] for t, c in zip(own, cuts, strict=True) for a, b in zip([0, *c[:-1].tolist()], c.tolist(), strict=False)]
-            counts = np.array(count_tokens(merger, parts), dtype=np.int64)
-            at = 0
-            for cut in cuts:
-                tokens = counts[at : at + len(cut)]
-                at += len(cut)
-                trees.append(np.stack([np.diff(cut, prepend=0), tokens], axis=1).astype("<u4").tobytes())
-                totals.append(int(tokens.sum()))
+        for start, end in passes(texts, _PASS):
+            cut = [cut_leaves(t) for t in texts[start:end]]
+            counts, at = count_tokens(merger, [leaf for leaves in cut for leaf in leaves]), 0
+            for leaves in cut:
+                tokens = counts[at : at + len(leaves)]
+                at += len(leaves)
+                trees.append(pack_leaves(list(map(len, leaves)), tokens))
+                totals.append(sum(tokens))
         return [totals, trees]
 
     return add_from_column(docs, text_column, run, [T.StructField("n_tokens", T.LongType()), T.StructField("token_tree", T.BinaryType())])
@@ -148,14 +168,20 @@ def apply_edits(docs: DataFrame, tokenizer: str, text_column: str = "text", edit
     """
     name = share_tokenizer(docs, tokenizer)
 
-    def run(texts: list, trees: list, edits: list) -> list:
+    def run(texts: list, packed: list, edits: list) -> list:
+        gc.disable()
         merger = load_merger(name)
         out: list[list] = [[], [], [], []]
-        for text, data, own in zip(texts, trees, edits, strict=True):
-            tree = CountTree(text or "", np.frombuffer(data or b"", "<u4").astype(np.int64).reshape(-1, 2))
-            encoded = sum(tree.edit(merger, e["start"] or 0, e["removed"] or 0, e["inserted"] or "") for e in own or [] if e)
-            for column, value in zip(out, (tree.text(), tree.tokens, encoded, tree.leaves().astype("<u4").tobytes()), strict=True):
-                column.append(value)
+        for start, end in passes(texts, _PASS):
+            trees = [CountTree(t, p) for t, p in zip(texts[start:end], packed[start:end], strict=True)]
+            for tree, own in zip(trees, edits[start:end], strict=True):
+                for e in own or []:
+                    if e:
+                        tree.edit(e["start"] or 0, e["removed"] or 0, e["inserted"] or "")
+            encoded = recount(merger, trees)
+            for column, values in zip(out, ([t.text() for t in trees], [t.tokens[1] for t in trees], encoded,
+                                            [t.packed() for t in trees]), strict=True):
+                column += values
         return out
 
     fields = [T.StructField("edited_text", T.StringType()), T.StructField("tokens_after", T.LongType()),

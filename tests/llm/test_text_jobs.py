@@ -23,7 +23,7 @@ from keelson.llm.near_copies import exact_links, forest, group_near_copies
 from keelson.llm.quality import judge_quality, language_references
 from keelson.llm.repeated_passages import remove_repeated_passages
 from keelson.llm.sampling import labelled_sample
-from keelson.llm.token_counts import CountTree, apply_edits, build_count_trees, leaf_ends
+from keelson.llm.token_counts import CountTree, apply_edits, build_count_trees, cut_leaves, pack_leaves
 from keelson.llm.web_archive import VERSION, frame_chunks, read_archives, read_chunks, write_pages
 from keelson.llm.words import shingle_sets, split_words, window_hashes
 from keelson.session import run_folder
@@ -170,10 +170,11 @@ def test_token_counts_follow_edits(spark, docs):
 
 def test_leaves_cut_at_white_space():
     text = "ab " * 1_000
-    ends = leaf_ends(text)
-    assert ends[-1] == len(text) and all(text[e] == " " for e in ends[:-1])
-    tree = CountTree(text, np.stack([np.diff(ends, prepend=0), np.ones(len(ends), int)], axis=1))
-    assert tree.tokens == len(ends) and tree.find(int(ends[2])) == (3, 0)
+    leaves = cut_leaves(text)
+    sizes = [len(leaf) for leaf in leaves]
+    assert "".join(leaves) == text and all(leaf[0] == " " for leaf in leaves[1:]) and cut_leaves(None) == []
+    tree = CountTree(text, pack_leaves(sizes, [1] * len(leaves)))
+    assert tree.tokens[1] == len(leaves) and tree.find(sum(sizes[:3])) == (3, 0)
 
 
 def labelled(spark, count: int = 600):
