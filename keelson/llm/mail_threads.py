@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,35 +51,39 @@ def split_quotes(text: str | None) -> tuple[str, list[str], list[str]]:
 
 
 def rebuild_threads(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
-    """Add ``body`` (text without quotes), ``parent_id``, ``thread_id`` (id of the thread's first message)
-    and ``position`` (from 1, replies after what they reply to) to all columns.
+    """Replace the text column by ``body`` (text without quotes) and add ``parent_id``, ``thread_id`` (id of
+    the thread's first message) and ``position`` (from 1, replies after what they reply to).
 
-    Ids are whole numbers that grow with time, one row per id: of repeated ids the first text in
-    alphabetical order counts. Messages that quote nothing known start a thread. Null texts are empty.
-    Rows without an id are left out. Input columns named like the new ones are replaced.
+    Ids are whole numbers that grow with time, one row per id: of repeated ids the row whose body comes
+    first in alphabetical order counts. Messages that quote nothing known start a thread. Null texts are
+    empty. Rows without an id are left out. Other columns pass through, but those named like the new ones
+    are replaced.
     """
     new = {"body", "parent_id", "thread_id", "position"}
-    others = [c for c in messages.columns if c.lower() not in new]
-    one = messages.select(*[F.col(f"`{c}`") for c in others]).where(F.col(f"`{id_column}`").isNotNull())
-    one = one.groupBy(F.col(f"`{id_column}`").cast("long").alias("__id")).agg(
-        F.min(F.struct(F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("__text"),
-                       F.struct(*[F.col(f"`{c}`") for c in others]).alias("__row"))).alias("__one"))
+    others = [c for c in messages.columns if c.lower() not in new and c != text_column]
 
     def run(texts: list) -> list:
         return [list(x) for x in zip(*map(split_quotes, texts), strict=True)] if texts else [[], [], []]
 
+    def prints(column: str) -> Column:
+        return F.transform(F.array_distinct(column), lambda p: F.struct(F.xxhash64(p).alias("print"), F.length(p).alias("size")))
+
     many = T.ArrayType(T.StringType())
-    split = materialize(
-        add_from_column(one.select("__id", "__one.__text", "__one.__row"), "__text", run,
-                        [T.StructField("__body", T.StringType()), T.StructField("__own", many), T.StructField("__quoted", many)])
-        .drop("__text"), "messages")
+    rows = messages.where(F.col(f"`{id_column}`").isNotNull()).select(
+        F.col(f"`{id_column}`").cast("long").alias("__id"), F.col(f"`{text_column}`").alias("__text"),
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("__row"))
+    rows = add_from_column(rows, "__text", run, [T.StructField("__body", T.StringType()), T.StructField("__own", many),
+                                                 T.StructField("__quoted", many)])
+    # Passages leave their task as hashes and lengths; only bodies are shuffled as text.
+    one = rows.groupBy("__id").agg(F.min(F.struct(
+        "__body", prints("__own").alias("__own"), prints("__quoted").alias("__quoted"), "__row")).alias("__one"))
+    split = materialize(one.select("__id", "__one.*"), "messages")
     bounds = split.agg(F.min("__id"), F.max("__id")).first()
     step = max(1, ((bounds[1] or 0) - (bounds[0] or 0)) // RANGES + 1)
     part = F.floor((F.col("id") - F.lit(bounds[0] or 0)) / step).cast("int")
 
     def passages(column: str, wrote: bool) -> DataFrame:
-        rows = split.select(F.col("__id").alias("id"), F.explode(F.array_distinct(column)).alias("passage"))
-        return rows.select("id", F.xxhash64("passage").alias("print"), F.length("passage").alias("size"), F.lit(wrote).alias("wrote"))
+        return split.select(F.col("__id").alias("id"), F.inline(column)).withColumn("wrote", F.lit(wrote))
 
     # The latest writer before each quote: inside the same range of ids, or else from the last range
     # before it that has one. No task sees all uses of a common passage.
@@ -94,8 +98,10 @@ def rebuild_threads(messages: DataFrame, id_column: str = "message_id", text_col
     parents = materialize(votes.groupBy("id").agg(F.max(F.struct("size", "parent")).alias("best")).select("id", "best.parent"), "replies")
 
     threads = components(parents.select(F.col("id").alias("a"), F.col("parent").alias("b")))
-    out = split.join(parents, F.col("__id") == F.col("id"), "left").join(threads, F.col("__id") == F.col("node"), "left")
-    out = out.withColumn("thread_id", F.coalesce("root", "__id"))
-    place = F.row_number().over(Window.partitionBy("thread_id").orderBy("__id"))
+    # Threads are put in order by ids alone; the messages themselves are joined once, at the end.
+    ids = split.select(F.col("__id").alias("id")).join(parents, "id", "left").join(threads, F.col("id") == F.col("node"), "left")
+    place = F.row_number().over(Window.partitionBy("thread_id").orderBy("id"))
+    placed = ids.select("id", "parent", F.coalesce("root", "id").alias("thread_id")).withColumn("position", place)
+    out = split.join(placed, F.col("__id") == F.col("id"))
     return out.select(*[F.col("__row").getField(c).alias(c) for c in others], F.col("__body").alias("body"),
-                      F.col("parent").alias("parent_id"), "thread_id", place.alias("position"))
+                      F.col("parent").alias("parent_id"), "thread_id", "position")
