@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.llm.frames import add_from_column, materialize
-from keelson.llm.links import components
 
 _MARKS = re.compile(r"(?:[ \t]*>)*")
 _INTRO = re.compile(r".{0,200}\b(wrote|schrieb|a écrit|escribió)\s*:\s*")
@@ -50,6 +49,22 @@ def split_quotes(text: str | None) -> tuple[str, list[str], list[str]]:
     return "\n".join(own).strip("\n"), *found
 
 
+def thread_starts(parents: DataFrame) -> DataFrame:
+    """First message above each reply (``id``, ``parent`` with a smaller id) as ``top``.
+
+    Each step doubles the distance that replies look up, and only those below a first message that they
+    have not reached yet take part. Every step is written to the shared folder.
+    """
+    replies = parents.select(F.col("id").alias("top"), F.lit(False).alias("known"))
+    state = parents.withColumn("top", F.col("parent")).join(replies, "top", "left")
+    state = materialize(state.select("id", "parent", "top", F.coalesce("known", F.lit(True)).alias("known")), "starts")
+    while not state.where("not known").isEmpty():
+        above = state.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("known").alias("reached"))
+        moved = state.where("not known").join(above, "top").select("id", "parent", "higher", "reached")
+        state = materialize(state.where("known").union(moved), "starts")
+    return state.select("id", "parent", "top")
+
+
 def rebuild_threads(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Replace the text column by ``body`` (text without quotes) and add ``parent_id``, ``thread_id`` (id of
     the thread's first message) and ``position`` (from 1, replies after what they reply to).
@@ -97,11 +112,10 @@ def rebuild_threads(messages: DataFrame, id_column: str = "message_id", text_col
     votes = linked.where("parent is not null").groupBy("id", "parent").agg(F.sum("size").alias("size"))
     parents = materialize(votes.groupBy("id").agg(F.max(F.struct("size", "parent")).alias("best")).select("id", "best.parent"), "replies")
 
-    threads = components(parents.select(F.col("id").alias("a"), F.col("parent").alias("b")))
     # Threads are put in order by ids alone; the messages themselves are joined once, at the end.
-    ids = split.select(F.col("__id").alias("id")).join(parents, "id", "left").join(threads, F.col("id") == F.col("node"), "left")
+    ids = split.select(F.col("__id").alias("id")).join(thread_starts(parents), "id", "left")
     place = F.row_number().over(Window.partitionBy("thread_id").orderBy("id"))
-    placed = ids.select("id", "parent", F.coalesce("root", "id").alias("thread_id")).withColumn("position", place)
+    placed = ids.select("id", "parent", F.coalesce("top", "id").alias("thread_id")).withColumn("position", place)
     out = split.join(placed, F.col("__id") == F.col("id"))
     return out.select(*[F.col("__row").getField(c).alias(c) for c in others], F.col("__body").alias("body"),
                       F.col("parent").alias("parent_id"), "thread_id", "position")

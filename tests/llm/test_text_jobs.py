@@ -18,7 +18,7 @@ from keelson.llm import language, toxicity
 from keelson.llm.benchmark_overlap import common_words, find_benchmark_passages
 from keelson.llm.bpe import encode_texts
 from keelson.llm.links import components
-from keelson.llm.mail_threads import rebuild_threads, split_quotes
+from keelson.llm.mail_threads import rebuild_threads, split_quotes, thread_starts
 from keelson.llm.near_copies import exact_links, forest, group_near_copies
 from keelson.llm.quality import judge_quality, language_references
 from keelson.llm.repeated_passages import remove_repeated_passages
@@ -297,6 +297,13 @@ def test_threads_from_quotes(spark):
     assert rebuild_threads(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def test_thread_starts_of_long_and_wide_threads(spark):
+    rng = random.Random(9)
+    parents = {i: i - 1 for i in range(1, 40)} | {i: rng.randrange(50, i) for i in range(51, 120)} | {i: 200 for i in range(201, 230)}
+    found = thread_starts(spark.createDataFrame(list(parents.items()), "id long, parent long")).collect()
+    assert {r.id: (r.parent, r.top) for r in found} == {i: (p, 0 if i < 50 else 50 if i < 200 else 200) for i, p in parents.items()}
+
+
 def test_empty_tables(spark, empty):
     assert remove_repeated_passages(empty).count() == 0
     assert group_near_copies(empty).count() == 0
