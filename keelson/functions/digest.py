@@ -10,8 +10,9 @@ import hashlib
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keelson.functions.text import col_of
+from keelson.functions.text import col_of, compose_unicode
 
 BLOCK = 64
 
@@ -51,3 +52,29 @@ def hex_bit_distance(a: Column, b: Column) -> Column:
         wb = F.conv(F.substring(b, 8 * i + 1, 8), 16, 10).cast("bigint")
         total = total + F.bit_count(wa.bitwiseXOR(wb))
     return total.cast("int")
+
+
+def _canonical_text(field: T.StructField) -> Column:
+    value, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, T.StringType):
+        return compose_unicode(F.regexp_replace(value, "\r\n?", "\n"))
+    if isinstance(kind, T.TimestampType):
+        return F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    if isinstance(kind, (T.IntegralType, T.DecimalType, T.DateType, T.BooleanType)):
+        return value.cast("string")
+    raise TypeError(f"column {field.name} of type {kind.simpleString()} has no canonical text")
+
+
+def record_digest(schema: T.StructType, table: str, version: str = "record-v1") -> Column:
+    """Tagged SHA-256 of a whole row that does not depend on file format, line ends or Unicode form.
+
+    Hashed are ``version:table`` and a line per column in schema order: its name, then ``null`` or the
+    value's length in bytes and the value. Lengths keep different rows from giving the same text. The
+    session's time zone must be UTC, as :func:`keelson.sources.read_table` sets it.
+    """
+    lines = [F.lit(f"{version}:{table}\n")]
+    for field in schema:
+        text = _canonical_text(field)
+        value = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
+        lines.append(F.concat(F.lit(f"{field.name}:"), F.coalesce(value, F.lit("null")), F.lit("\n")))
+    return F.concat(F.lit("sha256:"), sha256_hex(F.concat(*lines)))

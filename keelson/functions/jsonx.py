@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 from keelson.functions.text import col_of
 
 INVALID, DUPLICATE = "invalid", "duplicate"
+JSON_TYPES = {tuple: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
 
 
 def json_problem(text: str | None, ignore_case: bool = False) -> str | None:
@@ -38,6 +39,28 @@ def json_problem(text: str | None, ignore_case: bool = False) -> str | None:
     return DUPLICATE if repeated else None
 
 
+def value_types(text: str | None) -> set[tuple[tuple[str, ...], str]]:
+    """Path and type of every value in a JSON text. The text itself has the empty path, list elements add
+    ``[]``, repeated names count with each value. A text that is not JSON has type ``invalid``."""
+    def constant(name: str) -> None:
+        raise ValueError(name)
+
+    try:
+        # Objects become tuples of pairs, so that they differ from lists and keep repeated names.
+        root = json.loads(text or "", object_pairs_hook=tuple, parse_constant=constant, parse_int=len, parse_float=len)
+    except (ValueError, RecursionError):
+        return {((), INVALID)}
+    found, left = set(), [((), root)]
+    while left:
+        path, value = left.pop()
+        found.add((path, JSON_TYPES[type(value)]))
+        if isinstance(value, tuple):
+            left += [((*path, name.encode("utf-8", "replace").decode()), x) for name, x in value]
+        elif isinstance(value, list):
+            left += [((*path, "[]"), x) for x in value]
+    return found
+
+
 def _problem(text: Column, ignore_case: bool = False) -> Column:
     def check(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: json_problem(t, ignore_case))

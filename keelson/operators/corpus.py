@@ -19,6 +19,7 @@ from keelson.functions.digest import hex_bit_distance, sha256_hex
 from keelson.functions.markdown import fenced_blocks, find_spans, mask_spans, restore_spans
 from keelson.functions.paths import encode_path, folder_of, resolve_link
 from keelson.functions.text import trim_unicode
+from keelson.session import shared_dir
 
 
 def text_of(content: Column) -> Column:
@@ -160,6 +161,27 @@ def check_links(files: DataFrame) -> DataFrame:
         "path", "ordinal", "resolved", F.coalesce("exists", F.lit(False)).alias("exists"))
 
 
+def site_reachability(files: DataFrame, sidebar: str = "_sidebar.md") -> DataFrame:
+    """Clicks from the nearest sidebar to each note (null if no chain of links leads there), and how many
+    other files link to it. Each step follows the links of the notes found last, for the whole site at once."""
+    shared_dir(files.sparkSession)
+    is_bar = F.substring_index("path", "/", -1) == sidebar
+    pages = files.filter(F.endswith("path", F.lit(".md")) & ~is_bar).select("path")
+    links = check_links(files).filter("exists").select("path", F.col("resolved").alias("target")).distinct().checkpoint()
+
+    def reached(sources: DataFrame, clicks: int) -> DataFrame:
+        return sources.select(F.col("target").alias("path")).distinct().join(pages, "path", "left_semi").withColumn("clicks", F.lit(clicks))
+
+    found, clicks = reached(links.filter(is_bar), 1).checkpoint(), 1
+    while not found.filter(F.col("clicks") == clicks).isEmpty():
+        last = found.filter(F.col("clicks") == clicks).select("path")
+        clicks += 1
+        found = found.union(reached(links.join(last, "path", "left_semi"), clicks).join(found, "path", "left_anti")).checkpoint()
+    linked = links.filter("path <> target").groupBy(F.col("target").alias("path")).agg(F.count(F.lit(1)).alias("linked_from"))
+    return pages.join(found, "path", "left").join(linked, "path", "left").select(
+        "path", "clicks", F.coalesce("linked_from", F.lit(0)).cast("bigint").alias("linked_from"))
+
+
 def interleave(parts: Column, fills: Column) -> Column:
     """parts[0] + fills[0] + parts[1] + … (``parts`` has one element more than ``fills``)."""
     return F.array_join(F.zip_with(parts, F.concat(fills, F.array(F.lit(""))), lambda p, f: F.concat(p, f)), "")

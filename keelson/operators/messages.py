@@ -6,6 +6,9 @@ messages to each other (nonce reuse, saga outcomes, reconciliation) shuffle, eac
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from keelson.functions.jsonx import (
     parse_variant,
     starts_object,
     typed_field,
+    value_types,
 )
 from keelson.operators.lookups import translate_codes
 
@@ -102,14 +106,14 @@ def ingest_json_populate(messages: DataFrame, default_tags: list[str] | None = N
 _INT_PAIR = r"^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *\z"
 
 
-def ingest_int_pairs(messages: DataFrame, content_type: str = "text/csv") -> DataFrame:
+def ingest_int_pairs(messages: DataFrame, content_type: str = "text/csv", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per uploaded line with its two 32-bit integers, or ``ok`` false.
 
     A line splits at its first comma; a second comma, an empty side or a value beyond the
     32-bit range rejects it. ``text`` keeps the raw line for the quarantine table.
     """
     lines = messages.filter(F.col("content_type") == content_type).select(
-        "event_id", "received_at", F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "text")
+        "event_id", "received_at", *keep, F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "text")
     )
     a = F.regexp_extract("text", _INT_PAIR, 1).try_cast("int")
     b = F.regexp_extract("text", _INT_PAIR, 2).try_cast("int")
@@ -122,9 +126,56 @@ def ingest_int_pairs(messages: DataFrame, content_type: str = "text/csv") -> Dat
         F.when(ok, b).alias("b"),
         ok.alias("ok"),
         "text",
+        *keep,
     )
 
 
+STOCK_COUNT = "StockCountUploaded"
+
+
+def stock_count_lines(messages: DataFrame) -> DataFrame:
+    """Lines of the uploaded stock counts (``a`` product, ``b`` quantity), each upload once, as first received."""
+    uploads = messages.filter(F.col("event_type") == STOCK_COUNT).select(
+        "event_id", "occurred_at", "received_at", "content_type", "body")
+    return ingest_int_pairs(dedup_events(uploads), keep=("occurred_at",))
+
+
+def apply_stock_counts(lines: DataFrame) -> DataFrame:
+    """Stock per product after all uploads without a bad line; the latest line of a product counts.
+
+    Uploads apply by ``occurred_at``, then ``event_id``; one with any bad line changes nothing.
+    """
+    rejected = lines.filter(~F.col("ok")).select("event_id").distinct()
+    last = F.max_by(F.struct("b", "event_id", "occurred_at"), F.struct("occurred_at", "event_id", "line_no"))
+    stock = lines.join(rejected, "event_id", "left_anti").groupBy("a").agg(last.alias("last"))
+    return stock.select(F.col("a").alias("product"), F.col("last.b").alias("quantity"), "last.event_id",
+                        F.col("last.occurred_at").alias("counted_at"))
+
+
+_FIELDS = "event_id string, event_type string, occurred_at timestamp, path array<string>, json_type string"
+
+
+def _field_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        found = [[{"path": list(path), "json_type": kind} for path, kind in value_types(text)] for text in pdf.pop("body")]
+        rows = pdf.assign(found=found).explode("found", ignore_index=True)
+        yield pd.concat([rows.drop(columns="found"), pd.DataFrame(rows["found"].tolist(), columns=["path", "json_type"])], axis=1)
+
+
+def profile_message_fields(messages: DataFrame, content_type: str = "application/json") -> DataFrame:
+    """Fields of message bodies per event type: path, JSON type, number of messages and when they were seen.
+
+    List elements add ``[]`` to the path; bodies that are not JSON count under the empty path as ``invalid``.
+    Copies of a message are merged first, which also spreads a common field over many tasks.
+    """
+    bodies = messages.filter(F.col("content_type") == content_type).select("event_id", "event_type", "occurred_at", "body")
+    field = ["event_type", "path", "json_type"]
+    each = bodies.mapInPandas(_field_batches, _FIELDS).groupBy(*field, "event_id").agg(
+        F.min("occurred_at").alias("first"), F.max("occurred_at").alias("last"))
+    return each.groupBy(*field).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+
+
 def fingerprint_messages(messages: DataFrame) -> DataFrame:
     """``sha256:``-tagged digest of every body's UTF-8 bytes, exactly as stored."""
     return messages.select(
@@ -317,3 +368,42 @@ def saga_status(messages: DataFrame, timeout_minutes: int = 60) -> DataFrame:
 
 def terminal_sagas(sagas: DataFrame) -> DataFrame:
     return sagas.filter(F.col("status").isin("completed", "compensate"))
+
+
+def compensate_failed_orders(sagas: DataFrame, messages: DataFrame) -> DataFrame:
+    """Commands that undo orders without a reservation in time: cancel the order, and release stock that was
+    reserved for it too late or beside a failure."""
+    reason = F.when(F.col("status") == "compensate", F.lit("reservation_failed")).otherwise(F.lit("timed_out"))
+    failed = sagas.filter(F.col("status").isin("compensate", "timed_out")).select("order_id", reason.alias("reason"))
+    held = messages.filter((F.col("event_type") == RESERVED) & F.col("order_id").isNotNull()).select(
+        "order_id", F.lit(True).alias("held")).distinct()
+    actions = F.when(F.col("held"), F.array(F.lit("cancel_order"), F.lit("release_stock"))).otherwise(F.array(F.lit("cancel_order")))
+    return failed.join(held, "order_id", "left").select("order_id", F.explode(actions).alias("action"), "reason")
+
+
+def saga_outcome_latency(sagas: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Sagas, time-outs and exact latency percentiles per day of submission.
+
+    A percentile is the smallest latency that so many percent of the day's latencies do not exceed.
+    Latencies are counted by whole seconds first; only the seconds that hold a percentile are then put in
+    order, so no task sorts a whole day.
+    """
+    micros = F.unix_micros("outcome_at") - F.unix_micros("submitted_at")
+    rows = sagas.select(F.to_date("submitted_at").alias("day"), (F.col("status") == "timed_out").alias("late"), micros.alias("micros"))
+    rows = rows.withColumn("second", F.floor(F.col("micros") / 1_000_000))
+    days = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("sagas"), F.count_if("late").alias("timed_out"), (F.max("micros") / 1_000_000).alias("max_seconds"))
+    by_day = Window.partitionBy("day")
+    counts = rows.filter("micros is not null").groupBy("day", "second").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumns({"upto": F.sum("n").over(by_day.orderBy("second")), "total": F.sum("n").over(by_day)})
+    rank = F.expr("(total * percent + 99) div 100")
+    wanted = counts.withColumn("percent", F.explode(F.array(*[F.lit(p) for p in percents]))).select(
+        "day", "second", "percent", (rank - F.col("upto") + F.col("n")).alias("place"), "n").filter("place between 1 and n")
+    near = rows.join(wanted.select("day", "second").distinct(), ["day", "second"], "left_semi")
+    placed = near.select("day", "second", "micros", F.row_number().over(
+        Window.partitionBy("day", "second").orderBy("micros")).alias("place"))
+    found = placed.join(wanted, ["day", "second", "place"]).groupBy("day").agg(*[
+        F.max(F.when(F.col("percent") == p, F.col("micros") / 1_000_000)).alias(f"p{p}_seconds") for p in percents])
+    return days.join(found, "day", "left").select(
+        "day", "sagas", "timed_out", (F.col("timed_out") / F.col("sagas")).alias("timed_out_share"),
+        *[f"p{p}_seconds" for p in percents], "max_seconds")

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.digest import record_digest
 from keelson.functions.rules import first_failure, status_of
 from keelson.operators.orders import distinct_lines
 from keelson.operators.sequence import global_row_number
@@ -311,3 +312,9 @@ def apply_versioned(target: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     updated = target.join(changed, "order_id", "left").withColumn("version", F.coalesce("_v", "version")).withColumn(
         "status", F.coalesce("_s", "status")).drop("_v", "_s")
     return outcomes, updated
+
+
+def record_fingerprints(table: DataFrame, name: str, id_column: str) -> DataFrame:
+    """Digest of every record with the number of its copies, to compare tables between systems."""
+    rows = table.select(F.lit(name).alias("table_name"), F.col(id_column).alias("id"), record_digest(table.schema, name).alias("digest"))
+    return rows.groupBy("table_name", "id", "digest").agg(F.count(F.lit(1)).alias("copies"))

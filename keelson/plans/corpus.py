@@ -44,6 +44,10 @@ def check_links(spark: SparkSession, base: str) -> DataFrame:
     return ops.check_links(_files(spark, base))
 
 
+def site_reachability(spark: SparkSession, base: str) -> DataFrame:
+    return ops.site_reachability(_files(spark, base))
+
+
 def rewrite_source_links(spark: SparkSession, base: str) -> DataFrame:
     return ops.rewrite_source_links(_files(spark, base), CODE_BROWSER)
 

@@ -389,3 +389,38 @@ FROM d WHERE state <> 'unchanged'
 UNION ALL
 SELECT 'statement', NULL, '[sales_orders] ' || state || ' ' || count(*) || ' rows' FROM d WHERE state <> 'unchanged' GROUP BY state
 """
+
+
+def record_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of stored orders, order lines and outbox records."""
+    ids = {"sales_orders": "order_id", "order_lines": "line_id", "outbox": "event_id"}
+    orders, lines, outbox = [ops.record_fingerprints(read_table(spark, base, name), name, key) for name, key in ids.items()]
+    return orders.unionByName(lines).unionByName(outbox)
+
+
+def _digest_sql(table: str, key: str, **texts: str) -> str:
+    """Record digests of a table; ``texts`` gives each column's value as text."""
+    parts = " || ".join(f"'{name}:' || coalesce(strlen({t}) || ':' || {t}, 'null') || chr(10)" for name, t in texts.items())
+    return (f"SELECT '{table}' AS table_name, {key} AS id, 'sha256:' || sha256('record-v1:{table}' || chr(10) || {parts}) AS digest, "
+            f"count(*)::BIGINT AS copies FROM {table} GROUP BY ALL")
+
+
+def _text_sql(column: str) -> str:
+    return f"nfc_normalize(regexp_replace({column}, '\\r\\n?', chr(10), 'g'))"
+
+
+def _time_sql(column: str) -> str:
+    return f"strftime({column} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')"
+
+
+RECORD_FINGERPRINTS_SQL = " UNION ALL ".join([
+    _digest_sql("sales_orders", "order_id", order_id=_text_sql("order_id"), snapshot_date="snapshot_date::VARCHAR",
+                customer_id=_text_sql("customer_id"), currency=_text_sql("currency"), status=_text_sql("status"),
+                created_at=_time_sql("created_at"), submitted_at=_time_sql("submitted_at"), version="version::VARCHAR"),
+    _digest_sql("order_lines", "line_id", order_id=_text_sql("order_id"), line_id=_text_sql("line_id"),
+                product_id=_text_sql("product_id"), quantity="quantity::VARCHAR", unit_price="unit_price::VARCHAR",
+                currency=_text_sql("currency")),
+    _digest_sql("outbox", "event_id", event_id=_text_sql("event_id"), aggregate_id=_text_sql("aggregate_id"),
+                event_type=_text_sql("event_type"), occurred_at=_time_sql("occurred_at"), payload=_text_sql("payload"),
+                created_at=_time_sql("created_at"), sent_at=_time_sql("sent_at"), attempts="attempts::VARCHAR"),
+])

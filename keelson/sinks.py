@@ -63,22 +63,32 @@ def append_audit(lines: DataFrame, path: str, run_id: str) -> None:
     write_table(lines.withColumn("run_id", F.lit(run_id)), path, ["run_id"])
 
 
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys the table does not hold yet, so a rerun writes none twice. Returns the
+    whole table. Key values are never null, and no two of ``rows`` share them."""
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    before = read_if_present(rows.sparkSession, path, kinds).select(keys)
+    rows.join(before, keys, "left_anti").select(rows.columns).write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(kinds).parquet(path)
+
+
+def publish_messages(messages: DataFrame, published_path: str, published_at: str) -> DataFrame:
+    """Publish relay messages not yet published (keyed by ``message_id``); returns all published ones."""
+    return append_new(messages.withColumn("published_at", F.lit(published_at).cast("timestamp")), published_path, ["message_id"])
+
+
+def record_sent_times(published: DataFrame, sent_path: str, sent_at: str) -> DataFrame:
+    """Record ``sent_at`` for every published message without a sent time; returns all sent times."""
+    sent = published.select(F.col("message_id").alias("event_id"), F.lit(sent_at).cast("timestamp").alias("sent_at"))
+    return append_new(sent, sent_path, ["event_id"])
+
+
 def publish_outbox(messages: DataFrame, published_path: str, sent_path: str, sent_at: str) -> DataFrame:
-    """Publish relay messages not yet published (keyed by ``message_id``) and record their sent times.
+    """Publish relay messages not yet published and record their sent times.
 
-    A rerun skips what is published, and records the sent time of every published message that has none
-    yet, so a stop between the two writes loses and repeats nothing. Returns the messages published
-    with this time.
+    A run that stops between the two writes loses and repeats nothing: the next one skips what is
+    published and records its own time for it. Returns the messages published with this time.
     """
-    spark = messages.sparkSession
-    table = messages.withColumn("published_at", F.lit(sent_at).cast("timestamp"))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
-    sent_kinds = "event_id string, sent_at timestamp"
-    before = read_if_present(spark, published_path, kinds).select("message_id")
-    fresh = table.join(before, "message_id", "left_anti").select(table.columns)
-    fresh.write.mode("append").parquet(published_path)
-    published = spark.read.schema(kinds).parquet(published_path)
-    sent = published.select(F.col("message_id").alias("event_id"), F.col("published_at").alias("sent_at")).join(
-        read_if_present(spark, sent_path, sent_kinds).select("event_id"), "event_id", "left_anti")
-    sent.write.mode("append").parquet(sent_path)
+    published = publish_messages(messages, published_path, sent_at)
+    record_sent_times(published, sent_path, sent_at)
     return published.filter(F.col("published_at") == F.lit(sent_at).cast("timestamp"))
