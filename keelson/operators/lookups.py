@@ -1,7 +1,7 @@
 """Dimension lookups: left joins with defaults and case-insensitive code translation.
 
-A dimension is broadcast only when its row count is below a checked limit; larger ones are joined
-with a shuffle like any other table.
+Spark broadcasts a dimension whose size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``; larger
+ones are joined with a shuffle like any other table.
 """
 
 from __future__ import annotations
@@ -11,13 +11,6 @@ from pyspark.sql import functions as F
 
 from keelson.functions.text import trim_unicode
 
-BROADCAST_ROWS = 100_000
-
-
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``limit`` rows (counted, not guessed)."""
-    return F.broadcast(dim) if dim.count() <= limit else dim
-
 
 def left_join_default(left: DataFrame, right: DataFrame, on: str, defaults: dict[str, object]) -> DataFrame:
     """Left join that fills the right side's columns with ``defaults`` where nothing matched."""
@@ -32,5 +25,5 @@ def _folded(c: Column) -> Column:
 def translate_codes(df: DataFrame, mapping: DataFrame, col: str, key: str = "code", value: str = "local") -> DataFrame:
     """Add ``value`` from ``mapping`` where ``df[col]`` equals ``mapping[key]`` after trimming Unicode
     white space and ignoring case (an equi-join under the UTF8_LCASE collation); null when unmapped."""
-    m = sized_broadcast(mapping.select(_folded(F.col(key)).alias("_k"), F.col(value).alias(value)))
+    m = mapping.select(_folded(F.col(key)).alias("_k"), F.col(value).alias(value))
     return df.join(m, _folded(F.col(col)) == F.col("_k"), "left").drop("_k")

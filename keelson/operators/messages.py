@@ -239,8 +239,8 @@ STATUS_CODES = {"submitted": "Submitted", "cancelled": "Cancelled"}
 
 
 def status_mapping(spark, mapping: dict[str, str] | None = None) -> DataFrame:
-    """The status code table as a DataFrame ``(code, local)``."""
-    return spark.createDataFrame(sorted((mapping or STATUS_CODES).items()), "code string, local string")
+    """The status codes as a DataFrame ``(code, local)``, broadcast because they come from a dict."""
+    return F.broadcast(spark.createDataFrame(sorted((mapping or STATUS_CODES).items()), "code string, local string"))
 
 
 def status_requests(messages: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:

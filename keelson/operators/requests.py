@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.lookups import sized_broadcast
 from keelson.operators.sequence import global_row_number, range_cuts, segmented_scan
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def route_host_matrix(log: DataFrame, routes: DataFrame) -> DataFrame:
     hosts = log.select(F.lower("host").alias("host")).distinct()
     # Every (route, host) combination is the result itself; the route side is broadcast only
     # within the checked size limit.
-    pairs = hosts.crossJoin(sized_broadcast(routes.select("prefix")))
+    pairs = hosts.crossJoin(routes.select("prefix"))
     return pairs.join(counts, ["prefix", "host"], "left").select(
         "prefix", "host", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"))
 
