@@ -3,8 +3,9 @@
 1. Word weights: the number of texts with each benchmark word is counted over the whole corpus.
 2. A distributed randomised singular value decomposition of the benchmark's TF-IDF passages gives
    every benchmark word a vector of ``rank`` numbers.
-3. Every text is cut into overlapping windows, whose summed word vectors are compared with all
-   benchmark passages by cosine.
+3. Every text is cut into overlapping windows, whose summed word vectors are compared by cosine with
+   the benchmark passages of about the same length: in a longer window, the words around a copy
+   would hide it.
 4. Close windows are checked on their words: the longest common subsequence has to cover most of the
    passage, and the passage's answer, or else its rarest words, has to be there.
 """
@@ -23,8 +24,12 @@ from pyspark.sql import types as T
 from keelson.llm.frames import materialize
 from keelson.llm.words import distinct, hash_words, passes
 
-#: Words per half window; a window of two halves moves on by one half.
+#: Words per half passage; items of more than two halves are cut into passages that move on by one half.
 HALF = 20
+#: Windows compared at once.
+CHUNK = 4_096
+#: Places of rare words held at once; with more, windows go to the word check without a count of them.
+PLACES = 4_000_000
 #: Passages compared in one pass over the corpus; more take more passes.
 BLOCK = 20_000
 _CELL_BITS = 17
@@ -69,6 +74,17 @@ class LatentIndex:
         return out
 
 
+def window_step(words: int) -> int:
+    """Words by which a window of so many words moves on: a power of two, at most a quarter of it."""
+    return 1 << max(0, (words // 4).bit_length() - 1)
+
+
+def window_size(words: int) -> int:
+    """Words of the windows that a passage is compared with: its own length, rounded up to whole steps."""
+    step = window_step(words)
+    return max(1, -(-words // step) * step)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -212,14 +228,38 @@ def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answer
     sizes = np.array([len(words[i][s : s + 2 * HALF]) for i, s in pieces], dtype=np.int64)
     ends = np.cumsum(counts) - counts
     flat = np.concatenate([cells[ends[i] + s : ends[i] + s + n] for (i, s), n in zip(pieces, sizes, strict=True)]) if pieces else cells
-    passages = _unit(index.embed(flat, sizes)).T.copy()
+    passages = _unit(index.embed(flat, sizes))
     owner = np.array([i for i, _ in pieces], dtype=np.int64)
+    windows = np.array([window_size(n) for n in sizes.tolist()], dtype=np.int64)
+    # By step: the steps in a window, and the passages it is compared with.
+    plan: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+    for size in distinct(windows).tolist():
+        own = windows == size
+        plan.setdefault(window_step(size), []).append((size // window_step(size), passages[own].T.copy(), owner[own]))
     needed = []
     for i, own in enumerate(words):
         answer = plain_words(answers[i]) if isinstance(answers[i], str) else []
         rare = sorted(set(own), key=lambda w: (-index.weight[hash_words([w]) >> np.uint64(64 - _CELL_BITS)][0], w))
         needed.append((answer, set(rare[: max(1, len(rare) // 5)])))
 
+    # Items by the cells of their rare words.
+    rare_cells = (hash_words([w for _, rare in needed for w in rare]) >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
+    rare_counts = np.array([len(rare) for _, rare in needed], dtype=np.int64)
+    holders = np.repeat(np.arange(len(items)), rare_counts)[np.argsort(rare_cells, kind="stable")]
+    held = np.bincount(rare_cells, minlength=1 << _CELL_BITS)
+    first_held = np.cumsum(held) - held
+    least_rare = np.where([bool(answer) for answer, _ in needed], 0, rare_counts)
+    reaches = np.array([len(own) for own in words], dtype=np.int64)
+
+    def rare_places(flat: np.ndarray) -> np.ndarray | None:
+        """Sorted places of each item's rare words among the words of many texts, or None if they are too many."""
+        at = np.flatnonzero(held[flat])
+        times = held[flat[at]]
+        if times.sum() > PLACES:
+            return None
+        nth = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+        return np.sort(holders[np.repeat(first_held[flat[at]], times) + nth] * (len(flat) + 1) + np.repeat(at, times))
+
     def check(item: int, near: list[bytes]) -> float:
         answer, rare = needed[item]
         if not answer and 2 * len(rare.intersection(near)) < len(rare):  # the cheap test settles nearly all
@@ -227,28 +267,54 @@ def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answer
         share = common_words(words[item], near) / len(words[item])
         return share if share >= overlap and common_words(answer, near) == len(answer) else 0.0
 
+    def close(flat: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, first word and item of each window that is close to a passage of the item and may have
+        enough of its rare words around it."""
+        slots, places, before = index.slot[flat], rare_places(flat), np.cumsum(lengths) - lengths
+        for step, groups in plan.items():
+            most = groups[-1][0]
+            # Unknown words follow each text, so that no window reaches into the next one.
+            steps = -(-lengths // step) + most - 1
+            starts = np.cumsum(steps) - steps
+            text_of = np.repeat(np.arange(len(lengths)), steps)
+            padded = np.zeros((int(steps.sum()), step), dtype=slots.dtype)
+            padded.ravel()[np.arange(len(slots)) + np.repeat(starts * step - before, lengths)] = slots
+            for cut in range(0, len(padded) - most + 1, CHUNK):
+                part = padded[cut : cut + CHUNK + most - 1]
+                sums = index.vectors[part[:, 0]]
+                for i in range(1, step):
+                    sums += index.vectors[part[:, i]]
+                count, done = len(part) - most + 1, 0
+                window = np.zeros((count, sums.shape[1]), dtype=np.float32)
+                for width, passages, owner in groups:
+                    for i in range(done, width):
+                        window += sums[i : i + count]
+                    done = width
+                    least = cosine * np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-9)
+                    near, piece = np.nonzero(window @ passages >= least[:, None])
+                    at, item = np.divmod(distinct(near * len(items) + owner[piece]), len(items))
+                    text = text_of[cut + at]
+                    at = (cut + at - starts[text]) * step
+                    if places is not None:
+                        low = np.maximum(before[text] + at - reaches[item], 0)
+                        high = np.minimum(before[text] + at + 2 * HALF + reaches[item], len(flat))
+                        base = item * (len(flat) + 1)
+                        may = 2 * (np.searchsorted(places, base + high) - np.searchsorted(places, base + low)) >= least_rare[item]
+                        text, at, item = text[may], at[may], item[may]
+                    yield from zip(text.tolist(), at.tolist(), item.tolist(), strict=True)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, bodies = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             out: dict[tuple, tuple[float, int]] = {}
             for start, end in passes(bodies, 1_000_000):
                 own, flat, lengths = word_cells(bodies[start:end])
-                halves = -(-lengths // HALF)
-                text_of = np.repeat(np.arange(len(lengths)), halves)
-                place = np.arange(len(text_of)) - np.repeat(np.cumsum(halves) - halves, halves)
-                sums = index.embed(flat, np.minimum(HALF, lengths[text_of] - place * HALF))
-                follows = np.flatnonzero(text_of[1:] == text_of[:-1])
-                sums[follows] += sums[follows + 1]
-                for cut in range(0, len(sums), 4_096):
-                    near, piece = np.nonzero(_unit(sums[cut : cut + 4_096]) @ passages >= cosine)
-                    for hit in distinct(near * len(items) + owner[piece]).tolist():
-                        window, item = divmod(hit, len(items))
-                        text, at = int(text_of[cut + window]), int(place[cut + window]) * HALF
-                        reach = len(words[item])
-                        share = check(item, own[text][max(0, at - reach) : at + 2 * HALF + reach])
-                        key = names[start + text], ids[item]
-                        if share and share > out.get(key, (0.0, 0))[0]:
-                            out[key] = share, at
+                for text, at, item in close(flat, lengths):
+                    reach = len(words[item])
+                    share = check(item, own[text][max(0, at - reach) : at + 2 * HALF + reach])
+                    key = names[start + text], ids[item]
+                    if share and share > out.get(key, (0.0, 0))[0]:
+                        out[key] = share, at
             rows = [(a, b, s, p) for (a, b), (s, p) in out.items()]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             kinds = pa.int64(), pa.int64(), pa.float64(), pa.int64()

@@ -284,6 +284,23 @@ def test_benchmark_passages(spark, empty):
     assert common_words(list(b"abcde"), list(b"xacxe")) == 3
 
 
+def test_short_items_of_a_large_benchmark(spark):
+    # Made-up words, nearly all of which the benchmark has too.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(4_000)]
+    items = [rng.choices(words, k=rng.randint(6, 24)) for _ in range(3_000)]
+    rows, planted = [], set()
+    for i in range(400):
+        item, own = rng.randrange(len(items)), rng.choices(words, k=200)
+        place = rng.randrange(200)
+        rows.append((i, " ".join([*own[:place], *items[item], *own[place:]])))
+        planted.add((i, item))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    got = {(r.doc_id, r.item_id) for r in found.where("overlap = 1").collect()}
+    assert len(planted & got) >= 0.99 * len(planted)
+
+
 def test_threads_from_quotes(spark):
     # Made-up mail; two threads start with the same words.
     rows = [(10, "Shall we meet?"), (20, "Shall we meet?"), (30, "> Shall we meet?\nYes, at noon."), (40, "Ann wrote:\n> > Shall we meet?\n> Yes,   at NOON.\nFine."),
