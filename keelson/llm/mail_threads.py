@@ -2,12 +2,14 @@
 
 Each message is split by its quote marks into own passages and quoted ones. Passages are normalised
 and hashed, and a quoted passage is linked to the latest earlier message that wrote it. The message
-that wrote most of what another quotes is the one it replies to.
+that wrote most of what another quotes is the one it replies to. Of nested quotes the outermost level
+with a known writer counts, so that a lost message does not cut its thread in two.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,14 +23,14 @@ _INTRO = re.compile(r".{0,200}\b(wrote|schrieb|a écrit|escribió)\s*:\s*")
 RANGES = 1_024
 
 
-def split_quotes(text: str | None) -> tuple[str, list[str], list[str]]:
-    """Own text without quotes and lead-ins such as "Ann wrote:", own passages, and the passages quoted
-    at the first level. Deeper levels quote what the quoted message itself had quoted.
+def split_quotes(text: str | None) -> tuple[str, list[tuple[int, str]]]:
+    """Own text without quotes and lead-ins such as "Ann wrote:", and all passages with their quote level,
+    which is 0 for own ones.
 
     A passage is a run of lines of one level without a blank line, with white space and case levelled.
     """
     own: list[str] = []
-    passages: dict[int, list[list[str]]] = {0: [[]], 1: [[]]}
+    passages: dict[int, list[list[str]]] = defaultdict(lambda: [[]])
     last = 0
     for line in (text or "").split("\n"):
         marks = _MARKS.match(line).group()
@@ -39,14 +41,12 @@ def split_quotes(text: str | None) -> tuple[str, list[str], list[str]]:
             passages[0][-1] = passages[0][-1][:-1]
         if level == 0:
             own.append(line.rstrip("\r"))
-        if level < 2:
-            if level != last or not content.strip():
-                passages[level].append([])
-            if content.strip():
-                passages[level][-1].append(" ".join(content.lower().split()))
+        if level != last or not content.strip():
+            passages[level].append([])
+        if content.strip():
+            passages[level][-1].append(" ".join(content.lower().split()))
         last = level
-    found = [[" ".join(p) for p in passages[level] if p] for level in (0, 1)]
-    return "\n".join(own).strip("\n"), *found
+    return "\n".join(own).strip("\n"), [(level, " ".join(p)) for level in sorted(passages) for p in passages[level] if p]
 
 
 def thread_starts(parents: DataFrame) -> DataFrame:
@@ -78,39 +78,43 @@ def rebuild_threads(messages: DataFrame, id_column: str = "message_id", text_col
     others = [c for c in messages.columns if c.lower() not in new and c != text_column]
 
     def run(texts: list) -> list:
-        return [list(x) for x in zip(*map(split_quotes, texts), strict=True)] if texts else [[], [], []]
+        return [list(x) for x in zip(*map(split_quotes, texts), strict=True)] if texts else [[], []]
 
-    def prints(column: str) -> Column:
-        return F.transform(F.array_distinct(column), lambda p: F.struct(F.xxhash64(p).alias("print"), F.length(p).alias("size")))
+    def prints(passage: Column) -> Column:
+        text = passage["text"]
+        return F.struct(passage["level"].alias("level"), F.xxhash64(text).alias("print"), F.length(text).alias("size"))
 
-    many = T.ArrayType(T.StringType())
+    many = T.ArrayType(T.StructType([T.StructField("level", T.IntegerType()), T.StructField("text", T.StringType())]))
     rows = messages.where(F.col(f"`{id_column}`").isNotNull()).select(
         F.col(f"`{id_column}`").cast("long").alias("__id"), F.col(f"`{text_column}`").alias("__text"),
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("__row"))
-    rows = add_from_column(rows, "__text", run, [T.StructField("__body", T.StringType()), T.StructField("__own", many),
-                                                 T.StructField("__quoted", many)])
+    rows = add_from_column(rows, "__text", run, [T.StructField("__body", T.StringType()), T.StructField("__passages", many)])
     # Passages leave their task as hashes and lengths; only bodies are shuffled as text.
     one = rows.groupBy("__id").agg(F.min(F.struct(
-        "__body", prints("__own").alias("__own"), prints("__quoted").alias("__quoted"), "__row")).alias("__one"))
+        "__body", F.transform(F.array_distinct("__passages"), prints).alias("__passages"), "__row")).alias("__one"))
     split = materialize(one.select("__id", "__one.*"), "messages")
     bounds = split.agg(F.min("__id"), F.max("__id")).first()
     step = max(1, ((bounds[1] or 0) - (bounds[0] or 0)) // RANGES + 1)
     part = F.floor((F.col("id") - F.lit(bounds[0] or 0)) / step).cast("int")
 
-    def passages(column: str, wrote: bool) -> DataFrame:
-        return split.select(F.col("__id").alias("id"), F.inline(column)).withColumn("wrote", F.lit(wrote))
-
-    # The latest writer before each quote: inside the same range of ids, or else from the last range
-    # before it that has one. No task sees all uses of a common passage.
-    every = passages("__own", True).union(passages("__quoted", False)).withColumn("part", part)
-    writer = F.when(F.col("wrote"), F.col("id"))
-    inside = Window.partitionBy("print", "part").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
-    quotes = every.withColumn("near", F.max(writer).over(inside)).where("not wrote")
-    before = Window.partitionBy("print").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = every.groupBy("print", "part").agg(F.max(writer).alias("last")).withColumn("far", F.max("last").over(before))
-    linked = quotes.join(earlier.select("print", "part", "far"), ["print", "part"]).withColumn("parent", F.coalesce("near", "far"))
-    votes = linked.where("parent is not null").groupBy("id", "parent").agg(F.sum("size").alias("size"))
-    parents = materialize(votes.groupBy("id").agg(F.max(F.struct("size", "parent")).alias("best")).select("id", "best.parent"), "replies")
+    def find_writers(passages: DataFrame) -> DataFrame:
+        """Quoted passages with the latest earlier message that wrote each as ``parent``, or null."""
+        # The latest writer is in the same range of ids, or else in the last range before it that has one.
+        # No task sees all uses of a common passage.
+        every = passages.withColumn("part", part)
+        writer = F.when(F.col("level") == 0, F.col("id"))
+        inside = Window.partitionBy("print", "part").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+        quotes = every.withColumn("near", F.max(writer).over(inside)).where("level > 0")
+        before = Window.partitionBy("print").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = every.groupBy("print", "part").agg(F.max(writer).alias("last")).withColumn("far", F.max("last").over(before))
+        return quotes.join(earlier.select("print", "part", "far"), ["print", "part"]).select(
+            "id", "level", "print", "size", F.coalesce("near", "far").alias("parent"))
+
+    passages = split.select(F.col("__id").alias("id"), F.inline("__passages"))
+    linked = find_writers(passages)
+    votes = linked.where("parent is not null").groupBy("id", "level", "parent").agg(F.sum("size").alias("size"))
+    best = votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "size", "parent")).alias("best"))
+    parents = materialize(best.select("id", "best.parent"), "replies")
 
     # Threads are put in order by ids alone; the messages themselves are joined once, at the end.
     ids = split.select(F.col("__id").alias("id")).join(thread_starts(parents), "id", "left")

@@ -310,10 +310,19 @@ def test_threads_from_quotes(spark):
         10: (10, 1, None, "Shall we meet?"), 20: (20, 1, None, "Shall we meet?"), 30: (20, 2, 20, "Yes, at noon."),
         40: (20, 3, 30, "Fine."), 50: (50, 1, None, ""), 60: (60, 1, None, "Hm.")}
     assert len(out) == 6
-    assert split_quotes("a\n\n>b\n> c\n>>d")[1:] == (["a"], ["b c"])
+    assert split_quotes("a\n\n>b\n> c\n>>d")[1] == [(0, "a"), (1, "b c"), (2, "d")]
     assert rebuild_threads(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def test_threads_across_lost_messages(spark):
+    # Made-up mail; the message that 20 replies to is not there, and 40 quotes two known ones.
+    rows = [(10, "Shall we meet?"), (20, "> Yes, at noon.\n> > Shall we meet?\nFine."), (30, "Who else?"),
+            (40, "> Who else?\n>> Shall we meet?\n>> And a much longer line.\nAnn."), (50, "> lost\n> > lost too\n> > > Who else?\nBob.")]
+    out = rebuild_threads(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: (r.thread_id, r.parent_id) for r in out} == {
+        10: (10, None), 20: (10, 10), 30: (30, None), 40: (30, 30), 50: (30, 30)}
+
+
 def test_thread_starts_of_long_and_wide_threads(spark):
     rng = random.Random(9)
     parents = {i: i - 1 for i in range(1, 40)} | {i: rng.randrange(50, i) for i in range(51, 120)} | {i: 200 for i in range(201, 230)}
