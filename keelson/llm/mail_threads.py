@@ -2,7 +2,8 @@
 
 Each message is split by its quote marks into own passages and quoted ones. Passages are normalised
 and hashed, and a quoted passage is linked to the latest earlier message that wrote it. The message
-that wrote most of what another quotes is the one it replies to. Of nested quotes the outermost level
+that wrote most of what another quotes is the one it replies to. Passages that nobody wrote as a whole
+are looked up by their sentences and lines, because replies often quote a part or answer in between. Of nested quotes the outermost level
 with a known writer counts, so that a lost message does not cut its thread in two.
 """
 
@@ -19,6 +20,8 @@ from keelson.llm.frames import add_from_column, materialize
 
 _MARKS = re.compile(r"(?:[ \t]*>)*")
 _INTRO = re.compile(r".{0,200}\b(wrote|schrieb|a écrit|escribió)\s*:\s*")
+#: Ends of sentences in text with levelled white space.
+_STOPS = "(?<=[.!?…][\"'”’»)\\]]{0,2}) |(?<=[。！？])"
 #: Ranges of message ids in which a passage's latest writer is sought first.
 RANGES = 1_024
 
@@ -27,7 +30,8 @@ def split_quotes(text: str | None) -> tuple[str, list[tuple[int, str]]]:
     """Own text without quotes and lead-ins such as "Ann wrote:", and all passages with their quote level,
     which is 0 for own ones.
 
-    A passage is a run of lines of one level without a blank line, with white space and case levelled.
+    A passage is a run of lines of one level without a blank line, with case and the white space in
+    each line levelled.
     """
     own: list[str] = []
     passages: dict[int, list[list[str]]] = defaultdict(lambda: [[]])
@@ -46,7 +50,7 @@ def split_quotes(text: str | None) -> tuple[str, list[tuple[int, str]]]:
         if content.strip():
             passages[level][-1].append(" ".join(content.lower().split()))
         last = level
-    return "\n".join(own).strip("\n"), [(level, " ".join(p)) for level in sorted(passages) for p in passages[level] if p]
+    return "\n".join(own).strip("\n"), [(level, "\n".join(p)) for level in sorted(passages) for p in passages[level] if p]
 
 
 def thread_starts(parents: DataFrame) -> DataFrame:
@@ -81,8 +85,11 @@ def rebuild_threads(messages: DataFrame, id_column: str = "message_id", text_col
         return [list(x) for x in zip(*map(split_quotes, texts), strict=True)] if texts else [[], []]
 
     def prints(passage: Column) -> Column:
-        text = passage["text"]
-        return F.struct(passage["level"].alias("level"), F.xxhash64(text).alias("print"), F.length(text).alias("size"))
+        text = F.translate(passage["text"], "\n", " ")
+        parts = F.array_distinct(F.concat(F.split(text, _STOPS), F.split(passage["text"], "\n")))
+        parts = F.filter(parts, lambda p: p != "")
+        return F.struct(passage["level"].alias("level"), F.xxhash64(text).alias("print"), F.length(text).alias("size"),
+                        F.transform(parts, lambda p: F.xxhash64(p)).alias("parts"), F.transform(parts, F.length).alias("sizes"))
 
     many = T.ArrayType(T.StructType([T.StructField("level", T.IntegerType()), T.StructField("text", T.StringType())]))
     rows = messages.where(F.col(f"`{id_column}`").isNotNull()).select(
@@ -111,7 +118,16 @@ def rebuild_threads(messages: DataFrame, id_column: str = "message_id", text_col
             "id", "level", "print", "size", F.coalesce("near", "far").alias("parent"))
 
     passages = split.select(F.col("__id").alias("id"), F.inline("__passages"))
-    linked = find_writers(passages)
+    linked = materialize(find_writers(passages.drop("parts", "sizes")), "quotes")
+    missed = linked.where("parent is null").select("id", "level", "print")
+    if not missed.isEmpty():
+        def parts(whole: DataFrame) -> DataFrame:
+            pairs = F.arrays_zip(F.col("parts").alias("print"), F.col("sizes").alias("size"))
+            return whole.select("id", "level", F.inline(pairs).alias("print", "size")).distinct()
+
+        asked = parts(passages.join(missed, ["id", "level", "print"], "left_semi"))
+        wrote = parts(passages.where("level = 0")).join(asked.select("print").distinct(), "print", "left_semi")
+        linked = linked.union(find_writers(asked.unionByName(wrote)))
     votes = linked.where("parent is not null").groupBy("id", "level", "parent").agg(F.sum("size").alias("size"))
     best = votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "size", "parent")).alias("best"))
     parents = materialize(best.select("id", "best.parent"), "replies")

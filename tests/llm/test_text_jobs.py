@@ -310,7 +310,7 @@ def test_threads_from_quotes(spark):
         10: (10, 1, None, "Shall we meet?"), 20: (20, 1, None, "Shall we meet?"), 30: (20, 2, 20, "Yes, at noon."),
         40: (20, 3, 30, "Fine."), 50: (50, 1, None, ""), 60: (60, 1, None, "Hm.")}
     assert len(out) == 6
-    assert split_quotes("a\n\n>b\n> c\n>>d")[1] == [(0, "a"), (1, "b c"), (2, "d")]
+    assert split_quotes("a\n\n>b\n> c\n>>d")[1] == [(0, "a"), (1, "b\nc"), (2, "d")]
     assert rebuild_threads(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
@@ -323,6 +323,16 @@ def test_threads_across_lost_messages(spark):
         10: (10, None), 20: (10, 10), 30: (30, None), 40: (30, 30), 50: (30, 30)}
 
 
+def test_threads_from_partly_quoted_paragraphs(spark):
+    # Made-up mail: 20 quotes one sentence wrapped anew, 30 answers between the lines, 40 quotes a line that ends in mid-sentence.
+    rows = [(10, "The hall is free on Monday. We could\nmeet there at noon, if the others\nagree. Who brings the keys?"), (15, "Something else."),
+            (20, "> We could meet there\n> at noon, if the others agree.\nThey do."),
+            (30, "> The hall is free on Monday. We could\nGood.\n> meet there at noon, if the others\n> agree. Who brings the keys?\nI do."),
+            (40, "> meet there at noon, if the others\nWho?"), (50, "> Nobody wrote this. Really.\nHm.")]
+    out = rebuild_threads(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in out} == {10: None, 15: None, 20: 10, 30: 10, 40: 10, 50: None}
+
+
 def test_thread_starts_of_long_and_wide_threads(spark):
     rng = random.Random(9)
     parents = {i: i - 1 for i in range(1, 40)} | {i: rng.randrange(50, i) for i in range(51, 120)} | {i: 200 for i in range(201, 230)}
