@@ -14,7 +14,7 @@ from keelson.llm.near_copies import group_near_copies
 from keelson.llm.quality import judge_quality, language_references
 from keelson.llm.repeated_passages import remove_repeated_passages
 from keelson.llm.sampling import labelled_sample
-from keelson.llm.web_archive import read_archives, write_pages
+from keelson.llm.web_archive import page_of, read_archives, write_pages
 from keelson.session import run_folder
 from keelson.sources.tables import read_table
 
@@ -96,8 +96,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = read_archives(spark, path)
 
     def page(column: str) -> Column:
-        key = F.substring_index(column, ":", -1)
-        return F.when(key != "", key).cast("long")
+        return page_of(F.col(column)).cast("long")
 
     rows = records.select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"), "payload_bytes",
                           "payload_digest", "intact")

@@ -9,11 +9,10 @@ transfer framing puts a chunk boundary there.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,32 +80,39 @@ def page_records(record_id: str, uri: str | None, date: str, digest: str, first:
     return out
 
 
+def page_of(record_id: Column) -> Column:
+    """Page id in a record id that ``write_pages`` made; null for pages without one."""
+    return F.nullif(F.regexp_extract(record_id, "^urn:page:(.*):[0-9a-f]{40}:[0-9a-f]+$", 1), F.lit(""))
+
+
 def write_pages(pages: DataFrame, path: str, date: str, least_revisit: int = 1_000, segment: int = 100_000) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) as gzip archives in the new
     folder ``path``.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes the one with the largest id holds
     the payload, and the others revisit it. A null page is an empty payload. A repeated row is written
-    again in the same way. Which page holds a payload is decided on digests alone; payloads are
+    again in the same way. Record ids are made of page id, payload digest and a hash of the URL, so that
+    pages without an id, or with the same one, stay apart (``page_of`` gives the page id). Which page holds a payload is decided on digests alone; payloads are
     shuffled once, by page.
     """
     pages = pages.select(F.col("page_id").cast("string").alias("page_id"), F.col("page_id").cast("long").alias("rank"), "url",
                          F.coalesce("html", F.lit("")).alias("html"))
-    pages = pages.withColumn("digest", F.sha1("html"))
-    prints = pages.where(F.octet_length("html") >= least_revisit).groupBy("digest", "page_id", "rank").count()
-    holders = prints.groupBy("digest").agg(F.max("rank").alias("first"))
-    visits = prints.join(holders, "digest").where("rank < first or rank is null and first is not null").select(
-        "digest", F.coalesce("page_id", F.lit("")).alias("key"), "first")
+    pages = pages.withColumns({"digest": F.sha1("html"), "place": F.hex(F.xxhash64(F.coalesce("url", F.lit(""))))})
+    pages = pages.withColumn("place", F.lower("place"))
+    prints = pages.where(F.octet_length("html") >= least_revisit).groupBy("digest", "page_id", "rank").agg(F.max("place").alias("place"))
+    holders = prints.groupBy("digest").agg(F.max(F.struct("rank", "page_id", "place")).alias("holder"))
+    visits = prints.join(holders, "digest").where("rank < holder.rank or rank is null and holder.rank is not null").select(
+        "digest", F.coalesce("page_id", F.lit("")).alias("key"), F.concat_ws(":", "holder.page_id", "digest", "holder.place").alias("first"))
     rows = pages.withColumn("key", F.coalesce("page_id", F.lit(""))).join(visits, ["digest", "key"], "left").select(
-        "key", "url", "digest", "first", F.when(F.col("first").isNull(), F.col("html")).otherwise("").alias("html"))
+        "key", "url", "digest", "place", "first", F.when(F.col("first").isNull(), F.col("html")).otherwise("").alias("html"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for cut in range(0, whole.num_rows, 1_000):
                 out: list[str] = []
-                for key, url, digest, first, html in zip(*(c.to_pylist() for c in whole.slice(cut, 1_000).columns), strict=True):
+                for key, url, digest, place, first, html in zip(*(c.to_pylist() for c in whole.slice(cut, 1_000).columns), strict=True):
                     other = None if first is None else f"urn:page:{first}"
-                    out += page_records(f"urn:page:{key}", url, date, digest, other, html, segment)
+                    out += page_records(f"urn:page:{key}:{digest}:{place}", url, date, digest, other, html, segment)
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], names=["value"])
 
     rows.mapInArrow(build, "value string").write.option("lineSep", _END).option("compression", "gzip").text(path)
@@ -178,16 +184,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own in batch.column(0).to_pylist():
+            for own in batch.column(0):
                 # A record that was written several times has each segment as often.
-                times = Counter(own)
+                times = {part["value"]: part["times"] for part in own.as_py()}
                 copies = min(times.values()) if len(set(times.values())) == 1 else 1
                 parts = sorted(map(_parse, times), key=lambda p: _number(p[0]))
                 block = b"".join(p[1] for p in parts)
                 total = parts[-1][0].get("warc-segment-total-length", str(len(block)) if len(parts) == 1 else "")
                 complete = [_number(p[0]) for p in parts] == list(range(1, len(parts) + 1)) and total == str(len(block))
-                yield _table([_finish(parts[0][0], block, complete and all(p[2] for p in parts))] * copies)
+                record = _table([_finish(parts[0][0], block, complete and all(p[2] for p in parts))])
+                yield from (record for _ in range(copies))
 
     segments = raw.where(parted).mapInArrow(origins, "origin string, value binary")
-    joined = segments.groupBy("origin").agg(F.collect_list("value").alias("parts")).select("parts").mapInArrow(join, _RECORDS)
+    # Equal segments are counted first: however often a page was written, one task gets it once.
+    counted = segments.groupBy("origin", "value").agg(F.count("*").alias("times"))
+    joined = counted.groupBy("origin").agg(F.collect_list(F.struct("value", "times")).alias("parts")).select("parts").mapInArrow(join, _RECORDS)
     return raw.where(~parted).mapInArrow(single, _RECORDS).union(joined)

@@ -24,7 +24,7 @@ from keelson.llm.quality import judge_quality, language_references
 from keelson.llm.repeated_passages import remove_repeated_passages
 from keelson.llm.sampling import labelled_sample
 from keelson.llm.token_counts import CountTree, apply_edits, build_count_trees, cut_leaves, pack_leaves
-from keelson.llm.web_archive import VERSION, frame_chunks, read_archives, read_chunks, write_pages
+from keelson.llm.web_archive import VERSION, frame_chunks, page_of, read_archives, read_chunks, write_pages
 from keelson.llm.words import shingle_sets, split_words, window_hashes
 from keelson.session import run_folder
 
@@ -239,7 +239,12 @@ def test_archives_round_trip(spark):
     rows = [(1, "http://a/\r\nx", big), (2, None, big), (3, "u", big), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (7, "u", marker), (7, "u", marker)]
     path = run_folder(spark, "test-archives")
     write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), path, "2026-01-01T00:00:00Z", segment=700)
-    got = read_archives(spark, path).collect()
+
+    def read(folder: str):
+        pages = {c: F.concat(F.lit("urn:page:"), page_of(F.col(c))) for c in ("record_id", "refers_to")}
+        return read_archives(spark, folder).withColumns(pages).collect()
+
+    got = read(path)
     assert len(got) == len(rows) and all(r.intact for r in got)
     kinds = {r.record_id: (r.record_type, r.refers_to) for r in got}
     assert kinds["urn:page:1"] == kinds["urn:page:2"] == ("revisit", "urn:page:3")
@@ -252,7 +257,19 @@ def test_archives_round_trip(spark):
     text = spark.read.option("lineSep", VERSION).text(path).where("value <> '' and not value like '%Segment-Number: 2%'")
     broken = run_folder(spark, "test-archives")
     text.select(F.concat(F.lit(VERSION), "value").alias("value")).write.option("lineSep", "\n").text(broken)
-    assert {r.record_id for r in read_archives(spark, broken).collect() if not r.intact} == {"urn:page:3", "urn:page:7"}
+    assert {r.record_id for r in read(broken) if not r.intact} == {"urn:page:3", "urn:page:7"}
+
+
+def test_long_pages_without_an_id_of_their_own(spark):
+    # Made-up pages in several segments each; some share an id or a payload, and one row is there three times.
+    texts = [c * 3_000 for c in "abcd"]
+    rows = [(None, "u", texts[0]), (None, "u", texts[1]), (None, "v", texts[1]), (5, "u", texts[2]), (5, "u", texts[3]), (5, "w", texts[3])]
+    rows += [rows[0]] * 2
+    path = run_folder(spark, "test-archives")
+    write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), path, "2026-01-01T00:00:00Z", segment=700)
+    got = read_archives(spark, path).withColumn("page", page_of(F.col("record_id")).cast("long")).collect()
+    assert all(r.intact for r in got)
+    assert Counter((r.page, r.target_uri, r.payload.decode()) for r in got) == Counter(rows)
 
 
 def test_chunks():
