@@ -7,9 +7,11 @@ language decides.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.llm.frames import materialize
+
 _BLANK = "\\x20\\x09-\\x0D"
 _SYMBOLS = "#*$%&|<>"
 #: Character classes; all other characters form one more.
@@ -78,13 +80,17 @@ def base_measures(docs: DataFrame, text_column: str = "text", repeat_window: int
 def language_references(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", common: int = 25) -> list[dict]:
     """Per language, the shares of character classes and of its ``common`` most frequent words.
 
-    All texts with a language are counted. Frequent words are found by Spark's bounded top-k sketch,
-    so that the result has a few rows per language, whatever the size of the vocabulary.
+    All words of all texts with a language are counted; of equally frequent words the first in
+    alphabetical order count as more common.
     """
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     own = docs.where(F.col(f"`{lang_column}`").isNotNull()).select(F.col(f"`{lang_column}`").alias("lang"), text.alias("text"))
-    words = own.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang").agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k(word, {common}, 10000)").alias("top"))
+    counts = own.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("count"))
+    counts = materialize(counts, "words")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("place", place).where(F.col("place") <= common).groupBy("lang").agg(
+        F.collect_list(F.struct("word", "count")).alias("top"))
+    words = counts.groupBy("lang").agg(F.sum("count").alias("n")).join(top, "lang")
     measured = own.withColumn("rest", _without(F.col("text"), "\\p{Ll}")).select("lang", *class_counts(F.col("text")))
     shares = measured.groupBy("lang").agg(*[F.sum(F.col(c)).alias(c) for c in [*CLASSES, "all"]])
     found = []
@@ -93,7 +99,7 @@ def language_references(docs: DataFrame, text_column: str = "text", lang_column:
         classes = [row[c] / total for c in CLASSES]
         found.append({
             "lang": row["lang"], "classes": [*classes, max(0.0, 1 - sum(classes))],
-            "words": {t["item"]: t["count"] / row["n"] for t in row["top"]},
+            "words": {t["word"]: t["count"] / row["n"] for t in row["top"]},
         })
     return found
 

@@ -234,6 +234,15 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert language_references(empty) == [] and judge_quality(empty, []).count() == 0
 
 
+def test_common_words_of_a_large_vocabulary(spark):
+    # Made-up words: 40,000 rare ones and 30 that are a little more frequent.
+    words = [f"w{i}" for i in range(40_000)] * 3 + [f"c{i}" for i in range(30) for _ in range(10 + i)]
+    random.Random(6).shuffle(words)
+    rows = [(" ".join(words[i : i + 500]), "xx") for i in range(0, len(words), 500)]
+    found = language_references(spark.createDataFrame(rows, "text string, lang string"))
+    assert found[0]["words"] == {f"c{i}": (10 + i) / len(words) for i in range(5, 30)}
+
+
 def test_archives_round_trip(spark):
     big, marker = "é<p>" * 900, "a" + VERSION + VERSION + "\r\n\r\nb" * 300
     rows = [(1, "http://a/\r\nx", big), (2, None, big), (3, "u", big), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (7, "u", marker), (7, "u", marker)]
