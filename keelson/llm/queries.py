@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from keelson.llm import language, toxicity
 from keelson.llm.benchmark_overlap import find_benchmark_passages
 from keelson.llm.bpe import encode_texts
+from keelson.llm.importance import resample_documents
 from keelson.llm.near_copies import group_near_copies
 from keelson.llm.quality import judge_quality, language_references
 from keelson.llm.repeated_passages import remove_repeated_passages
 from keelson.llm.sampling import labelled_sample
+from keelson.llm.url_rules import judge_urls
 from keelson.llm.web_archive import page_of, read_archives, write_pages
 from keelson.session import run_folder
 from keelson.sources.tables import read_table
@@ -22,6 +24,14 @@ from keelson.sources.tables import read_table
 TRAINING_ROWS = 4_000
 TRAINING_CHARS = 20_000
 TOKENIZER = "word_bpe_49k.json"
+#: Which sites and sections to take pages from: host, path and verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -106,3 +116,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     out = rows.join(sizes, ["refers_to", "payload_digest"], "left")
     return out.select("page_id", F.coalesce("size", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to",
                       "intact")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return resample_documents(docs, read_table(spark, folder, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the URL rules on each page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
