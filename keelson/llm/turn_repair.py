@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from keelson.llm.frames import materialize
 
 #: Turns searched together at most.
-PIECE = 200
+PIECE = 32
 #: States between turns: nothing yet, after a system turn, after a user turn, after an assistant turn.
 START, SYSTEM, USER, ASSISTANT = range(4)
 #: State after a new or renamed turn: users speak first, then both take turns.
@@ -50,51 +50,49 @@ def cheapest_edits(turns: list[tuple[str, int]], before: int, after: int | None)
     here and must end properly; with it, nothing is inserted behind the last turn. None if the state
     ``after`` cannot be reached.
     """
+    if after == START != before or after == SYSTEM and (
+            before > SYSTEM or before == START and ("s", SOUND) not in turns and ("s", TRUNCATED) not in turns):
+        return None
     size = len(turns)
-    # What the turns from each place on cost at least.
+    # What the rest from a place costs at least: at first its required deletions and truncated turns, by
+    # state as soon as a search from there has failed.
     least = [0] * (size + 1)
     for i in range(size - 1, -1, -1):
         fault = turns[i][1]
         least[i] = least[i + 1] + (DELETE_COST if fault >= DUPLICATE else int(fault == TRUNCATED))
+    needed: dict[tuple[int, int], int] = {}
+
+    def search(i: int, state: int, left: int) -> str | None:
+        if needed.get((i, state), least[i]) > left:
+            return None
+        if i == size and (state == after if after is not None else not ENDING[state]):
+            return ""
+        steps = []
+        if i < size:
+            initial, fault = turns[i]
+            steps.append(("D", DELETE_COST, i + 1, state))
+        if i < size or after is None:
+            steps.append(("I", INSERT_COST, i, NEXT[state]))
+        if i < size and fault < DUPLICATE:
+            if (state, initial) in KEEP:
+                steps.append(("K", fault, i + 1, KEEP[state, initial]))
+            steps.append(("R", RENAME_COST + fault, i + 1, NEXT[state]))
+        for letter, cost, place, then in steps:
+            found = search(place, then, left - cost)
+            if found is not None:
+                return letter + found
+        needed[i, state] = min((cost + needed.get((place, then), least[place]) for _, cost, place, then in steps), default=highest + 1)
+        return None
+
+    # Deleting all turns and inserting two is always enough where the state can be reached.
     highest = DELETE_COST * size + 2 * INSERT_COST
     bound = least[0]
     while bound <= highest:
-        failed: dict[tuple[int, int], int] = {}
-        beyond = [highest + 1]
-
-        def search(i: int, state: int, left: int) -> str | None:
-            if least[i] > left:
-                beyond[0] = min(beyond[0], bound + least[i] - left)
-                return None
-            if i == size and (state == after if after is not None else not ENDING[state]):
-                return ""
-            if failed.get((i, state), -1) >= left:
-                return None
-            if i < size:
-                initial, fault = turns[i]
-                found = search(i + 1, state, left - DELETE_COST)
-                if found is not None:
-                    return "D" + found
-            if i < size or after is None:
-                found = search(i, NEXT[state], left - INSERT_COST)
-                if found is not None:
-                    return "I" + found
-            if i < size and fault < DUPLICATE:
-                if (state, initial) in KEEP:
-                    found = search(i + 1, KEEP[state, initial], left - fault)
-                    if found is not None:
-                        return "K" + found
-                found = search(i + 1, NEXT[state], left - fault - RENAME_COST)
-                if found is not None:
-                    return "R" + found
-            failed[i, state] = left
-            return None
-
         edits = search(0, before, bound)
         if edits is not None:
             return bound, edits
-        bound = beyond[0]
-    return None
+        bound = max(bound + 1, needed[0, before])
+    raise AssertionError("every reachable state is within the highest bound")
 
 
 def edited_turns(edits: str, before: int, roles: list[str], texts: list[str]) -> list[tuple[str, str]]:
