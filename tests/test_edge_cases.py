@@ -57,7 +57,7 @@ def test_history_that_starts_with_a_reuse_upgrade(spark):
              "layer int, source string, path array<string>, value_json string")
     rows = [("r", "c", 4, "upgrade", "reuse", None, None, 1, "s", ["a"], "1"), ("r", "c", 5, "rollback", None, 2, None, None, None, None, None),
             ("r", "c", 6, "upgrade", "reuse", None, None, 1, "s", ["b"], "2")]
-    layers = config.with_row_order(spark.createDataFrame(rows, kinds)) if "_metadata" in kinds else spark.createDataFrame(rows, kinds)
+    layers = spark.createDataFrame(rows, kinds)
     got = {(r.revision, tuple(r.path), r.value_json) for r in config.revision_history(layers).collect()}
     assert got == {(4, ("a",), "1"), (6, ("b",), "2")}
     assert {r.revision for r in config.revision_history(layers, latest_only=True).collect()} == {6}
