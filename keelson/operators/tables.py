@@ -1,7 +1,7 @@
 """Table changes, constraints and relational jobs over stored orders and lines.
 
 Spark's Parquet tables accept no ``UPDATE``/``DELETE`` or constraint clauses, so every change
-returns the next version of the table (written to a new location by the caller) and every
+returns the next version of the table (put in place by ``keelson.stored``) and every
 constraint is a job that reports violations in one scan.
 """
 
@@ -49,45 +49,6 @@ def cascade_delete(parents: DataFrame, children: DataFrame, deleted: F.Column, k
     return parents.join(gone, key, "left_anti"), children.join(gone, key, "left_anti")
 
 
-def evolve_orders(orders: DataFrame) -> DataFrame:
-    """Add ``channel`` (default 'web'), drop ``submitted_at``, rename ``customer_id`` to ``buyer_id``,
-    retype ``version`` to int (values out of range become null)."""
-    return (
-        orders.withColumn("channel", F.lit("web"))
-        .drop("submitted_at")
-        .withColumnRenamed("customer_id", "buyer_id")
-        .withColumn("version", F.col("version").try_cast("int"))
-    )
-
-
-# Allowed order-line currencies.
-CURRENCIES = ["CNY", "USD", "EUR", "GBP", "JPY"]
-
-
-def check_line_columns(lines: DataFrame) -> DataFrame:
-    """Violations of the order-line column rules: not_null, check, length, enum and unsigned."""
-    q, p, cur = F.col("quantity"), F.col("unit_price"), F.col("currency")
-
-    def rule(cond: F.Column, column: str, name: str) -> F.Column:
-        return F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule")))
-
-    rules = [rule(F.col(c).isNull(), c, "not_null") for c in
-             ["order_id", "line_id", "product_id", "quantity", "unit_price", "currency"]]
-    rules += [
-        rule(~(q > 0), "quantity", "check"),
-        rule(~(p >= 0), "unit_price", "check"),
-        rule(F.length("line_id") > 50, "line_id", "length"),
-        rule(F.length("product_id") > 50, "product_id", "length"),
-        rule(~cur.isin(*CURRENCIES), "currency", "enum"),
-        rule((q < 0) | (q > 255), "quantity", "unsigned"),
-    ]
-    return (
-        lines.select("line_id", F.explode(F.array_compact(F.array(*rules))).alias("v"))
-        .select("line_id", "v.column_name", "v.rule")
-        .distinct()
-    )
-
-
 def duplicate_keys(df: DataFrame, table: str, cols: list[str], primary: bool) -> DataFrame:
     """Key values held by more than one row; for a primary key a null key is a violation too."""
     any_null = F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull()

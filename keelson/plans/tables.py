@@ -51,14 +51,6 @@ def update_where(spark: SparkSession, base: str) -> DataFrame:
     return ops.cap_quantities(_lines(spark, base), 100)
 
 
-def evolve_schema(spark: SparkSession, base: str) -> DataFrame:
-    return store("evolve_schema", orders=ops.evolve_orders(_orders(spark, base)))["orders"]
-
-
-def check_columns(spark: SparkSession, base: str) -> DataFrame:
-    return ops.check_line_columns(_lines(spark, base))
-
-
 def check_keys(spark: SparkSession, base: str) -> DataFrame:
     return ops.duplicate_keys(_lines(spark, base), "order_lines", ["line_id"], primary=True).unionByName(
         ops.duplicate_keys(_orders(spark, base), "sales_orders", ["order_id", "snapshot_date"], primary=False)
@@ -75,12 +67,6 @@ def assign_serial(spark: SparkSession, base: str) -> DataFrame:
     return ops.assign_serial(latest, ["created_at", "order_id"], start=1000).select("order_id", "serial")
 
 
-def merge_order_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The merged orders; the counts of inserted, updated and kept rows are written beside them."""
-    target, source = latest_orders(spark, base, PREVIOUS), latest_orders(spark, base, LATEST)
-    return store("merge_order_snapshot", orders=ops.upsert(target, source), counts=ops.upsert_counts(target, source))["orders"]
-
-
 def classify_quantity(spark: SparkSession, base: str) -> DataFrame:
     return ops.classify_quantity(_lines(spark, base), 100)
 
@@ -139,31 +125,6 @@ def translate_status_codes(spark: SparkSession, base: str) -> DataFrame:
     return msg.translate_status_codes(read_table(spark, base, "inbox_messages"))
 
 
-def customer_order_count_function(spark: SparkSession, base: str, day: str = LATEST) -> DataFrame:
-    """Register a SQL function counting a customer's submitted orders, call it, then drop it.
-
-    Spark inlines the function body when the query is analysed and decorrelates the scalar
-    subquery into an aggregate joined on the customer, so the call is a join, not a per-row lookup.
-    """
-    view = "keelson_sales_orders"
-    _orders(spark, base).createOrReplaceTempView(view)
-    spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION submitted_order_count(cid STRING) RETURNS BIGINT
-        RETURN (SELECT count(*) FROM {view}
-                WHERE customer_id = cid AND status = 'Submitted' AND snapshot_date = DATE'{day}')"""
-    )
-    try:
-        result = spark.sql(
-            f"""SELECT customer_id, submitted_order_count(customer_id) AS submitted_orders
-                FROM (SELECT DISTINCT customer_id FROM {view}
-                      WHERE snapshot_date = DATE'{day}' AND customer_id IS NOT NULL)"""
-        )
-        result.schema  # analysed now, while the function exists
-    finally:
-        spark.sql("DROP TEMPORARY FUNCTION IF EXISTS submitted_order_count")
-    return result
-
-
 ORDERS_DDL = SCHEMAS["sales_orders"]
 LINES_DDL = SCHEMAS["order_lines"]
 
@@ -238,12 +199,6 @@ SELECT order_id, line_id, product_id,
 FROM order_lines
 """
 
-EVOLVE_SCHEMA_SQL = """
-SELECT order_id, snapshot_date, customer_id AS buyer_id, currency, status, created_at,
-       TRY_CAST(version AS INTEGER) AS version, 'web' AS channel
-FROM sales_orders
-"""
-
 CHECK_REFERENCES_SQL = """
 SELECT DISTINCT order_id, line_id FROM order_lines
 WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM sales_orders WHERE order_id IS NOT NULL)
@@ -257,36 +212,11 @@ SELECT 'sales_orders', order_id || '|' || CAST(snapshot_date AS VARCHAR), count(
 WHERE order_id IS NOT NULL AND snapshot_date IS NOT NULL GROUP BY order_id, snapshot_date HAVING count(*) > 1
 """
 
-CHECK_COLUMNS_SQL = """
-WITH v AS (
-  SELECT line_id, 'order_id' AS column_name, 'not_null' AS rule FROM order_lines WHERE order_id IS NULL
-  UNION ALL SELECT line_id, 'line_id', 'not_null' FROM order_lines WHERE line_id IS NULL
-  UNION ALL SELECT line_id, 'product_id', 'not_null' FROM order_lines WHERE product_id IS NULL
-  UNION ALL SELECT line_id, 'quantity', 'not_null' FROM order_lines WHERE quantity IS NULL
-  UNION ALL SELECT line_id, 'unit_price', 'not_null' FROM order_lines WHERE unit_price IS NULL
-  UNION ALL SELECT line_id, 'currency', 'not_null' FROM order_lines WHERE currency IS NULL
-  UNION ALL SELECT line_id, 'quantity', 'check' FROM order_lines WHERE NOT (quantity > 0)
-  UNION ALL SELECT line_id, 'unit_price', 'check' FROM order_lines WHERE NOT (unit_price >= 0)
-  UNION ALL SELECT line_id, 'line_id', 'length' FROM order_lines WHERE length(line_id) > 50
-  UNION ALL SELECT line_id, 'product_id', 'length' FROM order_lines WHERE length(product_id) > 50
-  UNION ALL SELECT line_id, 'currency', 'enum' FROM order_lines WHERE currency NOT IN ('CNY', 'USD', 'EUR', 'GBP', 'JPY')
-  UNION ALL SELECT line_id, 'quantity', 'unsigned' FROM order_lines WHERE quantity < 0 OR quantity > 255
-)
-SELECT DISTINCT line_id, column_name, rule FROM v
-"""
-
 ASSIGN_SERIAL_SQL = f"""
 SELECT order_id, (1000 + row_number() OVER (ORDER BY created_at, order_id))::BIGINT AS serial
 FROM sales_orders WHERE snapshot_date = DATE '{LATEST}'
 """
 
-MERGE_ORDER_SNAPSHOT_SQL = f"""
-SELECT * FROM sales_orders WHERE snapshot_date = DATE '{LATEST}'
-UNION ALL
-SELECT * FROM sales_orders WHERE snapshot_date = DATE '{PREVIOUS}'
-  AND order_id NOT IN (SELECT order_id FROM sales_orders WHERE snapshot_date = DATE '{LATEST}')
-"""
-
 DIFF_ORDER_SNAPSHOTS_SQL = f"""
 WITH o AS (SELECT * FROM sales_orders WHERE snapshot_date = DATE '{PREVIOUS}'),
 n AS (SELECT * FROM sales_orders WHERE snapshot_date = DATE '{LATEST}'),
@@ -354,13 +284,6 @@ WHERE snapshot_date = DATE '{LATEST}' AND status = 'Submitted' AND customer_id I
 GROUP BY customer_id HAVING count(order_id) >= 2
 """
 
-CUSTOMER_ORDER_COUNT_FUNCTION_SQL = f"""
-SELECT c.customer_id, count(s.order_id)::BIGINT AS submitted_orders
-FROM (SELECT DISTINCT customer_id FROM sales_orders WHERE snapshot_date = DATE '{LATEST}' AND customer_id IS NOT NULL) c
-LEFT JOIN sales_orders s ON s.customer_id = c.customer_id AND s.status = 'Submitted' AND s.snapshot_date = DATE '{LATEST}'
-GROUP BY c.customer_id
-"""
-
 LOOKUP_REQUEST_ORDERS_SQL = f"""
 WITH r AS (
   SELECT event_id, arg_min_null(order_id, (received_at, body)) AS order_id FROM inbox_messages
