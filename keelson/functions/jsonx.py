@@ -7,6 +7,7 @@ then read with Spark's variant functions.
 from __future__ import annotations
 
 import json
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -61,11 +62,17 @@ def value_types(text: str | None) -> set[tuple[tuple[str, ...], str]]:
     return found
 
 
-def _problem(text: Column, ignore_case: bool = False) -> Column:
+@cache
+def _checker(ignore_case: bool):
+    """One function per setting, so that Spark parses a text once although several columns ask about it."""
     def check(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: json_problem(t, ignore_case))
 
-    return F.pandas_udf(check, StringType())(text)
+    return F.pandas_udf(check, StringType())
+
+
+def _problem(text: Column, ignore_case: bool = False) -> Column:
+    return _checker(ignore_case)(text)
 
 
 def parse_variant(c: str | Column) -> Column:
@@ -76,9 +83,9 @@ def is_json_null_literal(c: str | Column) -> Column:
     return F.btrim(col_of(c), F.lit(" \t\r\n")) == "null"
 
 
-def is_valid_json(c: str | Column) -> Column:
+def is_valid_json(c: str | Column, ignore_case: bool = False) -> Column:
     """Parseable JSON, duplicates allowed."""
-    return ~_problem(col_of(c)).eqNullSafe(INVALID)
+    return ~_problem(col_of(c), ignore_case).eqNullSafe(INVALID)
 
 
 def starts_object(c: str | Column) -> Column:

@@ -123,7 +123,9 @@ def save_entity_graphs(
     )
     reason = F.when(F.col("_dup"), F.lit("duplicate_entity")).when(F.col("_badq") == 1, F.lit("bad_quantity")).when(
         F.col("_kept") == 1, F.lit("existing_key"))
-    graphs = per_graph.withColumn("reason", reason)
+    # Both results need the verdicts; they are small and worked out once.
+    shared_dir(entities.sparkSession)
+    graphs = per_graph.select("graph_id", "_root", reason.alias("reason")).checkpoint()
     rejected = graphs.filter(F.col("reason").isNotNull()).select("graph_id", "reason")
     valid = graphs.filter(F.col("reason").isNull()).select("graph_id", F.col("_root").alias("root_id"))
     changes = (

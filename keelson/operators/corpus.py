@@ -20,6 +20,7 @@ from keelson.functions.markdown import fenced_blocks, find_spans, mask_spans, re
 from keelson.functions.paths import encode_path, folder_of, resolve_link
 from keelson.functions.text import trim_unicode
 from keelson.session import shared_dir
+from keelson.sinks import write_table
 
 
 def text_of(content: Column) -> Column:
@@ -77,16 +78,10 @@ def verify_manifest(files: DataFrame, list_name: str = "SHA256SUMS") -> DataFram
 def dedup_by_content(files: DataFrame) -> DataFrame:
     """One row per distinct content: digest, smallest path, number of copies and all paths.
 
-    Files are grouped by digest first; only digests held by several files are grouped again by
-    their bytes to confirm equality, so unique files never ship their content through a shuffle.
+    Contents are the same if their SHA-256 digest and length are, so no file's bytes pass a shuffle.
     """
-    d = files.select("path", "content", sha256_hex("content").alias("sha256"))
-    counts = d.groupBy("sha256").agg(F.count(F.lit(1)).alias("_n"))
-    single = d.join(counts.filter("_n = 1"), "sha256").select(
-        "sha256", F.col("path").alias("keep_path"), F.lit(1).cast("bigint").alias("copies"), F.array("path").alias("paths"))
-    repeated = d.join(counts.filter("_n > 1").select("sha256"), "sha256").groupBy("sha256", "content").agg(
-        F.min("path").alias("keep_path"), F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths"))
-    return single.unionByName(repeated.drop("content"))
+    return files.groupBy(sha256_hex("content").alias("sha256"), F.length("content").alias("_size")).agg(
+        F.min("path").alias("keep_path"), F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths")).drop("_size")
 
 
 def flip_first_bit(content: Column) -> Column:
@@ -113,7 +108,7 @@ def truncation_collisions(texts: DataFrame, col: str = "body", bits: tuple[int,
         "p.bits", "p.prefix").agg(F.count(F.lit(1)).alias("c"))
     # Every distinct digest falls in exactly one prefix group per cut, so n is the sum of the groups.
     per_bits = per_prefix.groupBy("bits").agg(
-        F.sum("c").alias("n"), F.sum(F.col("c") * (F.col("c") - 1) / 2).cast("bigint").alias("pairs"))
+        F.sum("c").alias("n"), F.sum(F.expr("c * (c - 1) div 2")).alias("pairs"))
     return per_bits.select(
         F.col("bits").cast("int"), F.col("n").cast("bigint"), "pairs",
         (F.col("n").cast("double") * (F.col("n") - 1) / 2 / F.pow(F.lit(2.0), F.col("bits"))).alias("expected"))
@@ -289,37 +284,59 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
-def _occurrences(tokens: str, token: str) -> Column:
-    return F.size(F.filter(tokens, lambda x: x == F.lit(token)))
+def search_index(files: DataFrame) -> DataFrame:
+    """Postings of all notes: what each token adds to a note's score, 3 points per occurrence in the title (first
+    level-1 heading outside fenced code) and 1 per occurrence anywhere in the text.
+
+    ``shelf`` spreads tokens over folders when the index is written, see :func:`write_index`.
+    """
+    titles = F.filter("lines", lambda x: ~x["fenced"] & F.startswith(x["line"], F.lit("# ")))
+    body = tokens_of(F.array_join(F.transform("lines", lambda x: x["line"]), "\n"))
+    title = tokens_of(F.coalesce(F.substring(F.get(titles, 0)["line"], 3, 1 << 30), F.lit("")))
+
+    def worth(tokens: Column, points: int) -> Column:
+        return F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(points).alias("points")))
+
+    points = note_lines(files).select("path", F.explode(F.concat(worth(body, 1), worth(title, 3))).alias("t")).groupBy("path", "t.token").agg(F.sum("t.points").alias("points"))
+    return points.withColumn("shelf", shelf_of(F.col("token")))
+
+
+SHELVES = 64
 
 
-def search_corpus(files: DataFrame, queries: dict[str, str], k: int = 10) -> DataFrame:
-    """Top ``k`` notes per query: 3 points per query token in the title (first level-1 heading
-    outside fenced code), 1 per occurrence anywhere in the text; ties by path.
+def shelf_of(token: Column) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(SHELVES)).cast("int")
 
-    Queries are a handful of literals, so each becomes one expression over every note and a
-    distributed top-k (``orderBy().limit()``), which keeps only k rows per task.
+
+def write_index(postings: DataFrame, path: str) -> None:
+    """Write postings with the tokens of one shelf in one folder, sorted by token, so that a search opens only the folders
+    of its tokens and skips the row groups of others."""
+    write_table(postings.repartition("shelf").sortWithinPartitions("shelf", "token"), path, ["shelf"])
+
+
+def search_postings(postings: DataFrame, queries: dict[str, str], k: int = 10) -> DataFrame:
+    """Top ``k`` notes per query by the points of its distinct tokens; ties by path.
+
+    The ``k``-th best note of a single token already sets a score that the result must reach. Notes that can't
+    reach it, even with the most points any note has for the query's other tokens, are left out before the
+    scores are added up.
     """
-    titles = F.filter("lines", lambda x: ~x["fenced"] & F.startswith(x["line"], F.lit("# ")))
-    n = note_lines(files).select(
-        "path",
-        tokens_of(F.array_join(F.transform("lines", lambda x: x["line"]), "\n")).alias("_body"),
-        tokens_of(F.coalesce(F.substring(F.get(titles, 0)["line"], 3, 1 << 30), F.lit(""))).alias("_title"),
-    )
-    results = None
-    for qid, q in queries.items():
-        score = F.lit(0)
-        for t in sorted(set(regex.findall(TOKEN, q.lower()))):
-            score = score + 3 * _occurrences("_title", t) + _occurrences("_body", t)
-        top = (
-            n.select(F.lit(qid).alias("query_id"), "path", score.cast("bigint").alias("score"))
-            .filter(F.col("score") > 0)
-            .orderBy(F.desc("score"), F.asc("path"))
-            .limit(k)
-        )
-        results = top if results is None else results.unionByName(top)
-    w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("path"))
-    return results.select("query_id", F.row_number().over(w).cast("int").alias("rank"), "path", "score")
+    spark = postings.sparkSession
+    asked = [(query, token) for query, text in queries.items() for token in sorted(set(regex.findall(TOKEN, text.lower())))]
+    tokens = sorted({token for _, token in asked})
+    shelves = [row[0] for row in spark.createDataFrame([(t,) for t in tokens], "token string").select(shelf_of(F.col("token"))).distinct().collect()]
+    found = postings.where(F.col("shelf").isin(shelves) & F.col("token").isin(tokens)).join(
+        F.broadcast(spark.createDataFrame(asked, "query_id string, token string")), "token")
+    best = Window.partitionBy("query_id", "token").orderBy(F.desc("points"))
+    leading = found.select("query_id", "token", "points", F.row_number().over(best).alias("place")).where(F.col("place") <= k)
+    bounds = leading.groupBy("query_id", "token").agg(F.max("points").alias("most"), F.max(F.when(F.col("place") == k, F.col("points"))).alias("least"))
+    query = bounds.groupBy("query_id").agg(F.sum("most").alias("_all"), F.coalesce(F.max("least"), F.lit(0)).alias("_needed"))
+    able = found.join(F.broadcast(bounds.select("query_id", "token", "most")), ["query_id", "token"]).join(F.broadcast(query), "query_id").where(
+        F.col("points") + F.col("_all") - F.col("most") >= F.col("_needed"))
+    scores = able.groupBy("query_id", "path", "_needed").agg(F.sum("points").cast("bigint").alias("score")).where("score >= _needed")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("path"))
+    ranked = scores.select("query_id", F.row_number().over(order).cast("int").alias("rank"), "path", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def prev_next_pages(files: DataFrame, sidebar: str = "_sidebar.md") -> DataFrame:

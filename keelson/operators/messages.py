@@ -80,7 +80,7 @@ def ingest_json_populate(messages: DataFrame, default_tags: list[str] | None = N
     defaults = default_tags if default_tags is not None else DEFAULT_TAGS
     body = F.col("body")
     reason = (
-        F.when(~is_valid_json(body), F.lit("invalid_json"))
+        F.when(~is_valid_json(body, ignore_case=True), F.lit("invalid_json"))
         .when(is_json_null_literal(body), F.lit("null_payload"))
         .when(~starts_object(body), F.lit("not_object"))
         .when(has_duplicate_names(body, ignore_case=True), F.lit("duplicate_key"))

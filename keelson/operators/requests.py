@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.sequence import global_row_number, range_cuts, segmented_scan
+from keelson.session import shared_dir
 
 def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
@@ -143,7 +144,8 @@ def heavy_paths(log: DataFrame, share: float = 0.01) -> DataFrame:
     row per path and task, so no sketch is needed to stay within the promised error.
     """
     r = distinct_requests(log.filter(F.col("path").isNotNull()).select("request_id", "path"))
-    counts = r.groupBy("path").agg(F.count(F.lit(1)).alias("requests")).cache()
+    shared_dir(log.sparkSession)
+    counts = r.groupBy("path").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
     total = counts.agg(F.sum("requests")).first()[0] or 0
     return counts.filter(F.col("requests") > F.lit(share * total))
 
@@ -165,7 +167,8 @@ def shuffle_requests(log: DataFrame, seed: int) -> DataFrame:
 
 def sample_requests(log: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` independent uniform draws with replacement, repeatable for ``seed``."""
-    population = numbered_population(log).cache()
+    shared_dir(log.sparkSession)
+    population = numbered_population(log).checkpoint()
     size = population.count()
     spark = log.sparkSession
     if size == 0:

@@ -16,6 +16,7 @@ from keelson.functions.digest import record_digest
 from keelson.functions.rules import first_failure, status_of
 from keelson.operators.orders import distinct_lines
 from keelson.operators.sequence import global_row_number
+from keelson.session import shared_dir
 
 ORDER_VALUE_COLUMNS = ["customer_id", "currency", "status", "created_at", "submitted_at", "version"]
 
@@ -91,6 +92,47 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str = "order_id",
     )
 
 
+def range_digests(df: DataFrame, key: str, leaves: int = 4096) -> DataFrame:
+    """Hash tree over ranges of a key's hash: for every node its ``level`` (0 is the root), ``node`` and a digest of the
+    rows below it. Each level splits its ranges in 16; equal tables have equal roots.
+
+    Stored beside a table, it tells in which ranges another copy differs without reading this one.
+    """
+    depth = (leaves.bit_length() - 1) // 4
+    row = F.xxhash64(*[F.col(c) for c in sorted(df.columns)]).cast("decimal(38,0)")
+    tree = df.select(range_of(F.col(key), depth).alias("node"), row.alias("row")).groupBy("node").agg(F.sum("row").alias("total"), F.count("*").alias("n"))
+    tree = tree.select(F.lit(depth).alias("level"), "node", F.xxhash64("total", "n").alias("digest"))
+    levels = [tree]
+    for level in range(depth - 1, -1, -1):
+        below = levels[-1]
+        parts = below.groupBy(F.expr("node div 16").alias("node")).agg(F.sum(F.xxhash64("node", "digest").cast("decimal(38,0)")).alias("total"))
+        levels.append(parts.select(F.lit(level).alias("level"), "node", F.xxhash64("total").alias("digest")))
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out
+
+
+def range_of(key: F.Column, depth: int) -> F.Column:
+    """Range of a key at a level of the tree."""
+    return F.pmod(F.xxhash64(key), F.lit(16**depth))
+
+
+def differing_ranges(old: DataFrame, new: DataFrame) -> tuple[int, list[int]]:
+    """Depth of two hash trees and the ranges in which they differ, going down only below nodes that differ."""
+    depth = old.unionByName(new).agg(F.max("level")).first()[0] or 0
+    nodes = [0]
+    for level in range(depth + 1):
+        def at(tree: DataFrame, level: int = level, nodes: list[int] = nodes) -> DataFrame:
+            return tree.where((F.col("level") == level) & F.expr("node div 16" if level else "node").isin(nodes)).select("node", "digest")
+
+        both = at(old).join(at(new).withColumnRenamed("digest", "other"), "node", "full")
+        nodes = sorted(row.node for row in both.where("not digest <=> other").select("node").collect())
+        if not nodes:
+            break
+    return depth, nodes
+
+
 def apply_diff(old: DataFrame, new: DataFrame, diff: DataFrame, key: str = "order_id") -> DataFrame:
     """Rebuild the new snapshot from the old one and a diff: keep unchanged rows, drop deleted
     ones, take added and modified rows from the new snapshot."""
@@ -255,6 +297,7 @@ def apply_versioned(target: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     ``requests`` has event_id, order_id, occurred_at, aggregate_version and ``local`` (the mapped
     status, null when unknown). Returns (outcomes, updated target).
     """
+    shared_dir(target.sparkSession)
     unknown_status = requests.filter(F.col("local").isNull()).select(
         "event_id", "order_id", F.lit("unknown_status").alias("outcome"), F.lit(None).cast("bigint").alias("new_version"))
     known = requests.filter(F.col("local").isNotNull())
@@ -266,6 +309,7 @@ def apply_versioned(target: DataFrame, requests: DataFrame) -> tuple[DataFrame,
         .groupBy("order_id", "v0", "s0")
         .agg(F.array_sort(F.collect_list(F.struct("occurred_at", "event_id", "aggregate_version", "local"))).alias("reqs"))
         .select("order_id", F.expr(_VERSION_FOLD).alias("st"))
+        .checkpoint()
     )
     applied = folded.select("order_id", F.inline("st.out"))
     outcomes = applied.select("event_id", "order_id", "outcome", "new_version").unionByName(unknown_status).unionByName(unknown_order)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import corpus as ops
 from keelson.plans.outputs import store
+from keelson.session import run_folder
+from keelson.sinks import read_if_present
 from keelson.sources import read_table
 
 CODE_BROWSER = "https://code.example.test/blob/main/"
@@ -65,7 +67,10 @@ def split_sections(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_corpus(spark: SparkSession, base: str) -> DataFrame:
-    return ops.search_corpus(_files(spark, base), QUERIES, 10)
+    """Index all notes, then search the stored index."""
+    path = f"{run_folder(spark, 'search_index')}/postings"
+    ops.write_index(ops.search_index(_files(spark, base)), path)
+    return ops.search_postings(read_if_present(spark, path, "path string, token string, points bigint, shelf int"), QUERIES, 10)
 
 
 def prev_next_pages(spark: SparkSession, base: str) -> DataFrame:

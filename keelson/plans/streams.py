@@ -16,6 +16,7 @@ from keelson.operators import messages as msg_ops
 from keelson.operators import requests as req_ops
 from keelson.plans.messages import SIGNING_KEY
 from keelson.session import run_folder
+from keelson.sinks import read_if_present
 from keelson.sources import read_stream, read_table
 from keelson.streaming import jobs
 
@@ -61,7 +62,7 @@ def request_replay_tail(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedup_inbox(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_dedup_inbox")
     jobs.dedup_inbox(read_stream(spark, base, "inbox_messages"), out, ckpt)
-    return spark.read.parquet(out).drop("batch_id")
+    return spark.read.parquet(out).drop("batch_id", "day")
 
 
 def stream_replay_guard(spark: SparkSession, base: str) -> DataFrame:
@@ -71,13 +72,19 @@ def stream_replay_guard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_saga_status(spark: SparkSession, base: str) -> DataFrame:
+    """The inbox passes each event once into a table of accepted messages, and the sagas follow that table."""
+    accepted, ckpt = _folders(spark, "saga_inbox")
+    jobs.dedup_inbox(read_stream(spark, base, "inbox_messages"), accepted, ckpt)
+    kinds = read_table(spark, base, "inbox_messages").schema
     out, ckpt = _folders(spark, "stream_saga_status")
-    jobs.saga_status(read_stream(spark, base, "inbox_messages"), out, ckpt)
-    emitted = spark.read.parquet(out)
-    # Sagas still open when the input ends, and submissions that arrived behind the watermark
-    # (dropped by the stream as late), are reported from the batch form.
-    batch = msg_ops.saga_status(read_table(spark, base, "inbox_messages"))
-    return emitted.unionByName(batch.join(emitted.select("order_id"), "order_id", "left_anti"))
+    mark = jobs.watermark_of(jobs.saga_status(spark.readStream.schema(kinds).parquet(accepted), out, ckpt))
+    emitted = jobs.read_sagas(spark, out)
+    # Sagas still open when the input ends were submitted at most an hour before the watermark, so the batch form
+    # reads only the messages since then.
+    recent = spark.read.schema(kinds).parquet(accepted)
+    if mark:
+        recent = recent.where(F.col("occurred_at") >= F.lit(mark).cast("timestamp") - F.expr("interval 1 hour"))
+    return emitted.unionByName(msg_ops.saga_status(recent).join(emitted.select("order_id"), "order_id", "left_anti"))
 
 
 def stream_replay_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -145,8 +152,6 @@ FROM r LEFT JOIN m USING (request_id) LEFT JOIN proxy_routes p ON p.prefix = m.p
 def outbox_relay_stream(spark: SparkSession, base: str) -> DataFrame:
     """The outbox read as a stream and relayed batch by batch; returns what was published."""
     root = run_folder(spark, "outbox_relay_stream")
-    jobs.relay_outbox(read_stream(spark, base, "outbox"), f"{root}/published", f"{root}/sent", f"{root}/checkpoint")
-    try:
-        return spark.read.parquet(f"{root}/published").drop("batch_id", "sent_at")
-    except Exception:  # no batch published anything
-        return spark.createDataFrame([], msg_ops.outbox_relay(read_table(spark, base, "outbox")).schema)
+    jobs.relay_outbox(read_stream(spark, base, "outbox"), f"{root}/published", f"{root}/checkpoint")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in msg_ops.outbox_relay(read_table(spark, base, "outbox")).schema)
+    return read_if_present(spark, f"{root}/published", kinds)

@@ -36,9 +36,10 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_ingested_commands(ingested: DataFrame, valid_path: str, quarantine_path: str, batch: str) -> None:
     """Valid commands by arrival batch and issue date; commands with a reason to the quarantine table.
 
-    Writing a batch again replaces what it wrote before and leaves other batches alone.
+    Writing a batch again replaces what it wrote before and leaves other batches alone. Rows of one date meet in
+    one task first, so that a date gets one file; adaptive execution splits dates that are too large for that.
     """
-    dated = ingested.withColumns({"batch": F.lit(batch), "issue_date": F.to_date("issued_at")})
+    dated = ingested.withColumns({"batch": F.lit(batch), "issue_date": F.to_date("issued_at")}).hint("rebalance", "issue_date")
     write_table(dated.filter(F.col("reason").isNull()).drop("reason"), valid_path, ["batch", "issue_date"])
     write_table(dated.filter(F.col("reason").isNotNull()), quarantine_path, ["batch", "issue_date"])
 

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keelson.functions.rules import first_failure, status_of
 from keelson.operators import commands as cmd_ops
 from keelson.operators import messages as msg_ops
 from keelson.operators import requests as req_ops
-from keelson.sinks import read_if_present
+from keelson.sinks import read_if_present, write_table
 
 
 def run_available(writer, checkpoint: str) -> StreamingQuery:
@@ -32,20 +28,18 @@ def watermark_of(q: StreamingQuery) -> str | None:
 
 # --- access log ----------------------------------------------------------------------------------
 
-def distinct_log(stream: DataFrame, delay: str | None = None) -> DataFrame:
-    """Drop repeated log lines.
+def pass_once(stream: DataFrame, key: str, horizon: str = "1 day") -> DataFrame:
+    """Rows whose ``key`` was not read within ``horizon`` before.
 
-    Without a ``delay`` no row is ever too late; the state then keeps every request id. With one, the
-    state is bounded by the watermark, and rows further behind are dropped.
+    The state is bounded by the time of reading, not by the rows' own times, so no row is ever too late.
     """
-    if delay is None:
-        return stream.dropDuplicates(["request_id"])
-    return stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["request_id"])
+    seen = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", horizon)
+    return seen.dropDuplicatesWithinWatermark([key]).drop("_read_at")
 
 
 def bytes_total(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Running bytes per host in complete mode; the output table is replaced every trigger."""
-    totals = distinct_log(stream).groupBy(F.lower("host").alias("host")).agg(F.sum("bytes").alias("total_bytes"))
+    totals = pass_once(stream, "request_id").groupBy(F.lower("host").alias("host")).agg(F.sum("bytes").alias("total_bytes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
@@ -57,7 +51,8 @@ def interval_counts(stream: DataFrame, out: str, checkpoint: str, minutes: int =
                     delay: str = "10 minutes") -> StreamingQuery:
     """Requests per host and tumbling interval, appended once the watermark passes the interval."""
     counts = (
-        distinct_log(stream, delay)
+        stream.withWatermark("ts", delay)
+        .dropDuplicatesWithinWatermark(["request_id"])
         .groupBy(F.window("ts", f"{minutes} minutes").alias("w"), F.lower("host").alias("host"))
         .agg(F.count(F.lit(1)).alias("requests"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "host", "requests")
@@ -68,7 +63,7 @@ def interval_counts(stream: DataFrame, out: str, checkpoint: str, minutes: int =
 def route_tail(stream: DataFrame, routes: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Route every request and append it to folders partitioned by upstream. The route table is
     read once when the query starts and compiled into the projection."""
-    routed = req_ops.route(distinct_log(stream).select("request_id", "ts", "path"), routes).select(
+    routed = req_ops.route(pass_once(stream.select("request_id", "ts", "path"), "request_id"), routes).select(
         "request_id", "ts", "upstream", "forwarded_path")
     return run_available(
         routed.writeStream.outputMode("append").format("parquet").partitionBy("upstream").option("path", out),
@@ -77,128 +72,85 @@ def route_tail(stream: DataFrame, routes: DataFrame, out: str, checkpoint: str)
 
 # --- inbox ---------------------------------------------------------------------------------------
 
-def dedup_inbox(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def dedup_inbox(stream: DataFrame, out: str, checkpoint: str, horizon_days: int = 1) -> StreamingQuery:
     """Idempotent consumer: each event id passes once, and of copies in one trigger the earliest.
 
     Accepted messages are written under their batch id, so a retried batch replaces its own output.
-    Later batches drop ids that an earlier batch accepted; only the id column is read for that.
+    Redeliveries arrive within ``horizon_days``; a batch therefore compares its ids only with those of the days
+    before its earliest message, and its cost does not grow with the inbox.
     """
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema)
 
     def accept(batch: DataFrame, batch_id: int) -> None:
-        known = read_if_present(batch.sparkSession, out, kinds + ", batch_id bigint").filter(F.col("batch_id") != batch_id)
+        earliest = batch.agg(F.min("received_at")).first()[0]
+        if earliest is None:
+            return
+        known = read_if_present(batch.sparkSession, out, kinds + ", batch_id bigint, day date").where(
+            (F.col("batch_id") != batch_id) & (F.col("day") >= F.date_sub(F.lit(earliest), horizon_days)))
         first = msg_ops.dedup_events(batch).join(known.select("event_id"), "event_id", "left_anti")
-        first.select(batch.columns).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rows = first.select(*batch.columns, F.lit(batch_id).alias("batch_id"), F.to_date("received_at").alias("day"))
+        write_table(rows, out, ["batch_id", "day"])
 
     return run_available(stream.writeStream.foreachBatch(accept), checkpoint)
 
 
-def replay_guard(stream: DataFrame, key: bytes, out: str, checkpoint: str, max_age_minutes: int = 15) -> StreamingQuery:
-    """Reject bad tags, stale messages and reused nonces.
+def replay_guard(stream: DataFrame, key: bytes, out: str, checkpoint: str, max_age_minutes: int = 15) -> None:
+    """Judge messages by tag and age as they arrive, and remember when each nonce was first used properly.
 
-    The rows seen for each nonce are the state of a streaming aggregation (checkpointed, so it
-    survives restarts). A micro-batch re-judges, in arrival order, the nonces it touched and
-    writes their rows under its batch id; a nonce's current verdicts are those of the latest batch
-    that touched it (see :func:`read_guard`). Work per batch follows the nonces it touches.
+    The state per nonce is one arrival, however often the nonce comes. Whether a message repeats a nonce is told
+    on reading (see :func:`read_guard`) by comparing the two, so the order of files does not matter.
     """
-    checked = stream.select(
-        "nonce",
-        F.struct(
-            "received_at", "event_id",
-            msg_ops.tag_matches(key).alias("good"),
-            (F.col("received_at") > F.col("occurred_at")
-             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_age_minutes))).alias("stale"),
-        ).alias("row"),
-    )
-    histories = checked.groupBy("nonce").agg(F.collect_list("row").alias("rows"))
+    old = F.col("received_at") > F.col("occurred_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_age_minutes))
+    reason = first_failure([(~msg_ops.tag_matches(key), "bad_tag"), (old, "stale")])
+    judged = stream.select("nonce", "event_id", "received_at", reason.alias("reason"))
+    run_available(judged.writeStream.format("parquet").option("path", f"{out}/messages"), f"{checkpoint}/messages")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("nonce", F.inline("rows"))
-        earlier = Window.partitionBy("nonce").orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.coalesce(F.max(F.col("good").cast("int")).over(earlier), F.lit(0)) == 1
-        reason = first_failure([(~F.col("good"), "bad_tag"), (F.col("stale"), "stale"), (seen, "reused_nonce")])
-        judged = rows.withColumn("reason", reason).select(
-            "nonce", "event_id", "received_at", status_of(F.col("reason")).alias("status"), "reason",
-            F.lit(batch_id).alias("batch_id"))
-        judged.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    good = stream.where(msg_ops.tag_matches(key)).groupBy("nonce").agg(F.min(F.struct("received_at", "event_id")).alias("first"))
 
-    return run_available(histories.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    def remember(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch.withColumn("batch_id", F.lit(batch_id)), f"{out}/nonces", ["batch_id"])
+
+    run_available(good.writeStream.outputMode("update").foreachBatch(remember), f"{checkpoint}/nonces")
 
 
 def read_guard(spark: SparkSession, out: str) -> DataFrame:
-    """Current verdicts: for each nonce, the rows written by the latest batch that touched it."""
-    rows = spark.read.parquet(out)
-    latest = rows.groupBy("nonce").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["nonce", "batch_id"]).select("event_id", "received_at", "status", "reason")
-
-
-_SAGA_OUT = "order_id string, submitted_at timestamp, status string, outcome_at timestamp"
-_SAGA_STATE = "sub_at timestamp, outs_at array<timestamp>, outs_failed array<boolean>"
-
-
-def _close_saga(order_id: str, saga: tuple, timeout_ms: int) -> Iterator[pd.DataFrame]:
-    """Final status of a submission from the outcomes seen within its time."""
-    sub_at, outs_at, outs_failed = saga
-    if sub_at is None:
-        return
-    sub = pd.Timestamp(sub_at)
-    end = sub + pd.Timedelta(milliseconds=timeout_ms)
-    hits = sorted((pd.Timestamp(t), not f) for t, f in zip(outs_at or [], outs_failed or []) if sub <= pd.Timestamp(t) <= end)
-    at, status = (hits[0][0], "completed" if hits[0][1] else "compensate") if hits else (pd.NaT, "timed_out")
-    yield pd.DataFrame({"order_id": [order_id], "submitted_at": [sub], "status": [status], "outcome_at": [at]})
-
-
-def _saga_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        saga = state.get
-        state.remove()
-        yield from _close_saga(key[0], saga, timeout_ms)
-        return
-    sub_at, outs_at, outs_failed = state.get if state.exists else (None, [], [])
-    outs_at, outs_failed = list(outs_at or []), list(outs_failed or [])
-    for pdf in batches:
-        for et, at in zip(pdf["event_type"], pdf["occurred_at"]):
-            if et == msg_ops.SUBMITTED:
-                sub_at = at if sub_at is None or pd.Timestamp(at) < pd.Timestamp(sub_at) else sub_at
-            else:
-                outs_at.append(at)
-                outs_failed.append(et == msg_ops.FAILED)
-    if sub_at is None and not outs_at:
-        return
-    if sub_at is not None:
-        deadline = int(pd.Timestamp(sub_at).timestamp() * 1000) + timeout_ms
-    else:
-        deadline = int(max(pd.Timestamp(t) for t in outs_at).timestamp() * 1000)
-    if deadline <= state.getCurrentWatermarkMs():
-        # The watermark is past the deadline already: nothing more can change this saga.
-        if state.exists:
-            state.remove()
-        yield from _close_saga(key[0], (sub_at, outs_at, outs_failed), timeout_ms)
-        return
-    state.update((sub_at, outs_at, outs_failed))
-    state.setTimeoutTimestamp(deadline)
-
-
-def saga_status(stream: DataFrame, out: str, checkpoint: str, timeout_minutes: int = 60,
-                lateness: str = "1 day") -> StreamingQuery:
-    """Pair each submission with its earliest inventory outcome within ``timeout_minutes`` of event
-    time. A saga is emitted when the watermark (event time minus ``lateness``) passes its deadline,
-    so timed_out is only reported after the hour has really passed."""
-    timeout_ms = timeout_minutes * 60_000
+    """Verdict on every message: a nonce is reused if a message with a good tag had it before."""
+    nonces = read_if_present(spark, f"{out}/nonces", "nonce string, first struct<received_at:timestamp,event_id:string>")
+    first = nonces.groupBy("nonce").agg(F.min("first").alias("first"))
+    reused = F.col("first") < F.struct("received_at", "event_id")
+    reason = F.coalesce("reason", F.when(reused, F.lit("reused_nonce")))
+    rows = spark.read.parquet(f"{out}/messages").join(first, "nonce", "left").withColumn("reason", reason)
+    return rows.select("event_id", "received_at", status_of(F.col("reason")).alias("status"), "reason")
+
+
+def saga_status(stream: DataFrame, out: str, checkpoint: str, timeout_minutes: int = 60, lateness: str = "4 days") -> StreamingQuery:
+    """Pair each submission with the inventory outcomes of its order within ``timeout_minutes`` of event time.
+
+    ``stream`` has each event once, as :func:`dedup_inbox` writes them; equal copies change nothing. Both sides are the same stream, joined by order and time range. A submission without an outcome is written
+    once the watermark (event time less ``lateness``) has passed its time; state older than that is dropped. A
+    submission with several outcomes gives several rows, see :func:`read_sagas`.
+    """
     events = (
-        stream.filter(F.col("event_type").isin(msg_ops.SUBMITTED, msg_ops.RESERVED, msg_ops.FAILED)
-                      & F.col("order_id").isNotNull())
+        stream.where(F.col("event_type").isin(msg_ops.SUBMITTED, msg_ops.RESERVED, msg_ops.FAILED) & F.col("order_id").isNotNull())
         .select("event_id", "event_type", "order_id", "occurred_at")
         .withWatermark("occurred_at", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
     )
+    submitted = events.where(F.col("event_type") == msg_ops.SUBMITTED).select("order_id", F.col("occurred_at").alias("submitted_at"))
+    outcomes = events.where(F.col("event_type") != msg_ops.SUBMITTED).select(
+        F.col("order_id").alias("outcome_order"), F.col("occurred_at").alias("outcome_at"), (F.col("event_type") == msg_ops.FAILED).alias("failed"))
+    in_time = F.expr(f"order_id = outcome_order and outcome_at between submitted_at and submitted_at + interval {int(timeout_minutes)} minutes")
+    sagas = submitted.join(outcomes, in_time, "left").drop("outcome_order")
+    return run_available(sagas.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
-    def fn(key, batches, state):
-        return _saga_order(key, batches, state, timeout_ms)
 
-    sagas = events.groupBy("order_id").applyInPandasWithState(
-        fn, _SAGA_OUT, _SAGA_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return run_available(sagas.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+def read_sagas(spark: SparkSession, out: str) -> DataFrame:
+    """Status of every order written so far, from its first submission and that one's first outcome; of
+    outcomes at one moment a failure counts."""
+    rows = read_if_present(spark, out, "order_id string, submitted_at timestamp, outcome_at timestamp, failed boolean")
+    place = F.struct("submitted_at", F.col("outcome_at").isNull(), "outcome_at", ~F.col("failed"))
+    first = rows.groupBy("order_id").agg(F.min_by(F.struct("submitted_at", "outcome_at", "failed"), place).alias("s")).select("order_id", "s.*")
+    status = F.when(F.col("outcome_at").isNull(), "timed_out").when(F.col("failed"), "compensate").otherwise("completed")
+    return first.select("order_id", "submitted_at", status.alias("status"), "outcome_at")
 
 
 # --- command log ---------------------------------------------------------------------------------
@@ -234,21 +186,11 @@ def read_model(spark: SparkSession, model: str) -> DataFrame:
 
 # --- outbox --------------------------------------------------------------------------------------
 
-def relay_outbox(stream: DataFrame, published: str, sent: str, checkpoint: str) -> StreamingQuery:
-    """Publish unsent order-submitted outbox events as they arrive.
+def relay_outbox(stream: DataFrame, published: str, checkpoint: str) -> StreamingQuery:
+    """Publish unsent order-submitted outbox events as they arrive, each with the time it was sent.
 
-    Each micro-batch drops messages already published (anti-join on ``message_id``), writes the
-    rest under its batch id (a retried batch overwrites its own folder, so nothing is published
-    twice) and records their sent time under the same batch id.
+    Message and sent time are one row, and the file sink puts a batch in force as a whole, under its number. A run
+    that stops at any point therefore publishes nothing twice, and no batch reads what was published before.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        messages = msg_ops.outbox_relay(batch)
-        done = read_if_present(spark, published, "message_id string, batch_id bigint").filter(F.col("batch_id") != batch_id)
-        messages = messages.join(done, "message_id", "left_anti")
-        stamped = messages.dropDuplicates(["message_id"]).withColumn("sent_at", F.current_timestamp())
-        stamped.write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
-        spark.read.parquet(f"{published}/batch_id={batch_id}").select(
-            F.col("message_id").alias("event_id"), "sent_at").write.mode("overwrite").parquet(f"{sent}/batch_id={batch_id}")
-
-    return run_available(stream.writeStream.foreachBatch(apply), checkpoint)
+    messages = pass_once(msg_ops.outbox_relay(stream), "message_id").withColumn("sent_at", F.current_timestamp())
+    return run_available(messages.writeStream.format("parquet").option("path", published), checkpoint)

@@ -100,7 +100,7 @@ def test_saga_with_an_event_behind_the_watermark(spark):
         df.selectExpr("event_id", "event_type", "order_id", "cast(t as timestamp) occurred_at").coalesce(1).write.mode("append").parquet(f"{root}/in/{i}")
     stream = spark.readStream.schema(kinds).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
     jobs.saga_status(stream, f"{root}/out", f"{root}/ck")
-    got = {r.order_id: r.status for r in spark.read.parquet(f"{root}/out").collect()}
+    got = {r.order_id: r.status for r in jobs.read_sagas(spark, f"{root}/out").collect()}
     assert got == {"a": "timed_out", "b": "timed_out", "c": "timed_out"}
 
 

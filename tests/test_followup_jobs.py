@@ -133,9 +133,9 @@ def test_override_report_on_made_up_releases(spark):
     # Made-up history: a reuse upgrade keeps the first defaults, and a scalar replaces a map.
     rows = [("r", 1, "install", None, 0, ["a", "b"], 1), ("r", 1, "install", None, 0, ["a", "c"], 2), ("r", 1, "install", None, 0, ["d"], 3),
             ("r", 2, "upgrade", "reuse", 1, ["a"], 9), ("r", 2, "upgrade", "reuse", 1, ["d"], 3), ("same", 1, "install", None, 0, ["x"], 1)]
-    layers = spark.createDataFrame([(*r[:6], json.dumps(r[6]), None) for r in rows],
+    layers = spark.createDataFrame([(*r[:6], json.dumps(r[6]), None, None) for r in rows],
                                    "release string, revision int, action string, strategy string, layer int, path array<string>, "
-                                   "value_json string, rollback_to int")
+                                   "value_json string, rollback_to int, recorded_at timestamp")
     assert {(r.release, tuple(r.path), r.change, r.default_json, r.value_json) for r in config_override_report(layers).collect()} == {
         ("r", ("a",), "added", None, "9"), ("r", ("a", "b"), "removed", "1", None), ("r", ("a", "c"), "removed", "2", None)}
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import hashlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from keelson.session import run_folder
 from keelson.operators import corpus as corpus_ops
 from keelson.plans import changes, corpus
 
@@ -141,7 +143,7 @@ def test_search_ranks_title_hits_higher(spark):
     docs = [("n/a.md", "# merge notes\nnothing\n".encode()), ("n/b.md", "# other\nmerge merge snapshot\n".encode()),
             ("n/c.md", "# 数据\n数据订 数据\n".encode())]
     df = spark.createDataFrame(docs, "path string, content binary")
-    got = [(r.query_id, r.rank, r.path, r.score) for r in corpus_ops.search_corpus(df, {"q1": "merge snapshot", "q3": "数据"}, 10).orderBy("query_id", "rank").collect()]
+    got = [(r.query_id, r.rank, r.path, r.score) for r in corpus_ops.search_postings(corpus_ops.search_index(df), {"q1": "merge snapshot", "q3": "数据"}, 10).orderBy("query_id", "rank").collect()]
     assert got == [("q1", 1, "n/a.md", 4), ("q1", 2, "n/b.md", 3), ("q3", 1, "n/c.md", 5)]
 
 
@@ -293,3 +295,28 @@ def test_save_graphs_against_plain_apply(spark, request, tables_dir):
     expected = {k: (v["order_id"], v["quantity"]) for k, v in lines.items()}
     got = {r.line_id: (r.order_id, r.quantity) for r in changes.save_entity_graphs(spark, folder).collect()}
     assert got == expected
+
+
+def test_search_index_reads_only_its_shelves_and_ranks_like_a_full_count(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(30)]
+    notes = []  # made-up notes, a few of them much longer than the rest
+    for i in range(300):
+        words = rng.choices(vocabulary, weights=[1 / (n + 1) for n in range(30)], k=rng.choice([5, 20, 400]))
+        notes.append((f"n{i:03}.md", f"# {' '.join(words[:3])}\n{' '.join(words[3:])}"))
+    files = spark.createDataFrame([(p, bytearray(t.encode())) for p, t in notes], "path string, content binary")
+    folder = f"{run_folder(spark, 'search_index_test')}/postings"
+    corpus_ops.write_index(corpus_ops.search_index(files), folder)
+    queries = {"common": "w0 w1", "mixed": "w0 W25 w0", "rare": "w29", "none": "absent"}
+    expected = []
+    for query, text in queries.items():
+        tokens = set(text.lower().split())
+        scores = []
+        for path, note in notes:
+            title, body = note.split("\n")[0][2:].split(), note[2:].split()
+            scores.append((-sum(3 * title.count(t) + body.count(t) for t in tokens), path))
+        expected += [(query, n, path, -score) for n, (score, path) in enumerate(sorted(scores)[:10], 1) if score]
+    found = corpus_ops.search_postings(spark.read.parquet(folder), queries)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [shelf" in plan or "shelf#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]

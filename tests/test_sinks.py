@@ -27,7 +27,7 @@ def test_ingest_rerun_adds_no_duplicates(spark, sf001):
 def test_state_and_events_in_one_table(spark, sf001):
     root = tempfile.mkdtemp(prefix="keelson-sink-")
     log = read_table(spark, sf001, "order_commands")
-    state, events = cmd_ops.replay_order_commands(log), cmd_ops.order_submitted_events(log)
+    state, events = cmd_ops.replay_order_commands(log), cmd_ops.order_submitted_events(cmd_ops.replay_states(log))
     sinks.write_state_and_events(state, events, f"{root}/orders", run_id="1")
     out = spark.read.parquet(f"{root}/orders")
     assert out.filter("kind = 'order_state'").count() == state.count()

@@ -106,14 +106,14 @@ def test_outbox_relay_stream_publishes_once_across_restarts(spark, sf001):
     def stream():
         return spark.readStream.schema(SCHEMAS["outbox"]).option("recursiveFileLookup", "true").parquet(src)
 
-    jobs.relay_outbox(stream(), f"{root}/published", f"{root}/sent", f"{root}/ckpt")
+    jobs.relay_outbox(stream(), f"{root}/published", f"{root}/ckpt")
     # the same events delivered again, plus the rest of the table
     outbox.write.parquet(f"{src}/b")
-    jobs.relay_outbox(stream(), f"{root}/published", f"{root}/sent", f"{root}/ckpt")
+    jobs.relay_outbox(stream(), f"{root}/published", f"{root}/ckpt")
     published = spark.read.parquet(f"{root}/published")
     expected = msg_ops.outbox_relay(outbox)
     assert published.count() == published.select("message_id").distinct().count() == expected.count()
-    assert spark.read.parquet(f"{root}/sent").count() == expected.count()
+    assert published.where("sent_at is null").count() == 0
 
 
 def test_replay_guard_keeps_nonces_across_restart(spark, sf001):
@@ -132,3 +132,36 @@ def test_replay_guard_keeps_nonces_across_restart(spark, sf001):
     inbox.filter(F.unix_micros("received_at") > cut).write.parquet(f"{src}/b")
     jobs.replay_guard(stream(), SIGNING_KEY, f"{root}/out", f"{root}/ckpt")
     assert rows(jobs.read_guard(spark, f"{root}/out")) == rows(msg_ops.replay_guard(inbox, SIGNING_KEY))
+
+
+def test_sagas_over_several_files(spark, sf001):
+    """Every saga whose time has passed comes from the stream itself, also across a stop."""
+    root = tempfile.mkdtemp(prefix="keelson-stream-")
+    inbox = read_table(spark, sf001, "inbox_messages")
+    cut = inbox.agg(F.percentile_approx(F.unix_micros("received_at"), 0.6)).first()[0]
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["inbox_messages"]).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{root}/input")
+
+    inbox.where(F.unix_micros("received_at") <= cut).orderBy("received_at").coalesce(1).write.parquet(f"{root}/input/a")
+    jobs.saga_status(stream(), f"{root}/out", f"{root}/ckpt")
+    halfway = jobs.read_sagas(spark, f"{root}/out").count()
+    inbox.where(F.unix_micros("received_at") > cut).orderBy("received_at").coalesce(1).write.parquet(f"{root}/input/b")
+    mark = jobs.watermark_of(jobs.saga_status(stream(), f"{root}/out", f"{root}/ckpt"))
+    got = jobs.read_sagas(spark, f"{root}/out")
+    assert 0 < halfway < got.count()
+    closed = msg_ops.saga_status(inbox).where(F.col("submitted_at") + F.expr("interval 1 hour") < F.lit(mark).cast("timestamp"))
+    assert rows(got) & rows(closed) == rows(closed)
+    assert rows(got) - rows(msg_ops.saga_status(inbox)) == Counter()
+
+
+def test_rows_pass_once_whatever_their_age(spark):
+    root = tempfile.mkdtemp(prefix="keelson-stream-")
+    kinds = "request_id long, ts timestamp, host string, bytes long"
+    for n, times in enumerate([("2026-06-01", "2026-06-02"), ("2020-01-01", "2026-06-01")]):
+        made = [(int(t[:4]) * 100 + int(t[-2:]), t, "h", 1) for t in times]
+        spark.createDataFrame(made, "request_id long, ts string, host string, bytes long").withColumn("ts", F.col("ts").cast("timestamp")).coalesce(
+            1).write.parquet(f"{root}/input/{n}")
+        stream = spark.readStream.schema(kinds).option("recursiveFileLookup", "true").parquet(f"{root}/input")
+        jobs.bytes_total(stream, f"{root}/out", f"{root}/ckpt")
+    assert spark.read.parquet(f"{root}/out").first().total_bytes == 3
