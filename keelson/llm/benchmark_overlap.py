@@ -30,8 +30,8 @@ HALF = 20
 CHUNK = 4_096
 #: Places of rare words held at once; with more, windows go to the word check without a count of them.
 PLACES = 4_000_000
-#: Passages compared in one pass over the corpus; more take more passes.
-BLOCK = 20_000
+#: Characters of benchmark text compared in one pass over the corpus; more take more passes.
+BLOCK_CHARS = 4_000_000
 _CELL_BITS = 17
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256))
 _FOUND = "id long, item long, overlap double, first_word long"
@@ -198,12 +198,13 @@ def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
     answer_column: str | None = None, rank: int = 96, least_cosine: float = 0.5, least_overlap: float = 0.6,
 ) -> DataFrame:
-    """Pairs of a text and a benchmark item it contains: the id columns, ``overlap`` (share of the item's
-    words found in order) and ``first_word`` (where the best window starts, counted from 0).
+    """Pairs of a text and a benchmark item it contains: the id columns, ``overlap`` (share of the words of the
+    item's best passage found in order) and ``first_word`` (where the best window starts, counted from 0).
 
-    With ``answer_column`` the answer's words have to follow in order near the match; without it, or
-    where it is null, most of the item's rarest words have to. Null and empty texts and items match
-    nothing. Repeated rows count once.
+    Items of up to 40 words are one passage; of longer ones a passage of 40 words is enough. With
+    ``answer_column`` the answer's words have to follow in order near the match; without it, or where it is null,
+    most of the passage's rarest words have to. Null and empty texts and items match nothing. Repeated rows count
+    once. Texts without an id are one text: what is found in any of them is reported once, with a null id.
     """
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
     answer = F.col(f"`{answer_column}`") if answer_column else F.lit(None).cast("string")
@@ -211,7 +212,7 @@ def find_benchmark_passages(
                                          F.col("text").alias("text"), answer.alias("answer"))
                         .where("length(text) > 0").distinct(), "benchmark")
     index = fit_index(texts, items, rank)
-    blocks = max(1, -(-items.count() // BLOCK))
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text", "item"), F.lit(blocks)) == block).toPandas()
@@ -222,14 +223,13 @@ def find_benchmark_passages(
 
 
 def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answers: list, cosine: float, overlap: float) -> DataFrame:
-    words, cells, counts = word_cells(items)
-    # A long item is found by any of its windows.
-    pieces = [(i, start) for i, own in enumerate(words) for start in range(0, max(1, len(own) - HALF), HALF)]
-    sizes = np.array([len(words[i][s : s + 2 * HALF]) for i, s in pieces], dtype=np.int64)
-    ends = np.cumsum(counts) - counts
-    flat = np.concatenate([cells[ends[i] + s : ends[i] + s + n] for (i, s), n in zip(pieces, sizes, strict=True)]) if pieces else cells
-    passages = _unit(index.embed(flat, sizes))
-    owner = np.array([i for i, _ in pieces], dtype=np.int64)
+    # A long item is found by any of its passages; each of them is searched and checked by itself.
+    whole = [plain_words(item) for item in items]
+    pieces = [(i, own[start : start + 2 * HALF]) for i, own in enumerate(whole) for start in range(0, max(1, len(own) - HALF), HALF)]
+    words = [own for _, own in pieces]
+    sizes = np.array([len(own) for own in words], dtype=np.int64)
+    cells = (hash_words([w for own in words for w in own]) >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
+    passages, owner = _unit(index.embed(cells, sizes)), np.arange(len(words))
     windows = np.array([window_size(n) for n in sizes.tolist()], dtype=np.int64)
     # By step: the steps in a window, and the passages it is compared with.
     plan: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
@@ -237,22 +237,23 @@ def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answer
         own = windows == size
         plan.setdefault(window_step(size), []).append((size // window_step(size), passages[own].T.copy(), owner[own]))
     needed = []
-    for i, own in enumerate(words):
+    for i, own in pieces:
         answer = plain_words(answers[i]) if isinstance(answers[i], str) else []
         rare = sorted(set(own), key=lambda w: (-index.weight[hash_words([w]) >> np.uint64(64 - _CELL_BITS)][0], w))
         needed.append((answer, set(rare[: max(1, len(rare) // 5)])))
 
-    # Items by the cells of their rare words.
+    # Passages by the cells of their rare words.
     rare_cells = (hash_words([w for _, rare in needed for w in rare]) >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
     rare_counts = np.array([len(rare) for _, rare in needed], dtype=np.int64)
-    holders = np.repeat(np.arange(len(items)), rare_counts)[np.argsort(rare_cells, kind="stable")]
+    holders = np.repeat(owner, rare_counts)[np.argsort(rare_cells, kind="stable")]
     held = np.bincount(rare_cells, minlength=1 << _CELL_BITS)
     first_held = np.cumsum(held) - held
     least_rare = np.where([bool(answer) for answer, _ in needed], 0, rare_counts)
-    reaches = np.array([len(own) for own in words], dtype=np.int64)
+    # An answer may stand as far from its passage as in the item.
+    reaches = np.array([len(whole[i]) if answer else len(own) for (i, own), (answer, _) in zip(pieces, needed, strict=True)], dtype=np.int64)
 
     def rare_places(flat: np.ndarray) -> np.ndarray | None:
-        """Sorted places of each item's rare words among the words of many texts, or None if they are too many."""
+        """Sorted places of each passage's rare words among the words of many texts, or None if they are too many."""
         at = np.flatnonzero(held[flat])
         times = held[flat[at]]
         if times.sum() > PLACES:
@@ -268,8 +269,8 @@ def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answer
         return share if share >= overlap and common_words(answer, near) == len(answer) else 0.0
 
     def close(flat: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, first word and item of each window that is close to a passage of the item and may have
-        enough of its rare words around it."""
+        """Text, first word and passage of each window that is close to a passage and may have enough of its rare
+        words around it."""
         slots, places, before = index.slot[flat], rare_places(flat), np.cumsum(lengths) - lengths
         for step, groups in plan.items():
             most = groups[-1][0]
@@ -292,7 +293,7 @@ def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answer
                     done = width
                     least = cosine * np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-9)
                     near, piece = np.nonzero(window @ passages >= least[:, None])
-                    at, item = np.divmod(distinct(near * len(items) + owner[piece]), len(items))
+                    at, item = np.divmod(distinct(near * len(words) + owner[piece]), len(words))
                     text = text_of[cut + at]
                     at = (cut + at - starts[text]) * step
                     if places is not None:
@@ -310,9 +311,9 @@ def _search(texts: DataFrame, index: LatentIndex, ids: list, items: list, answer
             for start, end in passes(bodies, 1_000_000):
                 own, flat, lengths = word_cells(bodies[start:end])
                 for text, at, item in close(flat, lengths):
-                    reach = len(words[item])
+                    reach = int(reaches[item])
                     share = check(item, own[text][max(0, at - reach) : at + 2 * HALF + reach])
-                    key = names[start + text], ids[item]
+                    key = names[start + text], ids[pieces[item][0]]
                     if share and share > out.get(key, (0.0, 0))[0]:
                         out[key] = share, at
             rows = [(a, b, s, p) for (a, b), (s, p) in out.items()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import gc
 import json
 import unicodedata
+from collections import ChainMap
 from functools import lru_cache
 
 import numpy as np
@@ -20,14 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from keelson.llm.frames import add_from_column
-from keelson.llm.words import passes, split_words
+from keelson.llm.words import distinct, passes, split_words
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 _END = "</w>"
 _NONE = np.int64(2**62)
-#: Distinct words a worker remembers; the least recently used half goes first.
-REMEMBERED = 300_000
+#: Distinct words of at most ``LONGEST`` bytes that a worker remembers, twice at most: the least recently used half goes
+#: first. An entry takes about 300 bytes, up to 1,000 for the longest words. Languages without spaces have sentences for
+#: words; those are encoded anew each time.
+REMEMBERED = 200_000
+LONGEST = 64
+#: Words of so many bytes are merged on their own, all equal pairs in one step.
+LONG = 4_096
 _PASS = 2_000_000
 
 
@@ -60,6 +66,10 @@ class PairMerger:
         pairs, last = np.unique(pairs[::-1], return_index=True)
         self.ranks = len(merges) - 1 - last
         self.pairs, self.made = np.r_[pairs, _NONE], made
+        # Usually no merge needs a token that a later one makes; then equal pairs can be merged together.
+        made_at = np.full(len(self.tokens), -1, dtype=np.int64)
+        np.maximum.at(made_at, made[self.ranks], self.ranks)
+        self.in_order = bool((np.maximum(made_at[pairs >> 32], made_at[pairs & 0xFFFFFFFF]) < self.ranks).all())
         self.young: dict[bytes, tuple[bytes, str]] = {}
         self.old: dict[bytes, tuple[bytes, str]] = {}
 
@@ -123,6 +133,26 @@ class PairMerger:
             live = live[tree[live, 1] < _NONE]
         return ids[ids >= 0], (ids >= 0).sum(axis=1)
 
+    def _merge_long(self, word: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_merge`` for one long word: each step merges all pairs of the lowest rank, from left to right."""
+        ids = self.inner[np.frombuffer(word, np.uint8)]
+        ids[-1] = self.final[word[-1]]
+        ranks = self._rank(ids[:-1], ids[1:])
+        while len(ranks) and (lowest := ranks.min()) < _NONE:
+            at = np.flatnonzero(ranks == lowest)
+            # Of pairs that overlap in a run, every other one is merged.
+            run = np.flatnonzero(np.r_[True, np.diff(at) > 1])
+            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.r_[run, len(at)]))) % 2 == 0]
+            ids[at] = self.made[lowest]
+            left = np.ones(len(ids), dtype=bool)
+            left[at + 1] = False
+            place = at - np.arange(len(at))
+            ids, ranks = ids[left], np.r_[ranks, _NONE][left][:-1]
+            near = distinct(np.r_[place, place - 1])
+            near = near[(near >= 0) & (near < len(ranks))]
+            ranks[near] = self._rank(ids[near], ids[near + 1])
+        return ids, np.array([len(ids)])
+
     def merge(self, tokens: set[str]) -> dict[str, tuple[bytes, str]]:
         """Ids (little-endian, four bytes each) and joined token strings of distinct pre-tokens."""
         out: dict[str, tuple[bytes, str]] = {}
@@ -136,9 +166,12 @@ class PairMerger:
             own[0].append(token)
             own[1].append(data)
         for width, (names, words) in by_width.items():
-            step = max(1, 60_000 // width)
+            step = 1 if width >= LONG else 60_000 // width
             for start in range(0, len(words), step):
-                flat, counts = self._merge(words[start : start + step], width)
+                if width >= LONG and self.in_order:
+                    flat, counts = self._merge_long(words[start])
+                else:
+                    flat, counts = self._merge(words[start : start + step], width)
                 data, strings, at = flat.astype("<u4").tobytes(), self.tokens[flat].tolist(), 0
                 for name, count in zip(names[start : start + step], counts.tolist(), strict=True):
                     out[name] = data[4 * at : 4 * (at + count)], " ".join(strings[at : at + count])
@@ -159,21 +192,28 @@ class PairMerger:
                 out += _WORD.findall(part.lower())
         return out
 
+    def encode_words(self, wanted: set[bytes]) -> dict[bytes, tuple[bytes, str]]:
+        """Ids and joined token strings of words, which hold no ASCII white space."""
+        cut = {word: self.pre_tokens(word.decode("utf-8", "surrogatepass")) for word in wanted}
+        merged = self.merge({token for tokens in cut.values() for token in tokens})
+        out = {}
+        for word, tokens in cut.items():
+            own = [merged[t] for t in tokens]
+            out[word] = own[0] if len(own) == 1 else (b"".join([o[0] for o in own]), " ".join([o[1] for o in own]))
+        return out
+
     def look_up(self, wanted: set[bytes]) -> dict[bytes, tuple[bytes, str]]:
-        """Ids and joined token strings of at least these words, which hold no ASCII white space."""
+        """As ``encode_words`` for at least these words, with those of earlier calls remembered unless they are long."""
         if len(self.young) + len(wanted) > REMEMBERED:
             self.old, self.young = self.young, {}
-        young, old, missing = self.young, self.old, {}
+        young, old = self.young, self.old
         for word in wanted.difference(young):
             if word in old:
                 young[word] = old[word]
-            else:
-                missing[word] = self.pre_tokens(word.decode("utf-8", "surrogatepass"))
-        merged = self.merge({token for tokens in missing.values() for token in tokens})
-        for word, tokens in missing.items():
-            own = [merged[t] for t in tokens]
-            young[word] = own[0] if len(own) == 1 else (b"".join([o[0] for o in own]), " ".join([o[1] for o in own]))
-        return young
+        new = self.encode_words(wanted.difference(young))
+        long = {word: new.pop(word) for word in [w for w in new if len(w) > LONGEST]}
+        young.update(new)
+        return ChainMap(young, long) if long else young
 
     def words(self, texts: list[str | None]) -> list[list[tuple[bytes, str]]]:
         """For each text, the ids and joined token strings of its words, cut at ASCII white space,

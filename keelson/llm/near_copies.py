@@ -124,33 +124,52 @@ def _buckets(most: int):
 
 
 def exact_links(members: np.ndarray, texts: list[str], size: int, percent: int) -> list[tuple[int, int]]:
-    """Links of a spanning forest over members whose sets overlap by at least ``percent``: every
-    member reached is compared with all that are not reached yet."""
+    """Links of a spanning forest over members whose sets overlap by at least ``percent``.
+
+    Two such sets share one of their rarest shingles: of ``n``, those left when ``percent`` of them are taken away,
+    and one more. So every member reached is compared only with members not reached yet that have one of its
+    rarest shingles among theirs. Texts that merely share a common part never meet.
+    """
     flat, sizes = shingle_sets(texts, size)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
     codes = np.searchsorted(distinct(flat), flat)
+    held = np.bincount(codes)
+    rank = np.empty(len(held), dtype=np.int64)
+    rank[np.argsort(held, kind="stable")] = np.arange(len(held))
+    codes = rank[codes]
+    codes = codes[np.lexsort((codes, owner))]
     starts = np.cumsum(sizes) - sizes
-    marked = np.zeros(int(codes.max()) + 1 if len(codes) else 0, dtype=np.int64)
-    left = np.flatnonzero(sizes)
-    pool, begins = codes, starts[left]
-    links, queue = [], []
-    while len(left):
-        if queue:
+    rare = sizes + (-percent * sizes) // 100 + 1
+    first = np.arange(len(codes)) - np.repeat(starts, sizes) < np.repeat(rare, sizes)
+    shelf, holder = codes[first], owner[first]
+    shelf, holder = shelf[order := np.argsort(shelf, kind="stable")], holder[order]
+
+    left = sizes > 0
+    marked = np.zeros(len(held), dtype=bool)
+    links, queue, waiting = [], [], int(left.sum())
+    for head in np.flatnonzero(left).tolist():
+        if not left[head]:
+            continue
+        left[head], queue, waiting = False, [head], waiting - 1
+        while queue and waiting:
             at = queue.pop()
-        else:
-            at, left, begins = int(left[0]), left[1:], begins[1:]
-        if len(left) and len(pool) > 2 * sizes[left].sum():  # forget the sets of members reached by now
-            pool = np.concatenate([codes[starts[i] : starts[i] + sizes[i]] for i in left])
-            begins = np.cumsum(sizes[left]) - sizes[left]
-        mine = codes[starts[at] : starts[at] + sizes[at]]
-        marked[mine] = 1
-        total = np.r_[0, np.cumsum(marked[pool])]
-        marked[mine] = 0
-        both = total[begins + sizes[left]] - total[begins]
-        near = 100 * both >= percent * (sizes[at] + sizes[left] - both)
-        found = left[near].tolist()
-        links += [(int(members[at]), int(members[i])) for i in found]
-        queue += found
-        left, begins = left[~near], begins[~near]
+            mine = codes[starts[at] : starts[at] + sizes[at]]
+            low, high = np.searchsorted(shelf, mine[: rare[at]]), np.searchsorted(shelf, mine[: rare[at]], "right")
+            near = distinct(np.concatenate([holder[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)]))
+            near = near[left[near]]
+            if not len(near):
+                continue
+            marked[mine] = True
+            ends = np.cumsum(sizes[near])
+            both = np.add.reduceat(marked[codes[np.arange(ends[-1]) + np.repeat(starts[near] - ends + sizes[near], sizes[near])]].astype(np.int64), ends - sizes[near])
+            marked[mine] = False
+            found = near[100 * both >= percent * (sizes[at] + sizes[near] - both)]
+            links += [(int(members[at]), int(members[i])) for i in found.tolist()]
+            left[found] = False
+            queue += found.tolist()
+            waiting -= len(found)
+            if 2 * left[holder].sum() < len(holder):  # forget members reached by now
+                shelf, holder = shelf[left[holder]], holder[left[holder]]
     return links
 
 

@@ -6,6 +6,10 @@ together as one packed string to the minimiser's bucket. There the windows are s
 the first of equal ones are reported. A window is packed as 48 bits, which are only compared
 under equal 64-bit minimisers.
 
+A phrase that many texts share would draw all windows around it into one bucket. Such minimisers are found
+in a sample first; windows that have one go by the smallest hash among longer word groups instead, which
+differ from text to text. Equal windows still meet, whatever the sample holds.
+
 Windows that repeat inside one batch of a map task are settled there and sent no further, so
 thousands of copies of a text leave each task once.
 """
@@ -21,9 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.llm.frames import add_from_column, column_index
+from keelson.llm.frames import add_from_column, column_index, materialize
 from keelson.llm.words import passes, sliding_min, split_words, window_hashes, word_hashes
 
+#: Share of the texts that is searched for crowded minimisers, the share of all windows that makes one crowded, and the
+#: fewest windows in the sample. At most ``1 / CROWDED`` minimisers can be crowded.
+SAMPLE, CROWDED, LEAST_CROWD = 0.02, 1 / 5_000, 50
 _PACKED = 6
 _LOW = np.uint64((1 << 48) - 1)
 _NO_ID = -(2**63)
@@ -49,7 +56,17 @@ def _again(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pieces(window: int, seed: int):
+def crowded_minimisers(texts: DataFrame, window: int, seed: int) -> np.ndarray:
+    """Sorted minimisers that too many windows share, by a sample of ``texts``."""
+    none = np.zeros(0, dtype=np.uint64)
+    pieces = texts.sample(SAMPLE, 1).mapInArrow(_pieces(window, seed, none), _PIECES).where("octet_length(packed) > 0")
+    counts = materialize(pieces.groupBy("key").agg(F.sum("size").alias("n")), "minimisers")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where((F.col("n") >= LEAST_CROWD) & (F.col("n") > total * CROWDED)).select("key").toPandas()["key"]
+    return np.sort(found.to_numpy(dtype=np.int64).view(np.uint64))
+
+
+def _pieces(window: int, seed: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
@@ -57,12 +74,12 @@ def _pieces(window: int, seed: int):
             order = np.lexsort((tags, ids))
             ids, tags, texts = ids[order], tags[order], [texts[i] for i in order]
             for start, end in passes(texts):
-                yield _pass(ids[start:end], tags[start:end], texts[start:end], window, seed)
+                yield _pass(ids[start:end], tags[start:end], texts[start:end], window, seed, crowded)
 
     return run
 
 
-def _pass(ids: np.ndarray, tags: np.ndarray, texts: list, window: int, seed: int) -> pa.RecordBatch:
+def _pass(ids: np.ndarray, tags: np.ndarray, texts: list, window: int, seed: int, crowded: np.ndarray) -> pa.RecordBatch:
     words, counts = word_hashes(texts)
     # A repeated row is the same document and is judged once.
     twin = np.r_[False, (ids[1:] == ids[:-1]) & (tags[1:] == tags[:-1])] if len(ids) else np.zeros(0, bool)
@@ -73,6 +90,10 @@ def _pass(ids: np.ndarray, tags: np.ndarray, texts: list, window: int, seed: int
         np.zeros(0, np.int64)
     keys = wins[at]
     least = sliding_min(window_hashes(words, seed), window - seed + 1)[at] if len(at) else keys
+    if len(at) and len(crowded):
+        busy = crowded[np.minimum(np.searchsorted(crowded, least), len(crowded) - 1)] == least
+        longer = (window + seed) // 2
+        least = np.where(busy, sliding_min(window_hashes(words, longer), window - longer + 1)[at], least)
     again = _again(keys)
     new = np.ones(len(at), dtype=bool)
     if len(at):
@@ -148,8 +169,8 @@ def remove_repeated_passages(
     columns = docs.columns
     id_name, text_name = columns[column_index(docs, id_column)], columns[column_index(docs, text_column)]
     the_id = F.coalesce(F.col(f"`{id_name}`").cast("long"), F.lit(_NO_ID))
-    pieces = docs.select(the_id.alias("id"), F.col(f"`{text_name}`").alias("text")).mapInArrow(
-        _pieces(window, seed), _PIECES)
+    texts = docs.select(the_id.alias("id"), F.col(f"`{text_name}`").alias("text"))
+    pieces = texts.mapInArrow(_pieces(window, seed, crowded_minimisers(texts, window, seed)), _PIECES)
     spans = (
         pieces.repartition("key").sortWithinPartitions("key", "id", "place").mapInArrow(_repeats, _SPANS)
         .groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("place", "size")).alias("__spans"))

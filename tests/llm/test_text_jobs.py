@@ -8,15 +8,16 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.llm import language, toxicity
+from keelson.llm import language, repeated_passages, toxicity
 from keelson.llm.benchmark_overlap import common_words, find_benchmark_passages
-from keelson.llm.bpe import encode_texts
+from keelson.llm.bpe import PairMerger, encode_texts
 from keelson.llm.links import components
 from keelson.llm.mail_threads import rebuild_threads, split_quotes, thread_starts
 from keelson.llm.near_copies import exact_links, forest, group_near_copies
@@ -25,7 +26,7 @@ from keelson.llm.repeated_passages import remove_repeated_passages
 from keelson.llm.sampling import labelled_sample
 from keelson.llm.token_counts import CountTree, apply_edits, build_count_trees, cut_leaves, pack_leaves
 from keelson.llm.web_archive import VERSION, frame_chunks, page_of, read_archives, read_chunks, write_pages
-from keelson.llm.words import shingle_sets, split_words, window_hashes
+from keelson.llm.words import shingle_sets, split_words, window_hashes, word_hashes
 from keelson.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -327,6 +328,90 @@ def test_short_items_of_a_large_benchmark(spark):
     assert len(planted & got) >= 0.99 * len(planted)
 
 
+def test_partial_copies_of_long_items(spark):
+    # Made-up words; texts hold 40 words from anywhere in an item of 200.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(5_000)]
+    items = [rng.choices(words, k=200) for _ in range(30)]
+    rows = []
+    for i in range(120):
+        own, start = rng.choices(words, k=160), rng.randrange(161)
+        rows.append((i, " ".join(own[:70] + (items[i % 30][start : start + 40] if i < 60 else []) + own[70:])))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
+    planted = {(i, i % 30) for i in range(60)}
+    assert found <= planted and len(found) >= 0.9 * len(planted)
+
+
+def test_a_common_phrase_does_not_fill_one_bucket(spark):
+    # Made-up texts; three in four share a phrase of four words and nothing else. Its hash is a low one, so
+    # that windows around it choose it.
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(50_000)]
+    phrase = min((rng.choices(words, k=4) for _ in range(300)), key=lambda own: int(window_hashes(word_hashes([" ".join(own)])[0], 4)[0]))
+    rows = [(i, " ".join(rng.choices(words, k=30) + (phrase if i % 4 else []) + rng.choices(words, k=30))) for i in range(6_000)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    crowded = repeated_passages.crowded_minimisers(texts, 20, 4)
+    assert 0 < len(crowded) < 10
+
+    def largest(found):
+        pieces = texts.mapInArrow(repeated_passages._pieces(20, 4, found), repeated_passages._PIECES)
+        return pieces.groupBy("key").agg(F.sum("size").alias("n")).agg(F.max("n")).first()[0]
+
+    assert largest(crowded[:0]) > 10_000 > 1_000 > largest(crowded)
+    assert remove_repeated_passages(texts, "id").where("n_removed > 0").count() == 0
+
+
+def test_near_copy_clusters_are_not_compared_pair_by_pair(monkeypatch):
+    # Made-up pages that share half their text, and two real copies among them.
+    rng = random.Random(3)
+    common = [f"c{i}" for i in range(100)]
+    texts = [" ".join(common + [f"w{rng.randrange(10**6)}" for _ in range(100)]) for _ in range(2_000)]
+    texts[1500] = texts[3] + " more"
+    start = time.process_time()
+    assert exact_links(np.arange(2_000), texts, 5, 75) == [(3, 1500)]
+    assert time.process_time() - start < 5
+
+
+def test_exact_links_equal_all_comparisons():
+    rng = random.Random(12)
+    base = [[f"v{rng.randrange(300)}" for _ in range(60)] for _ in range(6)]
+    texts = ["", "one two"]
+    for _ in range(150):
+        own = list(rng.choice(base))[: rng.randint(40, 60)]
+        for _ in range(rng.randint(0, 3)):
+            own[rng.randrange(len(own))] = "new"
+        texts.append(" ".join(own))
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := t.split()) else set() for t in texts]
+
+    def groups(links):
+        root = list(range(len(texts)))
+        for a, b in links:
+            a, b = root[a], root[b]
+            root = [min(a, b) if r in (a, b) else r for r in root]
+        return root
+
+    every = [(a, b) for a in range(len(texts)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert groups(exact_links(np.arange(len(texts)), texts, 5, 75)) == groups(every)
+
+
+def test_long_and_unspaced_words():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(7)
+    with open(tokenizer(), encoding="utf-8") as file:
+        merger, library = PairMerger(file.read()), Tokenizer.from_file(tokenizer())
+    library.no_truncation()
+    library.no_padding()
+    long = ["".join(rng.choices(["the", "ing", "a", "aa", "é"], k=n)) for n in (2_000, 60_000)] + ["a" * 9_999]
+    for word in long:
+        data = merger.words([word])[0][0][0]
+        assert np.frombuffer(data, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    before = len(merger.young)
+    merger.words(["".join(rng.choices("天地玄黃宇宙洪荒", k=60)) for _ in range(2_000)])  # sentences without spaces
+    assert len(merger.young) == before
+
+
 def test_threads_from_quotes(spark):
     # Made-up mail; two threads start with the same words.
     rows = [(10, "Shall we meet?"), (20, "Shall we meet?"), (30, "> Shall we meet?\nYes, at noon."), (40, "Ann wrote:\n> > Shall we meet?\n> Yes,   at NOON.\nFine."),
