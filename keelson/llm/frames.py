@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -16,10 +18,37 @@ from keelson.session import run_folder
 STEP = 1_000
 
 
+#: Folders written by ``materialize`` inside the innermost ``scratch`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written, on any storage that Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables written inside the block when it ends.
+
+    Jobs return results that still read them, so write the result inside the block as well.
+    """
+    token = _written.set([])
+    try:
+        yield
+    finally:
+        for path in _written.get():
+            delete_folder(spark, path)
+        _written.reset(token)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table to the cluster's shared folder and read it back, so that a lost
     executor costs a re-read and not a recomputation of everything before it."""
     path = run_folder(df.sparkSession, purpose)
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
