@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from keelson.llm import queries
 from keelson.llm.benchmark_overlap import find_benchmark_passages
 from keelson.llm.bpe import encode_texts
-from keelson.llm.frames import materialize
+from keelson.llm.frames import delete_folder, scratch
 from keelson.llm.near_copies import group_near_copies
 from keelson.llm.repeated_passages import remove_repeated_passages
 from keelson.llm.toxicity import score_toxicity
+from keelson.session import run_folder
 from keelson.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject. Null and empty texts are scored like any other, and rows
+    with one id each by their own text."""
     model = queries.toxicity_model(docs, read_table(spark, folder, "labels"))
     return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
 
@@ -41,13 +43,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages. Of repeated ids all rows go if one has a passage; rows without an id and
+    null or empty texts stay."""
     found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their token ids."""
+    """Documents with their token ids; null and empty texts have none."""
     return encode_texts(docs, queries.tokenizer_path()).select(*docs.columns, "n_tokens", "token_ids")
 
 
@@ -61,8 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written before the next stage reads it."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the folder's documents; each result is written before the next stage reads it. Only the
+    last one stays, the others and all tables written on the way are deleted when they are no longer read."""
+    docs, before = read_table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name)
+        path = run_folder(spark, name)
+        with scratch(spark):
+            done = stage(spark, docs, folder)
+            done.write.parquet(path)
+        docs = spark.read.schema(done.schema).parquet(path)
+        if before:
+            delete_folder(spark, before)
+        before = path
     return docs
