@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keelson.llm.frames import materialize
 from keelson.llm.words import distinct, hash_words, passes
