@@ -65,10 +65,10 @@ def _canonical_text(field: T.StructField) -> Column:
     raise TypeError(f"column {field.name} of type {kind.simpleString()} has no canonical text")
 
 
-def record_digest(schema: T.StructType, table: str, version: str = "record-v1") -> Column:
-    """Tagged SHA-256 of a whole row that does not depend on file format, line ends or Unicode form.
+def record_text(schema: T.StructType, table: str, version: str = "record-v1") -> Column:
+    """A whole row as text that does not depend on file format, line ends or Unicode form.
 
-    Hashed are ``version:table`` and a line per column in schema order: its name, then ``null`` or the
+    It has ``version:table`` and a line per column in schema order: its name, then ``null`` or the
     value's length in bytes and the value. Lengths keep different rows from giving the same text. The
     session's time zone must be UTC, as :func:`keelson.sources.read_table` sets it.
     """
@@ -77,4 +77,9 @@ def record_digest(schema: T.StructType, table: str, version: str = "record-v1")
         text = _canonical_text(field)
         value = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
         lines.append(F.concat(F.lit(f"{field.name}:"), F.coalesce(value, F.lit("null")), F.lit("\n")))
-    return F.concat(F.lit("sha256:"), sha256_hex(F.concat(*lines)))
+    return F.concat(*lines)
+
+
+def record_digest(schema: T.StructType, table: str, version: str = "record-v1") -> Column:
+    """Tagged SHA-256 of a row's :func:`record_text`."""
+    return F.concat(F.lit("sha256:"), sha256_hex(record_text(schema, table, version)))

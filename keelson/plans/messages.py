@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators import backlog
 from keelson.operators import messages as ops
 from keelson.plans.outputs import store
 from keelson.session import run_folder
@@ -122,6 +123,11 @@ def outbox_relay_failure(spark: SparkSession, base: str) -> DataFrame:
     return failure.join(stored("rerun"), "event_id")
 
 
+def outbox_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Outbox events waiting to be sent, hour by hour, to see when the relay falls behind."""
+    return backlog.outbox_backlog(_outbox(spark, base))
+
+
 def expired_outbox_events(spark: SparkSession, base: str) -> DataFrame:
     return ops.expired_outbox_events(_outbox(spark, base), OUTBOX_AS_OF, 5)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators import probes
 from keelson.operators import requests as ops
 from keelson.sources import read_table
 
@@ -44,6 +45,11 @@ def error_requests(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def client_probe_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Most missing or forbidden addresses each client asked for within 24 hours, to find scans, slow ones too."""
+    return probes.client_probe_bursts(read_table(spark, base, "request_log"))
+
+
 def latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return ops.latency_quantiles(_log(spark, base))
 
