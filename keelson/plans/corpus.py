@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import corpus as ops
+from keelson.operators import moves
 from keelson.plans.outputs import store
 from keelson.session import run_folder
 from keelson.sinks import read_if_present
@@ -14,6 +15,9 @@ CODE_BROWSER = "https://code.example.test/blob/main/"
 QUERIES = {"q1": "merge snapshot", "q2": "outbox replay", "q3": "数据"}
 
 
+MOVED_FOLDER, NEW_FOLDER = "Component", "Guides/Component"
+
+
 def _files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "repo_files")
 
@@ -54,6 +58,15 @@ def rewrite_source_links(spark: SparkSession, base: str) -> DataFrame:
     return ops.rewrite_source_links(_files(spark, base), CODE_BROWSER)
 
 
+def move_notes_folder(spark: SparkSession, base: str, old: str = MOVED_FOLDER, new: str = NEW_FOLDER) -> DataFrame:
+    """Move a folder of every repository and mend the links that this would break. Returns the mended links; the files as
+    they are after the move are written beside them."""
+    files = _files(spark, base)
+    mended = store("mended_links", links=moves.links_to_mend(files, old, new))["links"]
+    store("moved_files", files=moves.move_folder(files, mended, old, new))
+    return mended.drop("new_target")
+
+
 def extract_code_math(spark: SparkSession, base: str) -> DataFrame:
     return ops.extract_code_math(_files(spark, base))
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import tables as ops
 from keelson.operators.constraints import Check, Key, Reference, column_violations, count_refused, load_constrained, not_null
+from keelson.operators.erasure import CUSTOMER_TEXTS, erase_customers, touched_rows
 from keelson.operators.schema_changes import Change, make_change, rehearse_changes
+from keelson.plans.messages import SIGNING_KEY
 from keelson.plans.orders import LATEST, PREVIOUS, latest_orders
 from keelson.plans.outputs import store
 from keelson.session import run_folder
@@ -172,6 +174,15 @@ def archive_old_orders(spark: SparkSession, base: str) -> DataFrame:
         return store("archived_months", months=run_archive(tables))["months"]
 
 
+def erase_customer(spark: SparkSession, base: str, customers: tuple[str, ...] = ("cus_7e3a90c1",)) -> DataFrame:
+    """Erase customers from stored copies of all tables that name them; returns the rows touched."""
+    with run_tables(spark, "erase_customer") as tables:
+        tables.create(**{name: read_table(spark, base, name) for name in CUSTOMER_TEXTS})
+        touched = store("erased_rows", rows=touched_rows(tables, list(customers)))["rows"]
+        erase_customers(tables, list(customers), SIGNING_KEY, touched)
+    return touched
+
+
 def customer_order_count_function(spark: SparkSession, base: str, day: str = LATEST) -> DataFrame:
     """Store a SQL function that counts a customer's submitted orders, call it for every customer, then drop it.
 
