@@ -7,10 +7,10 @@ range-split scans instead of one task per host.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.sequence import global_row_number, range_cuts, segmented_scan
+from keelson.operators.sequence import global_row_number, range_bucket, range_cuts
 from keelson.session import shared_dir
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -71,23 +71,28 @@ RESET_PATH = "/admin/counters/reset"
 def running_counter(log: DataFrame, reset_path: str = RESET_PATH) -> DataFrame:
     """Counter value per request of each host; a reset reports the old value and zeroes it.
 
-    With C the running count of non-reset requests and L the value of C at the latest earlier
-    reset, every row's value is C - L, so two range-split scans suffice.
+    With C the running count of non-reset requests and L the value of C at the latest earlier reset, every row's value is
+    C - L. Both are first counted within ranges of time; what earlier ranges of a host add comes from one row per range.
     """
     r = distinct_requests(log).select("request_id", "ts", F.lower("host").alias("host"), "path")
     r = r.withColumn("is_reset", F.coalesce(F.col("path") == reset_path, F.lit(False)))
     key = F.unix_micros("ts")
-    cuts = range_cuts(r, key)
-    scanned = segmented_scan(
-        r, ["host"], ["ts", "request_id"], key, cuts=cuts,
-        sums={"_c": F.when(F.col("is_reset"), 0).otherwise(1).cast("bigint")},
+    inside = Window.partitionBy("host", "_range").orderBy("ts", "request_id")
+    at_reset = F.when(F.col("is_reset"), F.col("_c"))
+    counted = (
+        r.withColumn("_range", range_bucket(key, range_cuts(r, key)))
+        .withColumn("_c", F.count_if(~F.col("is_reset")).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_last", F.max(at_reset).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
     )
-    scanned = segmented_scan(
-        scanned, ["host"], ["ts", "request_id"], key, cuts=cuts,
-        maxes_before={"_last": F.when(F.col("is_reset"), F.col("_c"))},
+    earlier = Window.partitionBy("host").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        counted.groupBy("host", "_range").agg(F.max("_c").alias("_n"), F.max(at_reset).alias("_at"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .withColumn("_last_before", F.max(F.col("_before") + F.col("_at")).over(earlier))
     )
-    return scanned.select(
-        "request_id", "host", "is_reset", (F.col("_c") - F.coalesce("_last", F.lit(0))).cast("bigint").alias("value"))
+    last = F.coalesce(F.col("_before") + F.col("_last"), "_last_before", F.lit(0))
+    return counted.join(ranges, ["host", "_range"]).select(
+        "request_id", "host", "is_reset", (F.col("_before") + F.col("_c") - last).cast("bigint").alias("value"))
 
 
 def split_request_query(log: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def global_row_number(df: DataFrame, key: Column, order_cols: list[Column | str]
 
 def segmented_scan(df: DataFrame, partition: list[str], order_cols: list[Column | str], key: Column,
                    sums: dict[str, Column] | None = None, maxes_before: dict[str, Column] | None = None,
-                   ranges: int | None = None, cuts: list[float] | None = None) -> DataFrame:
+                   ranges: int | None = None) -> DataFrame:
     """Running aggregates per ``partition`` in ``order_cols`` order that stay parallel when one
     partition value holds a large share of the rows.
 
@@ -68,8 +68,7 @@ def segmented_scan(df: DataFrame, partition: list[str], order_cols: list[Column
     """
     sums = sums or {}
     maxes_before = maxes_before or {}
-    cuts = cuts if cuts is not None else range_cuts(df, key, ranges)
-    b = df.withColumn("_bucket", range_bucket(key, cuts))
+    b = df.withColumn("_bucket", range_bucket(key, range_cuts(df, key, ranges)))
     for name, c in {**sums, **maxes_before}.items():
         b = b.withColumn(f"_v_{name}", c)
     inside = Window.partitionBy(*partition, "_bucket").orderBy(*order_cols)

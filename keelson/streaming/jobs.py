@@ -155,7 +155,7 @@ def read_sagas(spark: SparkSession, out: str) -> DataFrame:
 
 # --- command log ---------------------------------------------------------------------------------
 
-def replay_orders(stream: DataFrame, model: str, checkpoint: str) -> StreamingQuery:
+def replay_orders(stream: DataFrame, model: str, checkpoint: str, merge_every: int = 20) -> StreamingQuery:
     """Maintain the order read model from the command stream.
 
     Each order's command history is the state of a streaming aggregation (``collect_list`` per
@@ -163,27 +163,38 @@ def replay_orders(stream: DataFrame, model: str, checkpoint: str) -> StreamingQu
     orders it touched, with their whole history, so its cost follows its own size, not the size of
     the log. The histories are replayed with the batch fold (late commands fall into ``seq``
     order, redeliveries are removed by command id) and written under the batch id, so a retried
-    batch overwrites its own output. The current model is the latest state per order (see
-    :func:`read_model`).
+    batch overwrites its own output. One batch in ``merge_every`` also takes over all orders it did not touch and so
+    starts a new generation of the table. Readers (see :func:`read_model`) need the last generation only, and those before the
+    last two may be deleted. ``merge_every`` must stay the same for one checkpoint.
     """
     fields = [c for c in cmd_ops.COMMAND_COLUMNS if c != "order_id"]
     histories = stream.groupBy("order_id").agg(F.collect_list(F.struct(*fields)).alias("history"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commands = batch.select("order_id", F.inline("history"))
-        state = cmd_ops.replay_order_commands(commands).withColumn("batch_id", F.lit(batch_id))
-        state.write.mode("overwrite").parquet(f"{model}/batch_id={batch_id}")
+        batch.persist()
+        state = cmd_ops.replay_order_commands(batch.select("order_id", F.inline("history")))
+        generation, place = divmod(batch_id, merge_every)
+        if generation and not place:
+            before = read_generation(batch.sparkSession, model, generation - 1)
+            state = state.unionByName(before.join(batch.select("order_id"), "order_id", "left_anti"))
+        state.write.mode("overwrite").parquet(f"{model}/generation={generation}/batch_id={batch_id}")
+        batch.unpersist()
 
     return run_available(histories.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
-def read_model(spark: SparkSession, model: str) -> DataFrame:
-    """Current order state: for each order the row written by the latest batch."""
-    rows = spark.read.parquet(model)
+def read_generation(spark: SparkSession, model: str, generation: int) -> DataFrame:
+    """For each order the row that the latest batch of a generation wrote."""
+    rows = spark.read.parquet(f"{model}/generation={generation}")
     cols = [c for c in rows.columns if c not in ("batch_id", "order_id")]
     return rows.groupBy("order_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("s")).select("order_id", "s.*")
 
 
+def read_model(spark: SparkSession, model: str) -> DataFrame:
+    """Current order states."""
+    return read_generation(spark, model, spark.read.parquet(model).agg(F.max("generation")).first()[0])
+
+
 # --- outbox --------------------------------------------------------------------------------------
 
 def relay_outbox(stream: DataFrame, published: str, checkpoint: str) -> StreamingQuery:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import commands as cmd_ops
@@ -57,7 +58,8 @@ def test_saga_stream_equals_batch(spark, sf001):
     assert rows(streams.stream_saga_status(spark, sf001)) == rows(batch)
 
 
-def test_replay_orders_survives_restart(spark, sf001):
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_replay_orders_survives_restart(spark, sf001, merge_every):
     """The command log is cut into files by arrival day; the stream processes part, stops,
     and resumes from its checkpoint when more files arrive."""
     root = tempfile.mkdtemp(prefix="keelson-stream-")
@@ -69,13 +71,13 @@ def test_replay_orders_survives_restart(spark, sf001):
     first.repartition(3).write.parquet(f"{src}/part=1")
     stream = spark.readStream.schema(SCHEMAS["order_commands"]).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true").parquet(src)
-    jobs.replay_orders(stream, f"{root}/model", f"{root}/checkpoint")
+    jobs.replay_orders(stream, f"{root}/model", f"{root}/checkpoint", merge_every)
     halfway = jobs.read_model(spark, f"{root}/model")
     assert rows(halfway) == rows(cmd_ops.replay_order_commands(first))
     second.repartition(2).write.parquet(f"{src}/part=2")
     stream = spark.readStream.schema(SCHEMAS["order_commands"]).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true").parquet(src)
-    jobs.replay_orders(stream, f"{root}/model", f"{root}/checkpoint")
+    jobs.replay_orders(stream, f"{root}/model", f"{root}/checkpoint", merge_every)
     final = jobs.read_model(spark, f"{root}/model")
     assert rows(final) == rows(cmd_ops.replay_order_commands(log))
 
