@@ -74,7 +74,8 @@ def erase_customers(tables: StoredTables, customers: list[str], key: bytes, touc
     """Erase customers from the stored tables that ``touched`` lists, in one commit.
 
     Stand-ins are random and kept nowhere, so no id can be worked out from them. All new tables are written before the first
-    one is switched; a run that stops between two switches is finished when the tables are opened again.
+    one is switched; a run that stops between two switches is finished when the tables are opened again. Old versions that
+    ``tables`` wrote itself are deleted; those of earlier runs still hold the customers until the storage's owner deletes them.
     """
     stand_ins = {c: f"erased_{uuid.uuid4().hex}" for c in customers}
     names = [row.table_name for row in touched.select("table_name").distinct().collect()]
@@ -83,3 +84,4 @@ def erase_customers(tables: StoredTables, customers: list[str], key: bytes, touc
     left = touched_rows(tables, customers).first()
     if left:
         raise RuntimeError(f"{left.table_name} still names an erased customer in {left.id}")
+    tables.purge()

@@ -19,11 +19,13 @@ from keelson.sinks import write_table
 class StoredTables:
     """The tables of one catalog namespace, with their files below ``root`` on storage shared by the cluster.
 
-    Folders of earlier versions stay; whoever owns ``root`` may delete them when no reader needs them.
+    Folders of earlier versions stay; whoever owns ``root`` may delete them when no reader needs them. ``purge`` deletes
+    those that this object wrote.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str) -> None:
         self.spark, self.namespace, self.root = spark, namespace, root.rstrip("/")
+        self._written: list[tuple[str, str]] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/namespace'")
         self.finish()
 
@@ -31,7 +33,7 @@ class StoredTables:
         """New tables with the rows given."""
         version = self.new_version()
         for name, rows in tables.items():
-            write_table(rows, self.folder(version, name))
+            self._write(name, version, rows)
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
             self.spark.sql(f"CREATE TABLE {self.namespace}.{name} ({columns}) USING parquet LOCATION '{self.folder(version, name)}'")
 
@@ -46,17 +48,34 @@ class StoredTables:
 
     def snapshot(self, name: str) -> DataFrame:
         """The rows of a table as they are now, whatever happens to it later."""
-        place = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.namespace}.{name}").where("col_name = 'Location'").first().data_type
-        return self.spark.read.schema(self.read(name).schema).parquet(place)
+        return self.spark.read.schema(self.read(name).schema).parquet(self.place(name))
 
     def replace(self, **tables: DataFrame) -> None:
         """Give tables new rows with the same columns, which may be worked out from the old ones."""
         version = self.new_version()
         for name, rows in tables.items():
-            write_table(rows.select(self.read(name).columns), self.folder(version, name))
+            self._write(name, version, rows.select(self.read(name).columns))
         for statement in self.switches(version, list(tables)):
             self.spark.sql(statement)
 
+    def _write(self, name: str, version: str, rows: DataFrame) -> None:
+        self._written.append((name, version))
+        write_table(rows, self.folder(version, name))
+
+    def place(self, name: str) -> str:
+        """The folder that a table reads now."""
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.namespace}.{name}").where("col_name = 'Location'").first().data_type
+
+    def purge(self) -> None:
+        """Delete the versions that this object wrote and no table reads any more; snapshots of them end too."""
+        self.finish()  # versions that are due must not count as old
+        files = self.spark._jvm.org.apache.hadoop.fs
+        for name, version in list(self._written):
+            if version not in self.place(name):
+                old = files.Path(self.folder(version, name))
+                old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+                self._written.remove((name, version))
+
     def new_version(self) -> str:
         return uuid.uuid4().hex
 

@@ -95,6 +95,8 @@ def test_erased_customers_are_named_nowhere(spark, sf001, tables, done):
         assert touched_rows(StoredTables(spark, tables.namespace, tables.root), customers).count() == 0
     else:
         erase_customers(tables, customers, SIGNING_KEY, touched)
+        files = spark.read.schema("customer_id string, payload string, body string").option("recursiveFileLookup", "true").parquet(tables.root)
+        assert not files.isEmpty() and files.filter("concat_ws(' ', customer_id, payload, body) rlike '\\\\bcus_7e3a90c1\\\\b'").isEmpty()
     for name, places in CUSTOMER_TEXTS.items():
         now = tables.read(name)
         texts = now.select(F.to_json(F.struct(*{p.split(".")[0] for p in places})))
