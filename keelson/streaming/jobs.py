@@ -171,14 +171,17 @@ def replay_orders(stream: DataFrame, model: str, checkpoint: str, merge_every: i
     histories = stream.groupBy("order_id").agg(F.collect_list(F.struct(*fields)).alias("history"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        state = cmd_ops.replay_order_commands(batch.select("order_id", F.inline("history")))
         generation, place = divmod(batch_id, merge_every)
-        if generation and not place:
+        merging = generation > 0 and place == 0
+        if merging:
+            batch.persist()  # it is read twice
+        state = cmd_ops.replay_order_commands(batch.select("order_id", F.inline("history")))
+        if merging:
             before = read_generation(batch.sparkSession, model, generation - 1)
             state = state.unionByName(before.join(batch.select("order_id"), "order_id", "left_anti"))
         state.write.mode("overwrite").parquet(f"{model}/generation={generation}/batch_id={batch_id}")
-        batch.unpersist()
+        if merging:
+            batch.unpersist()
 
     return run_available(histories.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
