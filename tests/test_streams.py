@@ -167,3 +167,23 @@ def test_rows_pass_once_whatever_their_age(spark):
         stream = spark.readStream.schema(kinds).option("recursiveFileLookup", "true").parquet(f"{root}/input")
         jobs.bytes_total(stream, f"{root}/out", f"{root}/ckpt")
     assert spark.read.parquet(f"{root}/out").first().total_bytes == 3
+
+
+@pytest.mark.parametrize("job, table", [
+    ("request_replay_tail", "request_log"),
+])
+def test_small_files_are_read_in_one_trigger(spark, sf0001, tmp_path, monkeypatch, job, table):
+    read_table(spark, sf0001, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    read_table(spark, sf0001, "proxy_routes").write.parquet(f"{tmp_path}/proxy_routes.parquet")
+    run, triggers = jobs.run_available, []
+
+    def counted(*args):
+        query = run(*args)
+        triggers.append(sum(p["numInputRows"] > 0 for p in query.recentProgress))
+        return query
+
+    monkeypatch.setattr(jobs, "run_available", counted)
+    got = getattr(streams, job)(spark, str(tmp_path))
+    assert set(triggers) == {1}
+    same = [c for c in got.columns if c != "sent_at"]
+    assert rows(got, same) == rows(getattr(streams, job)(spark, sf0001), same)
