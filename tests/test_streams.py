@@ -170,6 +170,7 @@ def test_rows_pass_once_whatever_their_age(spark):
 
 
 @pytest.mark.parametrize("job, table", [
+    ("stream_interval_counts", "request_log"),
     ("request_replay_tail", "request_log"),
 ])
 def test_small_files_are_read_in_one_trigger(spark, sf0001, tmp_path, monkeypatch, job, table):
