@@ -177,6 +177,7 @@ def test_rows_pass_once_whatever_their_age(spark):
     ("stream_bytes_total", "request_log"),
     ("stream_replay_guard", "inbox_messages"),
     ("outbox_relay_stream", "outbox"),
+    ("stream_saga_status", "inbox_messages"),
 ])
 def test_small_files_are_read_in_one_trigger(spark, sf0001, tmp_path, monkeypatch, job, table):
     read_table(spark, sf0001, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
