@@ -194,3 +194,20 @@ def test_small_files_are_read_in_one_trigger(spark, sf0001, tmp_path, monkeypatc
     assert set(triggers) == {1}
     same = [c for c in got.columns if c != "sent_at"]
     assert rows(got, same) == rows(getattr(streams, job)(spark, sf0001), same)
+
+
+@pytest.mark.parametrize("job", ["stream_bytes_total"])
+def test_state_has_a_limited_number_of_partitions(spark, sf0001, monkeypatch, job):
+    run, partitions = jobs.run_available, set()
+
+    def watched(*args):
+        query = run(*args)
+        partitions.update(s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"])
+        return query
+
+    monkeypatch.setattr(jobs, "run_available", watched)
+    monkeypatch.setattr(jobs, "STATE_PARTITIONS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    getattr(streams, job)(spark, sf0001)
+    assert partitions == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
