@@ -196,7 +196,7 @@ def test_small_files_are_read_in_one_trigger(spark, sf0001, tmp_path, monkeypatc
     assert rows(got, same) == rows(getattr(streams, job)(spark, sf0001), same)
 
 
-@pytest.mark.parametrize("job", ["stream_bytes_total", "stream_replay_guard"])
+@pytest.mark.parametrize("job", ["stream_bytes_total", "stream_replay_guard", "outbox_relay_stream"])
 def test_state_has_a_limited_number_of_partitions(spark, sf0001, monkeypatch, job):
     run, partitions = jobs.run_available, set()
 
