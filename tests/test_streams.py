@@ -211,3 +211,22 @@ def test_state_has_a_limited_number_of_partitions(spark, sf0001, monkeypatch, jo
     getattr(streams, job)(spark, sf0001)
     assert partitions == {3}
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+@pytest.mark.parametrize("job", ["stream_replay_guard"])
+def test_state_is_limited_while_another_session_is_active(spark, sf0001, monkeypatch, job):
+    run, partitions = jobs.run_available, set()
+
+    def watched(*args):
+        spark.createDataFrame([(1,)], "n int")  # makes this session the active one
+        query = run(*args)
+        partitions.update(s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"])
+        return query
+
+    monkeypatch.setattr(jobs, "run_available", watched)
+    monkeypatch.setattr(jobs, "STATE_PARTITIONS", 3)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    getattr(streams, job)(other, sf0001)
+    assert partitions == {3}
+    assert other.conf.get("spark.sql.shuffle.partitions") == "5"
