@@ -213,7 +213,7 @@ def test_state_has_a_limited_number_of_partitions(spark, sf0001, monkeypatch, jo
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-@pytest.mark.parametrize("job", ["stream_replay_guard"])
+@pytest.mark.parametrize("job", ["stream_replay_guard", "outbox_relay_stream"])
 def test_state_is_limited_while_another_session_is_active(spark, sf0001, monkeypatch, job):
     run, partitions = jobs.run_available, set()
 
