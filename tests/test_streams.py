@@ -230,3 +230,19 @@ def test_state_is_limited_while_another_session_is_active(spark, sf0001, monkeyp
     getattr(streams, job)(other, sf0001)
     assert partitions == {3}
     assert other.conf.get("spark.sql.shuffle.partitions") == "5"
+
+
+def test_relay_keeps_its_state_in_few_partitions_however_many_the_session_has(spark, sf0001, monkeypatch):
+    """Tasks send a figure for each partition (about 170 bytes) to the driver; together these stay under 1 MB."""
+    run, partitions = jobs.run_available, set()
+
+    def watched(*args):
+        query = run(*args)
+        partitions.update(s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"])
+        return query
+
+    monkeypatch.setattr(jobs, "run_available", watched)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "600")
+    streams.outbox_relay_stream(wide, sf0001)
+    assert partitions and max(partitions) ** 2 * 170 < 1_000_000
