@@ -246,3 +246,9 @@ def test_relay_keeps_its_state_in_few_partitions_however_many_the_session_has(sp
     wide.conf.set("spark.sql.shuffle.partitions", "600")
     streams.outbox_relay_stream(wide, sf0001)
     assert partitions and max(partitions) ** 2 * 170 < 1_000_000
+
+
+def test_relay_streams_a_single_file_of_a_store_that_only_spark_reads(spark, sf0001):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./in", f"file://{sf0001}")
+    got, same = (streams.outbox_relay_stream(spark, base).drop("sent_at") for base in ("viewfs://tables/in", sf0001))
+    assert rows(got) == rows(same) != Counter()
